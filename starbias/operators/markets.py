@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starbias.operators.quantiles import interpolated_quantiles
+from starbias.session import materialize
 
 BOX_PROBS = (0.25, 0.5, 0.75)
 WHISKER_IQR = 1.5
@@ -108,7 +109,7 @@ def market_box_stats(overlap_profile: DataFrame, by: Sequence[str] = ("marketpla
     order statistics, then one pass finds the whiskers.
     """
     keys = list(by)
-    rated = overlap_profile.where(F.col("rating").isNotNull()).select(*keys, "rating")
+    rated = materialize(overlap_profile.where(F.col("rating").isNotNull()).select(*keys, "rating"))
     q = interpolated_quantiles(rated, "rating", BOX_PROBS, keys).select(
         *keys, "n_values", F.col("q_0").alias("q1"), F.col("q_1").alias("median"),
         F.col("q_2").alias("q3"))
@@ -169,6 +170,9 @@ def market_pair_report(reviews: DataFrame, markets: DataFrame) -> DataFrame:
                    .groupBy("market_a", "market_b", "marketplace", "product_id")
                    .agg(F.try_divide(F.sum("_sum"), F.sum("_cnt")).alias("rating")))
     keys = ["market_a", "market_b", "marketplace"]
+    # Read by the means and by every level of the quantiles: one row per pair, market
+    # and product, checkpointed once.
+    per_product = materialize(per_product)
     means = market_mean_rating(per_product, keys)
     box = market_box_stats(per_product, keys)
     out = means.join(box.drop("n_products"), keys, "inner")

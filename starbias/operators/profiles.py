@@ -175,10 +175,10 @@ def top_headlines(reviews: DataFrame, length: int = 10, min_count: int = 6, k: i
 
 # ------------------------------------------------------------------------- helpfulness
 
-def voted_reviews(reviews: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+def voted_reviews(reviews: DataFrame, min_votes: int = MIN_VOTES, by: Sequence[str] = ()) -> DataFrame:
     """Reviews with at least ``min_votes`` votes and their helpful share (may exceed 1)."""
     return reviews.where(F.col("total_votes") >= min_votes).select(
-        "review_id", "product_id", "star_rating", "helpful_votes", "total_votes",
+        *by, "review_id", "product_id", "star_rating", "helpful_votes", "total_votes",
         (F.col("helpful_votes").cast("double") / F.col("total_votes")).alias("helpful_ratio"),
     )
 
@@ -207,7 +207,7 @@ def helpful_ratio_bins(voted: DataFrame, bins: int = HELPFUL_BINS) -> DataFrame:
 
 
 def _bin_spine(df: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
-    """Every bin 0..k-1 (per group of ``by``), so empty bins report n = 0."""
+    """Every bin 0..k-1 (per group of ``by`` found in ``df``), so empty bins report n = 0."""
     seq = F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("bin")
     if not by:
         return df.sparkSession.range(1).select(seq)
@@ -215,12 +215,12 @@ def _bin_spine(df: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
 
 
 def _binned_profile(binned: DataFrame, k: int, by: Sequence[str], measure: str,
-                    measure_alias: str, rating: str) -> DataFrame:
+                    measure_alias: str, rating: str, groups: DataFrame | None = None) -> DataFrame:
     stats = binned.groupBy(*by, "bin").agg(
         F.avg(measure).alias(measure_alias),
         *rating_aggs(rating, counted=rating),
     )
-    spine = _bin_spine(binned, k, by)
+    spine = _bin_spine(binned if groups is None else groups, k, by)
     out = spine.join(stats, [*by, "bin"], "left")
     out = out.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     return with_interval(out).select(*by, F.col("bin").cast("int").alias("bin"), measure_alias,
@@ -228,14 +228,16 @@ def _binned_profile(binned: DataFrame, k: int, by: Sequence[str], measure: str,
 
 
 def rating_by_helpful_ratio(voted: DataFrame, bins: int = HELPFUL_BINS,
-                            by: Sequence[str] = ()) -> DataFrame:
+                            by: Sequence[str] = (), groups: DataFrame | None = None) -> DataFrame:
     """``STATS`` of ratings in equal-width bins of the helpful ratio (all voted reviews).
 
-    ``n`` counts non-NULL ratings in the bin; empty bins stay with ``n = 0``.
+    ``n`` counts non-NULL ratings in the bin; empty bins stay with ``n = 0``. With ``by``,
+    each group uses its own ratio range, and ``groups`` (a table holding the ``by``
+    columns) lists the groups that get bins even without voted reviews.
     """
     rated = voted.where(F.col("helpful_ratio").isNotNull()).select(*by, "helpful_ratio", "star_rating")
     binned = _equal_width_bins(rated, "helpful_ratio", bins, by)
-    return _binned_profile(binned, bins, by, "helpful_ratio", "mean_ratio", "star_rating")
+    return _binned_profile(binned, bins, by, "helpful_ratio", "mean_ratio", "star_rating", groups)
 
 
 # -------------------------------------------------------------------------- popularity
@@ -258,11 +260,12 @@ def popularity_log_bins(products: DataFrame) -> DataFrame:
     return products.select("product_id", "n_reviews", log_bin("n_reviews").alias("bin"))
 
 
-def rating_by_popularity(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def rating_by_popularity(products: DataFrame, by: Sequence[str] = (),
+                         groups: DataFrame | None = None) -> DataFrame:
     """Unweighted ``STATS`` of product means per logarithmic review-count bin."""
     binned = (products.select(*by, "n_reviews", "avg_rating", log_bin("n_reviews").alias("bin"))
               .where(F.col("bin").isNotNull()))
-    return _binned_profile(binned, LOG_BIN_COUNT, by, "n_reviews", "mean_reviews", "avg_rating")
+    return _binned_profile(binned, LOG_BIN_COUNT, by, "n_reviews", "mean_reviews", "avg_rating", groups)
 
 
 def products_with_n_reviews(products: DataFrame, n: int = 20, k: int = 6) -> DataFrame:
@@ -270,3 +273,41 @@ def products_with_n_reviews(products: DataFrame, n: int = 20, k: int = 6) -> Dat
     top = products.where(F.col("n_reviews") == n).orderBy("product_id").limit(k)
     rank = F.row_number().over(Window.orderBy("product_id")).cast("int")
     return top.select("product_id", "avg_rating", "n_reviews", rank.alias("rank"))
+
+
+# ------------------------------------------------------------------------------ reports
+
+REPORT_COLUMNS = ["analysis", "bucket", "x", "avg_rating", "n", "std_rating", "ci_low", "ci_high"]
+
+
+def category_report(reviews: DataFrame, by: Sequence[str] = ("category",)) -> DataFrame:
+    """The eight rating profiles for every group of ``by`` (a category by default).
+
+    Rows are (``by``..., ``analysis``, ``bucket``, ``x``, ``STATS``): ``bucket`` is the
+    profile's group value and ``x`` its mean measure (mean ratio, mean review count) or
+    the bucket itself. Every profile groups by the category key in the same jobs, so
+    categories never need a loop or a scan each; bin ranges are per category.
+    """
+    keys = list(by)
+    groups = reviews.select(*keys).distinct()
+
+    def shaped(df: DataFrame, analysis: str, bucket: str, x: str | None = None) -> DataFrame:
+        b = F.col(bucket).cast("double")
+        return df.select(*keys, F.lit(analysis).alias("analysis"), b.alias("bucket"),
+                         (F.col(x).cast("double") if x else b).alias("x"),
+                         "avg_rating", "n", "std_rating", "ci_low", "ci_high")
+
+    cal = multi_calendar_profile(reviews, by=keys)
+    parts = [cal.select(*keys, F.col("part").alias("analysis"), F.col("value").cast("double").alias("bucket"),
+                        F.col("value").cast("double").alias("x"), "avg_rating", "n", "std_rating",
+                        "ci_low", "ci_high")]
+    parts.append(shaped(rating_by_helpful_ratio(voted_reviews(reviews, by=keys), by=keys, groups=groups),
+                        "helpful_ratio", "bin", "mean_ratio"))
+    parts.append(shaped(rating_by_popularity(product_ratings(reviews, by=keys), by=keys, groups=groups),
+                        "popularity", "bin", "mean_reviews"))
+    parts.append(shaped(rating_by_title_length(reviews, by=keys), "title_length", "title_bucket"))
+    parts.append(shaped(rating_by_body_length(reviews, by=keys), "body_length", "body_bucket"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

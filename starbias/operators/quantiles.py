@@ -13,6 +13,10 @@ Every step is a built-in aggregate, or a window over at most ``BINS`` rows (or t
 distinct values of one sub-bin), and all groups and wanted ranks share the same jobs.
 Without grouping keys the per-group tables have one row per wanted rank, so they are
 broadcast; with keys, Spark's adaptive execution picks the join from their real size.
+
+The values are read at every level, so they are checkpointed once (a narrow table:
+the keys and one number per row) and the located bins too; the upstream plan runs once
+and the plans of the levels stay small.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starbias.session import materialize
+
 BINS = 4096
 _ALL = "_group"
 
@@ -47,11 +53,13 @@ def _locate(counts: DataFrame, part: Sequence[str], slot: str, target: str) -> D
                       (F.col(target) - before).alias(f"{slot}_rank"))
 
 
-def order_statistics(values: DataFrame, value: str, by: Sequence[str], wanted: DataFrame) -> DataFrame:
+def order_statistics(values: DataFrame, value: str, by: Sequence[str], wanted: DataFrame,
+                     checkpointed: bool = False) -> DataFrame:
     """The ``want``-th smallest non-NULL ``value`` (1-based) for every row of ``wanted``.
 
     ``wanted`` holds the ``by`` columns and an integer ``want``; ranks outside 1..m give
-    no row. Returns (``by``..., ``want``, ``order_value``).
+    no row. Returns (``by``..., ``want``, ``order_value``). Pass ``checkpointed=True``
+    when ``values`` and ``wanted`` are already materialized.
     """
     bounded = not by
     keys = list(by) or [_ALL]
@@ -62,13 +70,15 @@ def order_statistics(values: DataFrame, value: str, by: Sequence[str], wanted: D
         w_in = wanted.withColumn(_ALL, F.lit(0))
     v = v.select(*keys, F.col(value).cast("double").alias("_v"))
     want = w_in.select(*keys, F.col("want").cast("bigint").alias("want")).distinct()
+    if not checkpointed:
+        v, want = materialize(v), materialize(want)
     rng = v.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
 
     # Level 1: BINS bins over the group's range.
     v1 = v.join(_small(rng, bounded), keys, "inner").withColumn(
         "b1", _bin(F.col("_v"), F.col("_lo"), F.col("_hi")))
     c1 = v1.groupBy(*keys, "b1").agg(F.count(F.lit(1)).alias("cnt")).join(want, keys, "inner")
-    h1 = _locate(c1, [*keys, "want"], "b1", "want")
+    h1 = materialize(_locate(c1, [*keys, "want"], "b1", "want"))
 
     # Level 2: BINS sub-bins of the bin that holds the rank.
     width1 = (F.col("_hi") - F.col("_lo")) / F.lit(float(BINS))
@@ -77,7 +87,7 @@ def order_statistics(values: DataFrame, value: str, by: Sequence[str], wanted: D
           .where(F.col("b1") == F.col("b1_hit"))
           .withColumn("b2", _bin(F.col("_v"), sub_lo, sub_lo + width1)))
     c2 = v2.groupBy(*keys, "want", "b1_rank", "b2").agg(F.count(F.lit(1)).alias("cnt"))
-    h2 = _locate(c2, [*keys, "want"], "b2", "b1_rank")
+    h2 = materialize(_locate(c2, [*keys, "want"], "b2", "b1_rank"))
 
     # Level 3: the distinct values of the one sub-bin, in order.
     v3 = (v2.join(_small(h2, bounded), [*keys, "want"], "inner")
@@ -96,11 +106,12 @@ def lower_quantile(values: DataFrame, value: str, num: int, den: int,
     row, with a NULL quantile when there are no values.
     """
     keys = list(by)
+    values = materialize(values.where(F.col(value).isNotNull()).select(*keys, value))
     counted = values.groupBy(*keys).agg(F.count(value).alias("n_values"))
     # ceil(n * num / den) in integer arithmetic.
     wanted = counted.select(*keys, ((F.col("n_values") * num + (den - 1)) / den).cast("bigint")
                             .alias("want")).where(F.col("want") >= 1)
-    stats = order_statistics(values, value, keys, wanted)
+    stats = order_statistics(values, value, keys, materialize(wanted), checkpointed=True)
     if keys:
         return counted.join(stats, keys, "left").select(
             *keys, "n_values", F.col("order_value").alias("quantile"))
@@ -116,8 +127,8 @@ def interpolated_quantiles(values: DataFrame, value: str, probs: Sequence[float]
     one row per group with at least one non-NULL value.
     """
     keys = list(by)
-    counted = (values.where(F.col(value).isNotNull()).groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("n_values")))
+    values = materialize(values.where(F.col(value).isNotNull()).select(*keys, value))
+    counted = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"))
     specs = [F.struct(F.lit(i).alias("qi"),
                       (F.lit(float(p)) * (F.col("n_values") - 1).cast("double")).alias("pos"))
              for i, p in enumerate(probs)]
@@ -125,9 +136,10 @@ def interpolated_quantiles(values: DataFrame, value: str, probs: Sequence[float]
             .select(*keys, "n_values", "_q.qi", "_q.pos")
             .withColumn("lo_rank", F.floor("pos").cast("bigint") + 1)
             .withColumn("hi_rank", F.least(F.col("lo_rank") + 1, F.col("n_values"))))
-    wanted = spec.select(*keys, F.col("lo_rank").alias("want")).unionByName(
-        spec.select(*keys, F.col("hi_rank").alias("want")))
-    stats = order_statistics(values, value, keys, wanted)
+    spec = materialize(spec)
+    wanted = materialize(spec.select(*keys, F.col("lo_rank").alias("want")).unionByName(
+        spec.select(*keys, F.col("hi_rank").alias("want"))))
+    stats = materialize(order_statistics(values, value, keys, wanted, checkpointed=True))
     lo_v = stats.select(*keys, F.col("want").alias("lo_rank"), F.col("order_value").alias("lo_v"))
     hi_v = stats.select(*keys, F.col("want").alias("hi_rank"), F.col("order_value").alias("hi_v"))
     frac = F.col("pos") - (F.col("lo_rank") - 1).cast("double")

@@ -650,3 +650,116 @@ SELECT marketplace, CAST(count(c) AS BIGINT) AS n_products, avg(r) AS mean_raw,
 FROM pp GROUP BY marketplace""")
 
 BIAS_CORRECTION_RUN_SQL = CORRECTED_PRODUCT_RATINGS_SQL
+
+INGEST_REVIEW_FILES_SQL = TYPED_REVIEWS_SQL
+
+_CATEGORY_REPORT_BODY = """
+cal AS (
+  SELECT category, part AS analysis, CAST(value AS DOUBLE) AS bucket, CAST(value AS DOUBLE) AS x, """ + _STATS + """
+  FROM (SELECT * FROM parts
+        UNION ALL SELECT 'year', NULL, * FROM typed WHERE review_date IS NULL
+        UNION ALL SELECT 'month', NULL, * FROM typed WHERE review_date IS NULL
+        UNION ALL SELECT 'dayofweek', NULL, * FROM typed WHERE review_date IS NULL
+        UNION ALL SELECT 'dayofmonth', NULL, * FROM typed WHERE review_date IS NULL)
+  GROUP BY 1, 2, 3, 4),
+cats AS (SELECT DISTINCT category FROM typed),
+v AS (SELECT category, star_rating, CAST(helpful_votes AS DOUBLE) / total_votes AS r FROM typed
+      WHERE total_votes > 9 AND helpful_votes IS NOT NULL),
+vr AS (SELECT category, min(r) AS lo, max(r) AS hi FROM v GROUP BY 1),
+vb AS (SELECT v.*, CASE WHEN vr.hi = vr.lo THEN 0 ELSE
+         (SELECT count(*) FROM range(1, 50) e(i) WHERE vr.lo + i * ((vr.hi - vr.lo) / 50) < r) END AS bin
+       FROM v JOIN vr USING (category)),
+vs AS (SELECT category, bin, avg(r) AS mean_ratio, avg(star_rating) AS avg_rating,
+              count(star_rating) AS n, stddev_samp(star_rating) AS std_rating FROM vb GROUP BY 1, 2),
+help AS (SELECT c.category, 'helpful_ratio' AS analysis, CAST(s.range AS DOUBLE) AS bucket, vs.mean_ratio AS x,
+                vs.avg_rating, CAST(coalesce(vs.n, 0) AS BIGINT) AS n, vs.std_rating
+         FROM cats c CROSS JOIN range(50) s LEFT JOIN vs ON vs.category IS NOT DISTINCT FROM c.category AND vs.bin = s.range),
+pr AS (SELECT category, product_id, avg(star_rating) AS avg_rating, count(*) AS n_reviews FROM typed
+       GROUP BY 1, 2 HAVING count(*) > 2),
+pb AS (SELECT pr.*, (SELECT count(*) FROM range(1, 49) e(i) WHERE pow(10, 1 + 2 * i / 49) < n_reviews) AS bin
+       FROM pr WHERE n_reviews BETWEEN 10 AND 1000),
+ps AS (SELECT category, bin, avg(n_reviews) AS mean_reviews, avg(avg_rating) AS avg_rating,
+              count(avg_rating) AS n, stddev_samp(avg_rating) AS std_rating FROM pb GROUP BY 1, 2),
+pop AS (SELECT c.category, 'popularity' AS analysis, CAST(s.range AS DOUBLE) AS bucket, ps.mean_reviews AS x,
+               ps.avg_rating, CAST(coalesce(ps.n, 0) AS BIGINT) AS n, ps.std_rating
+        FROM cats c CROSS JOIN range(49) s LEFT JOIN ps ON ps.category IS NOT DISTINCT FROM c.category AND ps.bin = s.range),
+tl AS (SELECT category, 'title_length' AS analysis, CAST(b AS DOUBLE) AS bucket, CAST(b AS DOUBLE) AS x, """ + _STATS + """
+       FROM (SELECT *, floor(coalesce(length(review_headline), 0) / 3) * 3 AS b FROM typed) WHERE b <= 128 GROUP BY 1, 2, 3, 4),
+bl AS (SELECT category, 'body_length' AS analysis, CAST(b AS DOUBLE) AS bucket, CAST(b AS DOUBLE) AS x, """ + _STATS + """
+       FROM (SELECT *, floor(coalesce(length(review_body), 0) / 100) * 100 AS b FROM typed) WHERE b <= 10000 GROUP BY 1, 2, 3, 4),
+allr AS (SELECT * FROM cal UNION ALL SELECT * FROM help UNION ALL SELECT * FROM pop
+         UNION ALL SELECT * FROM tl UNION ALL SELECT * FROM bl)"""
+_CATEGORY_REPORT = _PARTS + "," + _CATEGORY_REPORT_BODY
+
+CATEGORY_REPORT_SQL = _q(_CATEGORY_REPORT + """
+SELECT category, analysis, bucket, x, avg_rating, n, std_rating, """ + _CI + """ FROM allr""")
+
+_MARKET_PAIRS = """
+pairs AS (SELECT a.market_code AS market_a, b.market_code AS market_b FROM marketplaces a JOIN marketplaces b
+          ON a.list_pos IS NOT NULL AND b.list_pos IS NOT NULL AND a.list_pos < b.list_pos),
+firsts AS (SELECT marketplace, product_id, min(review_date) AS d FROM typed WHERE marketplace IS NOT NULL GROUP BY 1, 2),
+shared AS (SELECT p.market_a, p.market_b, fa.product_id, greatest(fa.d, fb.d) AS start_date
+           FROM pairs p JOIN firsts fa ON fa.marketplace = p.market_a
+           JOIN firsts fb ON fb.marketplace = p.market_b AND fb.product_id = fa.product_id),
+sides AS (SELECT market_a, market_b, product_id, start_date, market_a AS marketplace FROM shared
+          UNION ALL SELECT market_a, market_b, product_id, start_date, market_b FROM shared),
+pp AS (SELECT s.market_a, s.market_b, s.marketplace, s.product_id, avg(t.star_rating) AS rating
+       FROM sides s JOIN typed t ON t.marketplace = s.marketplace AND t.product_id = s.product_id
+       WHERE s.start_date IS NOT NULL AND t.review_date >= s.start_date
+       GROUP BY 1, 2, 3, 4),
+box_q AS (SELECT market_a, market_b, marketplace, CAST(count(*) AS BIGINT) AS n_products, avg(rating) AS mean_of_means,
+                 quantile_cont(rating, 0.25) AS q1, quantile_cont(rating, 0.5) AS median, quantile_cont(rating, 0.75) AS q3
+          FROM pp WHERE rating IS NOT NULL GROUP BY 1, 2, 3),
+box AS (SELECT q.market_a, q.market_b, q.marketplace AS market, q.n_products, q.mean_of_means, q.q1, q.median, q.q3,
+               CASE WHEN q.q3 = q.q1 THEN min(s.rating)
+                    ELSE least(min(s.rating) FILTER (WHERE s.rating >= q.q1 - 1.5 * (q.q3 - q.q1)), q.q1) END AS whisker_low,
+               CASE WHEN q.q3 = q.q1 THEN max(s.rating)
+                    ELSE greatest(max(s.rating) FILTER (WHERE s.rating <= q.q3 + 1.5 * (q.q3 - q.q1)), q.q3) END AS whisker_high
+        FROM box_q q JOIN pp s USING (market_a, market_b, marketplace)
+        WHERE s.rating IS NOT NULL
+        GROUP BY q.market_a, q.market_b, q.marketplace, q.n_products, q.mean_of_means, q.q1, q.median, q.q3)"""
+
+MARKET_PAIR_REPORT_SQL = _q(_MARKET_PAIRS + """
+SELECT * FROM box""")
+
+REFRESH_ALL_REPORTS_SQL = _q(_CORRECTION + "," + _CATEGORY_REPORT_BODY + "," + _MARKET_PAIRS + """
+SELECT 'curated_reviews' AS report, CAST(count(*) AS BIGINT) AS n_rows FROM typed
+UNION ALL SELECT 'category_report', CAST(count(*) AS BIGINT) FROM allr
+UNION ALL SELECT 'market_pair_report', CAST(count(*) AS BIGINT) FROM box
+UNION ALL SELECT 'herding_by_band', CAST(count(*) AS BIGINT) FROM herding_bands
+UNION ALL SELECT 'corrected_product_ratings', CAST(count(*) AS BIGINT) FROM products""")
+
+# ----------------------------------------------------------------------------- streaming
+# What the continuously maintained results equal once every delivery has been read.
+
+INGEST_REVIEW_STREAM_SQL = _q("""
+q AS (SELECT * FROM typed)
+SELECT marketplace, category, customer_id, review_id, product_id, product_title, star_rating,
+       helpful_votes, total_votes, verified_purchase, review_headline, review_body, review_date,
+       ingested_at FROM q""")
+
+STREAM_DAILY_RATING_STATS_SQL = _q("""
+q AS (SELECT marketplace, review_date, CAST(count(*) AS BIGINT) AS n, CAST(count(star_rating) AS BIGINT) AS n_rated,
+             avg(star_rating) AS avg_rating FROM typed WHERE review_date IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM q""")
+
+STREAM_PRODUCT_PROFILE_SQL = _q("""
+q AS (SELECT marketplace, product_id, CAST(count(*) AS BIGINT) AS n_reviews, avg(star_rating) AS rating,
+             min(review_date) AS first_date, max(review_date) AS last_date FROM typed GROUP BY 1, 2)
+SELECT * FROM q""")
+
+STREAM_LATE_REVIEWS_SQL = r"""
+WITH firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at) AS rn FROM review_rows) WHERE rn = 1),
+f AS (
+  SELECT review_id, ingested_at,
+         coalesce(marketplace, upper(nullif(regexp_extract(source_file, '^reviews_([^_]+)_', 1), ''))) AS marketplace,
+         CASE WHEN regexp_full_match(trim(review_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(trim(review_date), '%Y-%m-%d') AS DATE) END AS review_date
+  FROM firsts)
+SELECT review_id, marketplace, review_date, ingested_at,
+       CAST(floor(date_diff('microsecond', CAST(review_date AS TIMESTAMP), ingested_at) / 86400000000) AS INTEGER) AS days_late
+FROM f
+WHERE review_date IS NOT NULL
+  AND date_diff('microsecond', CAST(review_date AS TIMESTAMP), ingested_at) > 30 * 86400000000"""
