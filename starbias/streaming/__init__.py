@@ -2,19 +2,26 @@
 
 from starbias.streaming.ingest import (
     CHANGE_SCHEMA,
+    curated_from_changes,
+    daily_rating_stats_from_changes,
+    late_reviews_from_changes,
     read_changes,
+    read_deliveries,
     review_changes,
     run_review_stream,
+    signed_change_stream,
     stream_curated_reviews,
     stream_daily_rating_stats,
     stream_late_reviews,
     stream_product_profile,
     stream_quarantine,
-    write_curated_from_changes,
+    write_curated_from_log,
 )
 
 __all__ = [
-    "CHANGE_SCHEMA", "read_changes", "review_changes", "run_review_stream",
-    "stream_curated_reviews", "stream_daily_rating_stats", "stream_late_reviews",
-    "stream_product_profile", "stream_quarantine", "write_curated_from_changes",
+    "CHANGE_SCHEMA", "curated_from_changes", "daily_rating_stats_from_changes",
+    "late_reviews_from_changes", "read_changes", "read_deliveries", "review_changes",
+    "run_review_stream", "signed_change_stream", "stream_curated_reviews",
+    "stream_daily_rating_stats", "stream_late_reviews", "stream_product_profile",
+    "stream_quarantine", "write_curated_from_log",
 ]
