@@ -27,6 +27,11 @@ from starbias.functions.stats import rating_aggs, with_interval
 from starbias.functions.weights import correction_alpha
 from starbias.operators.profiles import _bin_spine, _binned_profile, multi_calendar_profile
 from starbias.operators.quantiles import lower_quantile
+from starbias.operators.scalars import scalar_field, with_scalars
+
+# The review columns the correction chain reads; the text columns never enter it.
+CHAIN_COLUMNS = ["review_id", "customer_id", "product_id", "marketplace", "category", "star_rating",
+                 "helpful_votes", "total_votes", "verified_purchase", "review_date"]
 
 MIN_HABIT_RATINGS = 3
 HISTOGRAM_BINS = 20
@@ -103,10 +108,10 @@ def reviewer_rating_histogram(profile: DataFrame, bins: int = HISTOGRAM_BINS) ->
     """Reviewers per left-closed equal-width bin of their mean time-corrected rating."""
     vals = profile.where(F.col("avg_time_rating").isNotNull()).select("avg_time_rating")
     rng = vals.agg(F.min("avg_time_rating").alias("lo"), F.max("avg_time_rating").alias("hi"))
-    lo, hi = rng.select("lo").scalar(), rng.select("hi").scalar()
-    counts = (vals.select(left_closed_bin("avg_time_rating", lo, hi, bins).alias("bin"))
+    lo, hi = scalar_field("lo"), scalar_field("hi")
+    counts = (with_scalars(vals, rng).select(left_closed_bin("avg_time_rating", lo, hi, bins).alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
-    spine = _bin_spine(vals, bins, ())
+    spine = with_scalars(_bin_spine(vals, bins, ()), rng)
     out = spine.join(counts, "bin", "left")
     return out.select(
         F.col("bin").cast("int").alias("bin"),
@@ -121,8 +126,9 @@ def rating_by_reviewer_activity(profile: DataFrame, below: int = ACTIVITY_BELOW,
     """Mean reviewer rating in equal-width bins of activity, for reviewers under ``below``."""
     active = profile.where(F.col("n_ratings") < below).select("n_ratings", "avg_time_rating")
     rng = active.agg(F.min("n_ratings").alias("lo"), F.max("n_ratings").alias("hi"))
-    lo, hi = rng.select("lo").scalar(), rng.select("hi").scalar()
-    binned = active.withColumn("bin", equal_width_bin("n_ratings", lo, hi, bins))
+    binned = (with_scalars(active, rng)
+              .withColumn("bin", equal_width_bin("n_ratings", scalar_field("lo"), scalar_field("hi"), bins))
+              .drop("_scalars"))
     return _binned_profile(binned, bins, (), "n_ratings", "mean_ratings", "avg_time_rating")
 
 
@@ -181,9 +187,10 @@ def clip_product_ratings(products: DataFrame, hi: float = STAR_CAP) -> DataFrame
 def rescale_product_ratings(products: DataFrame, num: int = RESCALE_QUANTILE[0],
                             den: int = RESCALE_QUANTILE[1], target: float = STAR_CAP) -> DataFrame:
     """Ratings scaled so that the ``num/den`` lower quantile maps to ``target`` when it is above."""
-    upper = lower_quantile(products, "corrected_rating", num, den).select("quantile").scalar()
+    upper_row = lower_quantile(products, "corrected_rating", num, den).select(F.col("quantile").alias("upper"))
+    upper = scalar_field("upper")
     c = F.col("corrected_rating")
-    return products.select(
+    return with_scalars(products, upper_row).select(
         "product_id", "corrected_rating", upper.alias("upper"),
         F.when(upper > target, c * F.lit(target) / upper).otherwise(c).alias("rescaled_rating"))
 

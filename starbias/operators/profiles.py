@@ -19,6 +19,7 @@ from starbias.functions.calendar import CALENDAR_PARTS, calendar_part
 from starbias.functions.lengths import length_bucket, text_length
 from starbias.functions.stats import rating_aggs, with_interval
 from starbias.functions.weights import correction_alpha, vote_importance
+from starbias.operators.scalars import scalar_field, with_scalars
 
 STATS_COLUMNS = ["avg_rating", "n", "std_rating", "ci_low", "ci_high"]
 
@@ -186,14 +187,14 @@ def voted_reviews(reviews: DataFrame, min_votes: int = MIN_VOTES, by: Sequence[s
 def _equal_width_bins(df: DataFrame, value: str, k: int, by: Sequence[str]) -> DataFrame:
     """Adds ``bin``: right-closed equal-width bin of ``value`` over its own range.
 
-    Without ``by`` the range is a scalar subquery; with ``by`` it is each group's own
+    Without ``by`` the range is a broadcast one-row aggregate; with ``by`` it is each group's own
     range, joined back on the group key (one row per group).
     """
     if not by:
         rng = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-        lo = rng.select("lo").scalar()
-        hi = rng.select("hi").scalar()
-        return df.withColumn("bin", equal_width_bin(value, lo, hi, k))
+        return (with_scalars(df, rng)
+                .withColumn("bin", equal_width_bin(value, scalar_field("lo"), scalar_field("hi"), k))
+                .drop("_scalars"))
     ranges = df.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     return (df.join(ranges, list(by), "inner")
             .withColumn("bin", equal_width_bin(value, "_lo", "_hi", k))

@@ -4,7 +4,7 @@ A seeded ``DataFrame.sample`` keeps different rows when the input is split
 differently. Here a row is kept when a hash of the seed and its ``review_id``, read as
 an unsigned 32-bit number ``h``, satisfies ``h / 2^32 < cap / count``; all rows are
 kept when ``count <= cap``. The kept set depends only on the input, and its size is
-near ``cap``. The count is a scalar subquery, so the sample stays one lazy plan.
+near ``cap``. The count is a broadcast one-row aggregate, so the sample stays one lazy plan.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starbias.operators.scalars import scalar_field, with_scalars
+
 SAMPLE_CAP = 100_000
 SAMPLE_SEED = 123456
 
@@ -27,6 +29,6 @@ def row_hash_fraction(key: Column | str, seed: int = SAMPLE_SEED) -> Column:
 def capped_sample(df: DataFrame, cap: int = SAMPLE_CAP, seed: int = SAMPLE_SEED,
                   key: str = "review_id") -> DataFrame:
     """Rows of ``df``: all of them up to ``cap`` rows, else a hash sample near ``cap``."""
-    count = df.agg(F.count(F.lit(1))).scalar()
+    count = scalar_field("rows")
     keep = (count <= cap) | (row_hash_fraction(key, seed) < F.lit(float(cap)) / count)
-    return df.where(keep)
+    return with_scalars(df, df.agg(F.count(F.lit(1)).alias("rows"))).where(keep).drop("_scalars")

@@ -72,7 +72,7 @@ def market_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_run(spark: SparkSession, reviews: DataFrame, out_root: str) -> DataFrame:
     """The full correction chain on ``reviews``, each step written before the next reads it.
 
-    Writes ``offsets``, ``time_corrected``, ``reviewer_profile``, ``median`` (one row),
+    Writes ``reviews`` (the columns the chain reads), ``offsets``, ``time_corrected``, ``reviewer_profile``, ``median`` (one row),
     ``habit_corrected`` and ``product_ratings`` below ``out_root``; returns the product
     ratings as written.
     """
@@ -80,6 +80,8 @@ def correction_run(spark: SparkSession, reviews: DataFrame, out_root: str) -> Da
         write_report(df, f"{out_root}/{name}")
         return spark.read.parquet(f"{out_root}/{name}")
 
+    # The chain reads the reviews three times; write the columns it needs once.
+    reviews = put(reviews.select(*correction.CHAIN_COLUMNS), "reviews")
     offsets = put(correction.time_offsets(reviews), "offsets")
     corrected = put(correction.time_corrected_reviews(reviews, offsets), "time_corrected")
     profile = put(correction.reviewer_profile(corrected), "reviewer_profile")

@@ -285,7 +285,10 @@ class CorrectionChain:
     """
 
     def __init__(self, reviews: DataFrame):
-        self.reviews = reviews
+        # Offsets, corrections and reviewer means all read the reviews: checkpoint the
+        # narrow columns they need once, so curation runs once for the whole chain.
+        self.reviews = materialize(reviews.select(*correction.CHAIN_COLUMNS))
+        self._titled = reviews
         self._cache: dict[str, DataFrame] = {}
 
     def _step(self, name: str, build) -> DataFrame:
@@ -395,7 +398,7 @@ def rescale_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracked_product_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = _chain(spark, data_dir)
     ids = tracking.tracked_ids(_tracked(spark, data_dir), tracking.HABIT_CHECK)
-    return tracking.tracked_product_corrections(chain.products, chain.reviews, ids)
+    return tracking.tracked_product_corrections(chain.products, chain._titled, ids)
 
 
 def corrected_rating_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
