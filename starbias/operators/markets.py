@@ -39,13 +39,24 @@ def product_profile(reviews: DataFrame, by_title: bool = True) -> DataFrame:
     return reviews.groupBy(*keys).agg(*_profile_aggs())
 
 
-def common_products(reviews: DataFrame, a: str = "US", b: str = "UK") -> DataFrame:
+def common_products(reviews: DataFrame, a: str = "US", b: str = "UK", by_title: bool = False) -> DataFrame:
     """Profiles of markets ``a`` and ``b`` side by side for products reviewed in both.
 
     One aggregation by ``product_id`` with per-market conditional aggregates builds
-    both profiles at once, so no join is needed.
+    both profiles at once, so no join is needed. ``by_title`` profiles each market by
+    (id, title) and pairs every title profile of ``a`` with every one of ``b`` on the id,
+    as the study first did (``a_title``, ``b_title`` added).
     """
     two = reviews.where(F.col("marketplace").isin(a, b))
+    if by_title:
+        prof = product_profile(two, by_title=True)
+
+        def side(m: str, p: str) -> DataFrame:
+            return prof.where(F.col("marketplace") == m).select(
+                "product_id", F.col("product_title").alias(f"{p}title"),
+                *[F.col(c).alias(f"{p}{c}") for c in ("rating", "n_reviews", "first_date", "std_rating")])
+
+        return side(a, "a_").join(side(b, "b_"), "product_id", "inner")
     in_a, in_b = F.col("marketplace") == a, F.col("marketplace") == b
     prof = two.groupBy("product_id").agg(*_profile_aggs("a_", in_a), *_profile_aggs("b_", in_b))
     return prof.where((F.col("a_n_reviews") > 0) & (F.col("b_n_reviews") > 0))

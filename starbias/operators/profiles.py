@@ -229,13 +229,19 @@ def _binned_profile(binned: DataFrame, k: int, by: Sequence[str], measure: str,
 
 
 def rating_by_helpful_ratio(voted: DataFrame, bins: int = HELPFUL_BINS,
-                            by: Sequence[str] = (), groups: DataFrame | None = None) -> DataFrame:
+                            by: Sequence[str] = (), groups: DataFrame | None = None,
+                            cap: int | None = None) -> DataFrame:
     """``STATS`` of ratings in equal-width bins of the helpful ratio (all voted reviews).
 
     ``n`` counts non-NULL ratings in the bin; empty bins stay with ``n = 0``. With ``by``,
     each group uses its own ratio range, and ``groups`` (a table holding the ``by``
-    columns) lists the groups that get bins even without voted reviews.
+    columns) lists the groups that get bins even without voted reviews. ``cap`` first
+    takes the reproducible capped sample of the voted reviews (whole table only).
     """
+    if cap is not None:
+        from starbias.operators.sampling import capped_sample
+
+        voted = capped_sample(voted, cap)
     rated = voted.where(F.col("helpful_ratio").isNotNull()).select(*by, "helpful_ratio", "star_rating")
     binned = _equal_width_bins(rated, "helpful_ratio", bins, by)
     return _binned_profile(binned, bins, by, "helpful_ratio", "mean_ratio", "star_rating", groups)

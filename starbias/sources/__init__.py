@@ -8,6 +8,7 @@ from starbias.sources.tables import (
 )
 from starbias.sources.tsv import read_reviews_tsv, load_categories, load_marketplaces
 from starbias.sources.sinks import write_report, union_shards
+from starbias.sources.views import register_views
 
 __all__ = [
     "RAW_REVIEW_SCHEMA",
@@ -19,4 +20,5 @@ __all__ = [
     "load_marketplaces",
     "write_report",
     "union_shards",
+    "register_views",
 ]

@@ -257,3 +257,21 @@ def test_corrected_products_filter_equals_filtered_run(spark, data_root):
     tracked = {r.product_id: r for r in queries.tracked_product_corrections(spark, d).collect()}
     for pid, row in tracked.items():
         assert row.corrected_rating == whole[pid].corrected_rating
+
+
+def test_sql_views_and_title_profiles(spark):
+    from starbias.sources import register_views
+
+    rows = [("US", "P", "t1", 5, D(2003, 8, 19)), ("US", "P", "t2", 4, D(2005, 1, 1)),
+            ("UK", "P", "u1", 3, D(2001, 3, 18)), ("UK", "Q", "u2", 2, D(2002, 1, 1))]
+    df = spark.createDataFrame(rows, "marketplace string, product_id string, product_title string, "
+                                     "star_rating int, review_date date")
+    df = df.withColumn("review_id", F.monotonically_increasing_id().cast("string")) \
+           .withColumn("customer_id", F.lit("C")).withColumn("helpful_votes", F.lit(0)) \
+           .withColumn("total_votes", F.lit(0)).withColumn("verified_purchase", F.lit("Y"))
+    register_views(spark, df, prefix="t_")
+    assert spark.sql("SELECT count(*) AS n FROM t_time_corrected_reviews").first().n == 4
+    assert spark.sql("SELECT count(*) AS n FROM t_time_offsets WHERE part = 'year'").first().n == 4
+    pairs = markets.common_products(df, by_title=True).collect()
+    assert sorted((r.a_title, r.b_title) for r in pairs) == [("t1", "u1"), ("t2", "u1")]
+    assert markets.common_products(df).count() == 1
