@@ -37,22 +37,24 @@ def day_sums(reviews: DataFrame) -> DataFrame:
 def market_product_herding(reviews: DataFrame) -> DataFrame:
     """Per (market, product): all-review count, first day and first/later statistics."""
     days = day_sums(reviews)
-    first = F.struct("_sum", "_rated", "_rows")
+    # Separate min_by aggregates of numbers keep the hash aggregate (a struct buffer
+    # would force a sort-based aggregate).
     agg = days.groupBy("marketplace", "product_id").agg(
         F.sum("_rows").alias("n_all"),
         F.min("review_date").alias("first_date"),
-        F.min_by(first, "review_date").alias("_first"),
+        F.min_by("_sum", "review_date").alias("_fsum"),
+        F.min_by("_rated", "review_date").alias("_frated"),
+        F.min_by("_rows", "review_date").alias("_frows"),
         F.sum(F.when(F.col("review_date").isNotNull(), F.col("_sum"))).alias("_dsum"),
         F.sum(F.when(F.col("review_date").isNotNull(), F.col("_rated"))).alias("_drated"),
         F.sum(F.when(F.col("review_date").isNotNull(), F.col("_rows"))).alias("_drows"),
     )
     return agg.select(
         "marketplace", "product_id", "n_all", "first_date",
-        F.try_divide(F.col("_first._sum"), F.col("_first._rated")).alias("first_rating"),
-        F.col("_first._rows").alias("n_first"),
-        F.try_divide(F.col("_dsum") - F.col("_first._sum"),
-                     F.col("_drated") - F.col("_first._rated")).alias("later_rating"),
-        (F.col("_drows") - F.col("_first._rows")).alias("n_later"),
+        F.try_divide(F.col("_fsum"), F.col("_frated")).alias("first_rating"),
+        F.col("_frows").alias("n_first"),
+        F.try_divide(F.col("_dsum") - F.col("_fsum"), F.col("_drated") - F.col("_frated")).alias("later_rating"),
+        (F.col("_drows") - F.col("_frows")).alias("n_later"),
     )
 
 

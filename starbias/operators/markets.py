@@ -127,7 +127,8 @@ def market_box_stats(overlap_profile: DataFrame, by: Sequence[str] = ("marketpla
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - F.lit(WHISKER_IQR) * iqr
     high_fence = F.col("q3") + F.lit(WHISKER_IQR) * iqr
-    w = (rated.join(q, keys, "inner").groupBy(*keys).agg(
+    # q has one row per market: broadcast it rather than shuffle the products on the market.
+    w = (rated.join(F.broadcast(q), keys, "inner").groupBy(*keys).agg(
         F.min("rating").alias("_min"), F.max("rating").alias("_max"),
         F.min(F.when(F.col("rating") >= low_fence, F.col("rating"))).alias("_wl"),
         F.max(F.when(F.col("rating") <= high_fence, F.col("rating"))).alias("_wh")))

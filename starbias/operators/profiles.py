@@ -195,8 +195,10 @@ def _equal_width_bins(df: DataFrame, value: str, k: int, by: Sequence[str]) -> D
         return (with_scalars(df, rng)
                 .withColumn("bin", equal_width_bin(value, scalar_field("lo"), scalar_field("hi"), k))
                 .drop("_scalars"))
+    # One row per report group (a category, a market): broadcast, so a large group is
+    # never gathered into one task by a join on its key.
     ranges = df.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    return (df.join(ranges, list(by), "inner")
+    return (df.join(F.broadcast(ranges), list(by), "inner")
             .withColumn("bin", equal_width_bin(value, "_lo", "_hi", k))
             .drop("_lo", "_hi"))
 

@@ -11,8 +11,10 @@ task. Here a value's position is found by counting instead:
 
 Every step is a built-in aggregate, or a window over at most ``BINS`` rows (or the
 distinct values of one sub-bin), and all groups and wanted ranks share the same jobs.
-Without grouping keys the per-group tables have one row per wanted rank, so they are
-broadcast; with keys, Spark's adaptive execution picks the join from their real size.
+The operator is meant for a few large groups (the whole table, each market, each market
+pair): the per-group tables (ranges, located bins) have one row per group and wanted
+rank and are broadcast, so the values are never shuffled on the group key, which would
+put a whole group into one task.
 
 The values are read at every level, so they are checkpointed once (a narrow table:
 the keys and one number per row) and the located bins too; the upstream plan runs once
@@ -38,8 +40,8 @@ def _bin(value: Column, lo: Column, hi: Column) -> Column:
     return F.when(hi == lo, F.lit(0)).otherwise(F.least(F.lit(BINS - 1), F.greatest(F.lit(0), raw)))
 
 
-def _small(df: DataFrame, bounded: bool) -> DataFrame:
-    return F.broadcast(df) if bounded else df
+def _small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df)
 
 
 def _locate(counts: DataFrame, part: Sequence[str], slot: str, target: str) -> DataFrame:
@@ -61,7 +63,6 @@ def order_statistics(values: DataFrame, value: str, by: Sequence[str], wanted: D
     no row. Returns (``by``..., ``want``, ``order_value``). Pass ``checkpointed=True``
     when ``values`` and ``wanted`` are already materialized.
     """
-    bounded = not by
     keys = list(by) or [_ALL]
     v = values.where(F.col(value).isNotNull())
     w_in = wanted
@@ -75,22 +76,22 @@ def order_statistics(values: DataFrame, value: str, by: Sequence[str], wanted: D
     rng = v.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
 
     # Level 1: BINS bins over the group's range.
-    v1 = v.join(_small(rng, bounded), keys, "inner").withColumn(
+    v1 = v.join(_small(rng), keys, "inner").withColumn(
         "b1", _bin(F.col("_v"), F.col("_lo"), F.col("_hi")))
-    c1 = v1.groupBy(*keys, "b1").agg(F.count(F.lit(1)).alias("cnt")).join(want, keys, "inner")
+    c1 = v1.groupBy(*keys, "b1").agg(F.count(F.lit(1)).alias("cnt")).join(_small(want), keys, "inner")
     h1 = materialize(_locate(c1, [*keys, "want"], "b1", "want"))
 
     # Level 2: BINS sub-bins of the bin that holds the rank.
     width1 = (F.col("_hi") - F.col("_lo")) / F.lit(float(BINS))
     sub_lo = F.col("_lo") + F.col("b1_hit").cast("double") * width1
-    v2 = (v1.join(_small(h1, bounded), keys, "inner")
+    v2 = (v1.join(_small(h1), keys, "inner")
           .where(F.col("b1") == F.col("b1_hit"))
           .withColumn("b2", _bin(F.col("_v"), sub_lo, sub_lo + width1)))
     c2 = v2.groupBy(*keys, "want", "b1_rank", "b2").agg(F.count(F.lit(1)).alias("cnt"))
     h2 = materialize(_locate(c2, [*keys, "want"], "b2", "b1_rank"))
 
     # Level 3: the distinct values of the one sub-bin, in order.
-    v3 = (v2.join(_small(h2, bounded), [*keys, "want"], "inner")
+    v3 = (v2.join(_small(h2), [*keys, "want"], "inner")
           .where(F.col("b2") == F.col("b2_hit"))
           .groupBy(*keys, "want", "b2_rank", "_v").agg(F.count(F.lit(1)).alias("cnt")))
     found = _locate(v3, [*keys, "want"], "_v", "b2_rank")
