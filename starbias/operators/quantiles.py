@@ -112,7 +112,8 @@ def lower_quantile(values: DataFrame, value: str, num: int, den: int,
     # ceil(n * num / den) in integer arithmetic.
     wanted = counted.select(*keys, ((F.col("n_values") * num + (den - 1)) / den).cast("bigint")
                             .alias("want")).where(F.col("want") >= 1)
-    stats = order_statistics(values, value, keys, materialize(wanted), checkpointed=True)
+    # ``wanted`` is a small aggregate of the checkpointed values: cheap to derive again.
+    stats = order_statistics(values, value, keys, wanted, checkpointed=True)
     if keys:
         return counted.join(stats, keys, "left").select(
             *keys, "n_values", F.col("order_value").alias("quantile"))
@@ -138,8 +139,8 @@ def interpolated_quantiles(values: DataFrame, value: str, probs: Sequence[float]
             .withColumn("lo_rank", F.floor("pos").cast("bigint") + 1)
             .withColumn("hi_rank", F.least(F.col("lo_rank") + 1, F.col("n_values"))))
     spec = materialize(spec)
-    wanted = materialize(spec.select(*keys, F.col("lo_rank").alias("want")).unionByName(
-        spec.select(*keys, F.col("hi_rank").alias("want"))))
+    wanted = spec.select(*keys, F.col("lo_rank").alias("want")).unionByName(
+        spec.select(*keys, F.col("hi_rank").alias("want")))
     stats = materialize(order_statistics(values, value, keys, wanted, checkpointed=True))
     lo_v = stats.select(*keys, F.col("want").alias("lo_rank"), F.col("order_value").alias("lo_v"))
     hi_v = stats.select(*keys, F.col("want").alias("hi_rank"), F.col("order_value").alias("hi_v"))

@@ -763,3 +763,5 @@ SELECT review_id, marketplace, review_date, ingested_at,
 FROM f
 WHERE review_date IS NOT NULL
   AND date_diff('microsecond', CAST(review_date AS TIMESTAMP), ingested_at) > 30 * 86400000000"""
+
+STREAM_QUARANTINE_SQL = QUARANTINE_BAD_REVIEWS_SQL

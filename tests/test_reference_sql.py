@@ -11,7 +11,7 @@ QUERY_FUNCS = {
     if name.endswith("_SQL") and not name.startswith("_")
 }
 STREAM_QUERIES = {"ingest_review_stream", "stream_daily_rating_stats", "stream_late_reviews",
-                  "stream_product_profile"}
+                  "stream_product_profile", "stream_quarantine"}
 BATCH = sorted(n for n in QUERY_FUNCS if n not in STREAM_QUERIES)
 
 
