@@ -408,13 +408,3 @@ def corrected_rating_by_category(spark: SparkSession, data_dir: str) -> DataFram
 def corrected_market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return correction.corrected_market_comparison(_chain(spark, data_dir).habit, _markets(spark, data_dir))
 
-
-# ------------------------------------------------------------------------------- jobs
-
-from starbias.plans.jobs import (  # noqa: E402  (re-exported so every query lives here)
-    bias_correction_run,
-    category_report,
-    ingest_review_files,
-    market_pair_report,
-    refresh_all_reports,
-)

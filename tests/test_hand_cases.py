@@ -17,7 +17,10 @@ D = dt.date
 
 
 def _raw(spark, rows):
-    """Raw delivered records from partial dicts; unspecified fields are NULL."""
+    """Raw delivered records from partial dicts; unspecified fields are NULL.
+
+    The records are made up for the tests.
+    """
     names = [f.name for f in RAW_REVIEW_SCHEMA.fields]
     full = []
     for i, r in enumerate(rows):
@@ -30,6 +33,7 @@ def _raw(spark, rows):
 
 
 def test_parsers_null_out_garbage(spark):
+    # Made-up field texts, including the garbage that shifted columns leave behind.
     vals = ["5", " 5", "x", "0", "6", "4.0", "five", "-1", "3.5", "1,204", "", None, "2015-02-11", "05"]
     df = spark.createDataFrame([(v,) for v in vals], "t string")
     got = [r[0] for r in df.select(parsing.parse_star_rating("t")).collect()]
