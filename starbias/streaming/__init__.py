@@ -2,6 +2,7 @@
 
 from starbias.streaming.ingest import (
     CHANGE_SCHEMA,
+    compact_store,
     curated_from_changes,
     daily_rating_stats_from_changes,
     late_reviews_from_changes,
@@ -19,7 +20,7 @@ from starbias.streaming.ingest import (
 )
 
 __all__ = [
-    "CHANGE_SCHEMA", "curated_from_changes", "daily_rating_stats_from_changes",
+    "CHANGE_SCHEMA", "compact_store", "curated_from_changes", "daily_rating_stats_from_changes",
     "late_reviews_from_changes", "read_changes", "read_deliveries", "review_changes",
     "run_review_stream", "signed_change_stream", "stream_curated_reviews",
     "stream_daily_rating_stats", "stream_late_reviews", "stream_product_profile",
