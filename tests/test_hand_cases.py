@@ -279,3 +279,17 @@ def test_sql_views_and_title_profiles(spark):
     pairs = markets.common_products(df, by_title=True).collect()
     assert sorted((r.a_title, r.b_title) for r in pairs) == [("t1", "u1"), ("t2", "u1")]
     assert markets.common_products(df).count() == 1
+
+
+def test_capped_sample_keeps_rows_by_seeded_hash(spark):
+    import hashlib
+
+    from starbias.operators.sampling import capped_sample
+
+    ids = [f"R{i:05d}" for i in range(400)]
+    df = spark.createDataFrame([(i,) for i in ids], "review_id string").repartition(7)
+    got = {r.review_id for r in capped_sample(df, cap=100, seed=123456).collect()}
+    want = {i for i in ids
+            if int(hashlib.md5(f"123456:{i}".encode()).hexdigest()[:8], 16) / 2 ** 32 < 100 / 400}
+    assert got == want and 60 < len(got) < 140
+    assert capped_sample(df, cap=1000).count() == 400
