@@ -39,32 +39,39 @@ def _markets(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------- curation
 
 def typed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated reviews: one typed row per review, its newest delivered version."""
     return typed(spark, data_dir).select(*curation.TYPED_COLUMNS)
 
 
 def quarantine_bad_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered records whose rating, vote or date text cannot be read, with the fields at fault."""
     return curation.quarantine_bad_reviews(raw(spark, data_dir))
 
 
 def duplicate_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: records, exact repeats, distinct reviews and re-exported reviews."""
     return curation.duplicate_review_audit(raw(spark, data_dir))
 
 
 def source_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: market, category and shard from its name, size, delivery period, market mismatches."""
     return curation.source_file_inventory(raw(spark, data_dir))
 
 
 def upsert_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries merged by review id: newest votes, rating and text, first delivery and version count."""
     return curation.upsert_latest_reviews(raw(spark, data_dir))
 
 
 # ------------------------------------------------------------------------ row-level views
 
 def voted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with at least ten votes and the share of votes calling them helpful."""
     return profiles.voted_reviews(typed(spark, data_dir))
 
 
 def capped_vote_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible hash sample of voted reviews capped near 100,000 rows."""
     from starbias.operators.sampling import capped_sample
 
     return capped_sample(profiles.voted_reviews(typed(spark, data_dir))).select(
@@ -72,41 +79,50 @@ def capped_vote_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_of_tracked_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reviews, in every market, of products on an analyst list."""
     return tracking.reviews_of_tracked_products(typed(spark, data_dir), _tracked(spark, data_dir))
 
 
 def product_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One display title per listed product that has reviews."""
     ids = tracking.tracked_ids(_tracked(spark, data_dir))
     return tracking.product_titles(typed(spark, data_dir), ids)
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, month, weekday (1 = Sunday) and day of month of every review."""
     return profiles.calendar_parts(typed(spark, data_dir))
 
 
 def length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline and body lengths in code points and their 3- and 100-character buckets."""
     return profiles.length_buckets(typed(spark, data_dir))
 
 
 def review_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review, the helpfulness weight of the reviewer-habit correction."""
     return profiles.review_alpha(typed(spark, data_dir))
 
 
 def helpful_ratio_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50-bin helpful-ratio bin of every voted review."""
     return profiles.helpful_ratio_bins(profiles.voted_reviews(typed(spark, data_dir)))
 
 
 def popularity_log_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logarithmic review-count bin of every product with more than two reviews."""
     return profiles.popularity_log_bins(profiles.product_ratings(typed(spark, data_dir)))
 
 
 # ------------------------------------------------------------------------------ profiles
 
 def global_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall review count, rated count, mean rating and sample deviation."""
     return profiles.global_rating_stats(typed(spark, data_dir))
 
 
 def rating_by_verified_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating by year for verified and unverified purchases, with 95% intervals."""
     return profiles.rating_by_verified_year(typed(spark, data_dir))
 
 
@@ -127,47 +143,58 @@ rating_by_dayofmonth = _calendar("dayofmonth")
 
 
 def rating_by_helpful_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating in 50 equal-width bins of the helpful-vote ratio of voted reviews."""
     return profiles.rating_by_helpful_ratio(profiles.voted_reviews(typed(spark, data_dir)))
 
 
 def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and review count of every product with more than two reviews."""
     return profiles.product_ratings(typed(spark, data_dir))
 
 
 def rating_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of product mean ratings in 49 logarithmic review-count bins from 10 to 1,000."""
     return profiles.rating_by_popularity(profiles.product_ratings(typed(spark, data_dir)))
 
 
 def rating_by_title_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating by headline length in 3-character buckets up to 128 characters."""
     return profiles.rating_by_title_length(typed(spark, data_dir))
 
 
 def rating_by_body_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating by body length in 100-character buckets up to 10,099 characters."""
     return profiles.rating_by_body_length(typed(spark, data_dir))
 
 
 def top_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six most frequent ten-character headlines seen more than five times."""
     return profiles.top_headlines(typed(spark, data_dir))
 
 
 def products_with_n_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first six products by id with exactly twenty reviews."""
     return profiles.products_with_n_reviews(profiles.product_ratings(typed(spark, data_dir)))
 
 
 def product_rating_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's mean rating with its 95% interval."""
     return profiles.product_rating_intervals(typed(spark, data_dir))
 
 
 def verified_gap_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and year, verified minus unverified mean rating."""
     return profiles.verified_gap_by_category(typed(spark, data_dir))
 
 
 def market_calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, month, weekday and day-of-month profiles of every marketplace."""
     return profiles.multi_calendar_profile(typed(spark, data_dir), by=["marketplace"]).select(
         "marketplace", "part", "value", "avg_rating", "n", "std_rating", "ci_low", "ci_high")
 
 
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes of the studied sets: voted reviews, products, products with 3+ reviews, US/UK herding products."""
     t = typed(spark, data_dir)
     parts = [
         profiles.voted_reviews(t).agg(F.count(F.lit(1)).alias("n")).select(F.lit("voted_reviews").alias("cohort"), "n"),
@@ -184,90 +211,111 @@ def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------------- markets
 
 def product_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, product and title: mean rating, count, first review day, deviation."""
     return markets.product_profile(typed(spark, data_dir), by_title=True)
 
 
 def common_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US and UK product profiles side by side for products reviewed in both."""
     return markets.common_products(typed(spark, data_dir), US, UK)
 
 
 def common_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product shared by US and UK, the day from which both have reviews."""
     return markets.common_start_date(typed(spark, data_dir), US, UK)
 
 
 def overlap_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US and UK reviews of shared products from their shared start day on."""
     return markets.overlap_reviews(typed(spark, data_dir), US, UK).select(
         "marketplace", "review_id", "product_id", "star_rating", "review_date")
 
 
 def overlap_reviews_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-period reviews with products paired by (id, title) profiles; multi-title products repeat."""
     return markets.overlap_reviews_by_title(typed(spark, data_dir), US, UK)
 
 
 def overlap_product_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US and UK product profiles over the shared period only."""
     return markets.overlap_product_profile(typed(spark, data_dir), US, UK)
 
 
 def market_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean of product means per market over the shared period."""
     return markets.market_mean_rating(markets.overlap_product_profile(typed(spark, data_dir), US, UK))
 
 
 def market_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and whiskers of product means per market over the shared period."""
     return markets.market_box_stats(markets.overlap_product_profile(typed(spark, data_dir), US, UK))
 
 
 # ------------------------------------------------------------------------------- herding
 
 def herding_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with more than 5 and fewer than 10,000 reviews in both US and UK."""
     return herding.herding_candidates(typed(spark, data_dir), US, UK)
 
 
 def first_day_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review written on a candidate product's first review day in US and UK."""
     return herding.first_day_reviews(typed(spark, data_dir), US, UK)
 
 
 def first_vs_later(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market and product, mean rating on the first review day and on later days."""
     return herding.first_vs_later(typed(spark, data_dir))
 
 
 def herding_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US minus UK gaps in first-day and later mean rating of products reviewed enough in both."""
     return herding.herding_diffs(typed(spark, data_dir), US, UK)
 
 
 def whole_first_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Herding rows whose first-day gap is a whole number."""
     return herding.whole_first_diffs(herding.herding_diffs(typed(spark, data_dir), US, UK))
 
 
 def herding_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of first-day and later gaps over whole first-day gaps."""
     diffs = herding.herding_diffs(typed(spark, data_dir), US, UK)
     return herding.herding_correlation(herding.whole_first_diffs(diffs))
 
 
 def herding_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of later gap on first-day gap with what its 95% band needs."""
     return herding.herding_regression(herding.herding_diffs(typed(spark, data_dir), US, UK))
 
 
 def herding_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose US first day was three stars higher yet later gaps stayed above -0.35."""
     return herding.herding_examples(herding.herding_diffs(typed(spark, data_dir), US, UK))
 
 
 def herding_all_market_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Herding gaps for every pair of listed markets at once."""
     return herding.herding_all_market_pairs(typed(spark, data_dir), _markets(spark, data_dir))
 
 
 def herding_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression and whole-gap correlation of US/UK herding gaps per review-count band."""
     return herding.herding_by_band(typed(spark, data_dir), load_table(spark, data_dir, "herding_bands"), US, UK)
 
 
 def reviews_after_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's dated reviews per market numbered in date order, minus the first."""
     return herding.reviews_after_first(typed(spark, data_dir))
 
 
 def running_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative mean rating of each product per market after its first review."""
     return herding.running_mean_rating(typed(spark, data_dir))
 
 
 def herding_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running mean ratings in US and UK of watched herding products, with their gaps."""
     t = typed(spark, data_dir)
     watched = tracking.tracked_ids(_tracked(spark, data_dir), tracking.HERDING_WATCH)
     return herding.herding_trajectory(t, herding.herding_diffs(t, US, UK), watched, US, UK)
@@ -335,76 +383,93 @@ def _chain(spark: SparkSession, data_dir: str) -> CorrectionChain:
 
 
 def time_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar part and value, its mean rating minus the global mean."""
     return _chain(spark, data_dir).offsets
 
 
 def market_time_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar offsets computed inside each marketplace."""
     t = typed(spark, data_dir).where(F.col("marketplace").isNotNull())
     return correction.time_offsets(t, by=["marketplace"])
 
 
 def time_corrected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated review's rating with its four calendar offsets removed."""
     return _chain(spark, data_dir).corrected.select(*TIME_CORRECTED_COLUMNS)
 
 
 def residual_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar profiles of time-corrected ratings: the calendar bias that remains."""
     return correction.residual_time_profile(_chain(spark, data_dir).corrected)
 
 
 def reviewer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating habits of reviewers with at least three time-corrected ratings."""
     return _chain(spark, data_dir).profile.select(
         "customer_id", "n_rows", "n_ratings", "avg_time_rating", "helpful_ratio",
         "vote_count_ratio", "verified_share")
 
 
 def reviewer_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers per 20 equal-width bins of their mean time-corrected rating."""
     return correction.reviewer_rating_histogram(_chain(spark, data_dir).profile)
 
 
 def rating_by_reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean reviewer rating in ten activity bins, reviewers under 500 ratings."""
     return correction.rating_by_reviewer_activity(_chain(spark, data_dir).profile)
 
 
 def median_reviewer_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lower median of reviewers' mean time-corrected rating."""
     return _chain(spark, data_dir).median
 
 
 def approx_median_reviewer_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median of reviewers' mean time-corrected rating, one pass."""
     return correction.approx_median_reviewer_rating(_chain(spark, data_dir).profile)
 
 
 def reviewer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time-corrected review by anyone who reviewed a product on the habit-check list."""
     ids = tracking.tracked_ids(_tracked(spark, data_dir), tracking.HABIT_CHECK)
     return tracking.reviewer_histories(_chain(spark, data_dir).corrected, ids).select(
         "review_id", "customer_id", "product_id", "review_date", "raw_rating", "time_rating")
 
 
 def habit_corrected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated review corrected for calendar effects and its reviewer's habits."""
     return _chain(spark, data_dir).habit.select(*HABIT_COLUMNS)
 
 
 def corrected_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, mean raw, time-corrected and habit-corrected rating."""
     return _chain(spark, data_dir).products.select(*PRODUCT_COLUMNS)
 
 
 def clip_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected product ratings capped at five stars."""
     return correction.clip_product_ratings(_chain(spark, data_dir).products)
 
 
 def rescale_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected product ratings scaled so the 95th percentile maps to five stars."""
     return correction.rescale_product_ratings(_chain(spark, data_dir).products)
 
 
 def tracked_product_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected ratings and titles of the products on the habit-check list."""
     chain = _chain(spark, data_dir)
     ids = tracking.tracked_ids(_tracked(spark, data_dir), tracking.HABIT_CHECK)
     return tracking.tracked_product_corrections(chain.products, chain._titled, ids)
 
 
 def corrected_rating_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, review-weighted raw, time-corrected and corrected means."""
     return correction.corrected_rating_by_category(_chain(spark, data_dir).habit)
 
 
 def corrected_market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed market, unweighted means over products of raw and corrected ratings."""
     return correction.corrected_market_comparison(_chain(spark, data_dir).habit, _markets(spark, data_dir))
 
