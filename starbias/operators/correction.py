@@ -177,11 +177,14 @@ def corrected_product_ratings(habit: DataFrame, by: Sequence[str] = ()) -> DataF
     )
 
 
-def clip_product_ratings(products: DataFrame, hi: float = STAR_CAP) -> DataFrame:
-    """Product ratings capped at ``hi``; NULL stays NULL and low values are not raised."""
+def clip_product_ratings(products: DataFrame, hi: float = STAR_CAP, lo: float | None = None) -> DataFrame:
+    """Product ratings capped at ``hi``; NULL stays NULL. Values below ``lo`` are raised to
+    it only when ``lo`` is given (by default low values stay as they are)."""
     c = F.col("corrected_rating")
-    return products.select("product_id", "corrected_rating",
-                           F.when(c > hi, F.lit(hi)).otherwise(c).alias("clipped_rating"))
+    clipped = F.when(c > hi, F.lit(hi)).otherwise(c)
+    if lo is not None:
+        clipped = F.when(clipped < lo, F.lit(lo)).otherwise(clipped)
+    return products.select("product_id", "corrected_rating", clipped.alias("clipped_rating"))
 
 
 def rescale_product_ratings(products: DataFrame, num: int = RESCALE_QUANTILE[0],

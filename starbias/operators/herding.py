@@ -169,8 +169,13 @@ def _regression_aggs(x: str = "first_diff", y: str = "avg_diff") -> list:
     ]
 
 
-def herding_regression(diffs: DataFrame) -> DataFrame:
-    """Line of later gap on first-day gap with what its 95% band needs."""
+def herding_regression(diffs: DataFrame, whole_only: bool = False) -> DataFrame:
+    """Line of later gap on first-day gap with what its 95% band needs.
+
+    ``whole_only`` fits only the rows whose first-day gap is a whole number.
+    """
+    if whole_only:
+        diffs = whole_first_diffs(diffs)
     s = diffs.agg(*_regression_aggs())
     cols = regression_columns(F.col("n"), F.col("mean_x"), F.col("mean_y"),
                               F.col("sxx"), F.col("syy"), F.col("sxy"))

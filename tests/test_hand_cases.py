@@ -240,6 +240,8 @@ def test_clip_and_rescale(spark):
     p = spark.createDataFrame([("A", 5.0), ("B", 6.0), ("C", None)], "product_id string, corrected_rating double")
     clipped = {r.product_id: r.clipped_rating for r in correction.clip_product_ratings(p).collect()}
     assert clipped == {"A": 5.0, "B": 5.0, "C": None}
+    low = {r.product_id: r.clipped_rating for r in correction.clip_product_ratings(p, hi=5.5, lo=5.2).collect()}
+    assert low == {"A": 5.2, "B": 5.5, "C": None}
     rescaled = {r.product_id: (r.upper, r.rescaled_rating) for r in correction.rescale_product_ratings(p).collect()}
     assert rescaled["A"][0] == 6.0 and rescaled["A"][1] == pytest.approx(4.166667, abs=1e-6)
     assert rescaled["B"][1] == 5.0 and rescaled["C"][1] is None
