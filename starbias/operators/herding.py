@@ -94,9 +94,9 @@ def first_day_reviews(reviews: DataFrame, a: str = "US", b: str = "UK",
 def _pair_diffs(stats: DataFrame, pairs: DataFrame, lo: int, hi: int) -> DataFrame:
     """Join per-(market, product) herding stats of each pair's two markets."""
     ok = stats.where((F.col("n_all") > lo) & (F.col("n_all") < hi))
-    sa = ok.select(F.col("marketplace").alias("market_a"), "product_id",
+    sa = ok.select(F.col("marketplace").alias("market_a"), "product_id", F.col("n_all").alias("n_a"),
                    F.col("first_rating").alias("_fa"), F.col("later_rating").alias("_la"))
-    sb = ok.select(F.col("marketplace").alias("market_b"), "product_id",
+    sb = ok.select(F.col("marketplace").alias("market_b"), "product_id", F.col("n_all").alias("n_b"),
                    F.col("first_rating").alias("_fb"), F.col("later_rating").alias("_lb"))
     joined = (sa.join(F.broadcast(pairs), "market_a", "inner")
               .join(sb, ["market_b", "product_id"], "inner"))
@@ -105,7 +105,8 @@ def _pair_diffs(stats: DataFrame, pairs: DataFrame, lo: int, hi: int) -> DataFra
     return joined.where(good).select(
         "market_a", "market_b", "product_id",
         (F.col("_fa") - F.col("_fb")).alias("first_diff"),
-        (F.col("_la") - F.col("_lb")).alias("avg_diff"))
+        (F.col("_la") - F.col("_lb")).alias("avg_diff"),
+        "n_a", "n_b")
 
 
 def _herding_stats(reviews: DataFrame, markets: Sequence[str]) -> DataFrame:
@@ -129,7 +130,7 @@ def herding_all_market_pairs(reviews: DataFrame, markets: DataFrame,
     pairs = listed_market_pairs(markets).select("market_a", "market_b")
     listed = markets.where(F.col("list_pos").isNotNull()).select(F.col("market_code").alias("marketplace"))
     stats = market_product_herding(reviews.join(F.broadcast(listed), "marketplace", "left_semi"))
-    return _pair_diffs(stats, pairs, lo, hi)
+    return _pair_diffs(stats, pairs, lo, hi).select("market_a", "market_b", "product_id", "first_diff", "avg_diff")
 
 
 def whole_first_diffs(diffs: DataFrame, tol: float = WHOLE_TOLERANCE) -> DataFrame:
@@ -198,45 +199,67 @@ def herding_examples(diffs: DataFrame, first_diff: float = 3.0, above: float = -
     return picked.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def herding_by_band(reviews: DataFrame, bands: DataFrame, a: str = "US", b: str = "UK") -> DataFrame:
-    """Regression and whole-gap correlation of herding gaps for every review-count band.
+def _band_fit(diffs: DataFrame, bands: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys`` and band: regression of the rows inside the band and whole-gap r.
 
-    The gaps are computed once with each product's counts in both markets; each band
-    keeps the products inside its bounds (bands may overlap) through a join with the
-    small band table, and all bands aggregate in one pass.
+    ``diffs`` carries each product's review counts ``n_a``, ``n_b``. The band table is a
+    short lookup list, broadcast into a range join (bands may overlap).
     """
-    spark = reviews.sparkSession
-    stats = _herding_stats(reviews, [a, b])
-    pair = spark.range(1).select(F.lit(a).alias("market_a"), F.lit(b).alias("market_b"))
-    # Bounds are applied per band below, so the join keeps every count here.
-    diffs = _pair_diffs(stats, pair, -1, 2 ** 62).drop("market_a", "market_b")
-    counts = stats.where(F.col("marketplace").isin(a, b)).groupBy("product_id").agg(
-        F.max(F.when(F.col("marketplace") == a, F.col("n_all"))).alias("n_a"),
-        F.max(F.when(F.col("marketplace") == b, F.col("n_all"))).alias("n_b"))
-    rows = diffs.join(counts, "product_id", "inner")
     band_rows = F.broadcast(bands.select("band_id", "label", "min_reviews", "max_reviews"))
     inside = ((F.col("n_a") > F.col("min_reviews")) & (F.col("n_a") < F.col("max_reviews"))
               & (F.col("n_b") > F.col("min_reviews")) & (F.col("n_b") < F.col("max_reviews")))
-    in_band = rows.join(band_rows, inside, "inner")
+    in_band = diffs.join(band_rows, inside, "inner")
     x, y = F.col("first_diff"), F.col("avg_diff")
     whole = F.abs(x - F.round(x)) < WHOLE_TOLERANCE
-    agg = in_band.groupBy("band_id").agg(
+    return in_band.groupBy(*keys, "band_id").agg(
         *_regression_aggs(),
         F.count_if(whole).alias("n_whole"),
         F.regr_sxx(F.when(whole, y), F.when(whole, x)).alias("wsxx"),
         F.regr_syy(F.when(whole, y), F.when(whole, x)).alias("wsyy"),
         F.regr_sxy(F.when(whole, y), F.when(whole, x)).alias("wsxy"),
     )
-    every = bands.select("band_id", "label").join(agg, "band_id", "left")
+
+
+def _band_columns(keys: list[str]) -> list:
     n = F.coalesce(F.col("n"), F.lit(0))
     cols = regression_columns(n, F.col("mean_x"), F.col("mean_y"), F.col("sxx"), F.col("syy"), F.col("sxy"))
     nw = F.coalesce(F.col("n_whole"), F.lit(0))
     r_ok = (nw >= 2) & (F.col("wsxx") > 0) & (F.col("wsyy") > 0)
-    return every.select(
-        F.col("band_id").cast("int").alias("band_id"), "label", n.cast("bigint").alias("n"),
-        cols["slope"].alias("slope"), cols["intercept"].alias("intercept"),
-        cols["slope_se"].alias("slope_se"), nw.cast("bigint").alias("n_whole"),
-        F.when(r_ok, F.col("wsxy") / F.sqrt(F.col("wsxx") * F.col("wsyy"))).alias("r_whole"))
+    return [*keys, F.col("band_id").cast("int").alias("band_id"), "label", n.cast("bigint").alias("n"),
+            cols["slope"].alias("slope"), cols["intercept"].alias("intercept"),
+            cols["slope_se"].alias("slope_se"), nw.cast("bigint").alias("n_whole"),
+            F.when(r_ok, F.col("wsxy") / F.sqrt(F.col("wsxx") * F.col("wsyy"))).alias("r_whole")]
+
+
+def herding_by_band(reviews: DataFrame, bands: DataFrame, a: str = "US", b: str = "UK") -> DataFrame:
+    """Regression and whole-gap correlation of herding gaps for every review-count band.
+
+    The gaps are computed once with each product's counts in both markets; each band
+    keeps the products inside its bounds (bands may overlap) and all bands aggregate in
+    one pass. Every band gives a row.
+    """
+    spark = reviews.sparkSession
+    stats = _herding_stats(reviews, [a, b])
+    pair = spark.range(1).select(F.lit(a).alias("market_a"), F.lit(b).alias("market_b"))
+    # Bounds are applied per band, so the pair join keeps every count here.
+    diffs = _pair_diffs(stats, pair, -1, 2 ** 62)
+    fitted = _band_fit(diffs, bands, [])
+    every = bands.select("band_id", "label").join(fitted, "band_id", "left")
+    return every.select(*_band_columns([]))
+
+
+def band_herding_pairs(reviews: DataFrame, markets: DataFrame, bands: DataFrame) -> DataFrame:
+    """``herding_by_band`` for every pair of listed markets in one job.
+
+    One row per (pair, band) with at least one product inside the band in both markets.
+    """
+    pairs = listed_market_pairs(markets).select("market_a", "market_b")
+    listed = markets.where(F.col("list_pos").isNotNull()).select(F.col("market_code").alias("marketplace"))
+    stats = market_product_herding(reviews.join(F.broadcast(listed), "marketplace", "left_semi"))
+    diffs = _pair_diffs(stats, pairs, -1, 2 ** 62)
+    keys = ["market_a", "market_b"]
+    fitted = _band_fit(diffs, bands, keys).join(F.broadcast(bands.select("band_id", "label")), "band_id")
+    return fitted.select(*_band_columns(keys))
 
 
 # ------------------------------------------------------------------------- trajectories

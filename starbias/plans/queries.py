@@ -304,6 +304,12 @@ def herding_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return herding.herding_by_band(typed(spark, data_dir), load_table(spark, data_dir, "herding_bands"), US, UK)
 
 
+def band_herding_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Herding regression and whole-gap correlation per review-count band for every listed market pair."""
+    return herding.band_herding_pairs(typed(spark, data_dir), _markets(spark, data_dir),
+                                      load_table(spark, data_dir, "herding_bands"))
+
+
 def reviews_after_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's dated reviews per market numbered in date order, minus the first."""
     return herding.reviews_after_first(typed(spark, data_dir))

@@ -765,3 +765,31 @@ WHERE review_date IS NOT NULL
   AND date_diff('microsecond', CAST(review_date AS TIMESTAMP), ingested_at) > 30 * 86400000000"""
 
 STREAM_QUARANTINE_SQL = QUARANTINE_BAD_REVIEWS_SQL
+
+BAND_HERDING_PAIRS_SQL = _q(PRODUCTS_HERDING_ALL_PAIRS + """,
+d AS (SELECT p.market_a, p.market_b, ca.product_id, ca.n AS n_a, cb.n AS n_b,
+             a.f - b.f AS first_diff, a.l - b.l AS avg_diff
+      FROM pairs p
+      JOIN cnt_m ca ON ca.marketplace = p.market_a
+      JOIN cnt_m cb ON cb.marketplace = p.market_b AND cb.product_id = ca.product_id
+      JOIN fvl a ON a.marketplace = p.market_a AND a.product_id = ca.product_id
+      JOIN fvl b ON b.marketplace = p.market_b AND b.product_id = ca.product_id
+      WHERE a.f IS NOT NULL AND a.l IS NOT NULL AND b.f IS NOT NULL AND b.l IS NOT NULL),
+inb AS (SELECT bd.band_id, bd.label, d.* FROM herding_bands bd JOIN d
+        ON d.n_a > bd.min_reviews AND d.n_a < bd.max_reviews AND d.n_b > bd.min_reviews AND d.n_b < bd.max_reviews),
+s AS (SELECT market_a, market_b, band_id, any_value(label) AS label, count(*) AS n,
+             avg(first_diff) AS mean_x, avg(avg_diff) AS mean_y,
+             regr_sxx(avg_diff, first_diff) AS sxx, regr_syy(avg_diff, first_diff) AS syy,
+             regr_sxy(avg_diff, first_diff) AS sxy,
+             count(*) FILTER (WHERE abs(first_diff - round(first_diff)) < 1e-9) AS n_whole,
+             regr_sxx(avg_diff, first_diff) FILTER (WHERE abs(first_diff - round(first_diff)) < 1e-9) AS wsxx,
+             regr_syy(avg_diff, first_diff) FILTER (WHERE abs(first_diff - round(first_diff)) < 1e-9) AS wsyy,
+             regr_sxy(avg_diff, first_diff) FILTER (WHERE abs(first_diff - round(first_diff)) < 1e-9) AS wsxy
+      FROM inb GROUP BY market_a, market_b, band_id)
+SELECT market_a, market_b, CAST(band_id AS INTEGER) AS band_id, label, CAST(n AS BIGINT) AS n,
+       CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope,
+       CASE WHEN n >= 2 AND sxx > 0 THEN mean_y - sxy / sxx * mean_x END AS intercept,
+       CASE WHEN n >= 3 AND sxx > 0 THEN sqrt(greatest((syy - sxy * sxy / sxx) / (n - 2), 0) / sxx) END AS slope_se,
+       CAST(n_whole AS BIGINT) AS n_whole,
+       CASE WHEN n_whole >= 2 AND wsxx > 0 AND wsyy > 0 THEN wsxy / sqrt(wsxx * wsyy) END AS r_whole
+FROM s""")
