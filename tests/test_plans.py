@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from starbias.plans import queries
+from starbias.plans import jobs, queries
 
 ROW_LEVEL = ["typed_reviews", "upsert_latest_reviews", "duplicate_review_audit", "reviews_after_first",
              "running_mean_rating", "first_vs_later", "herding_diffs", "herding_by_band", "category_report",
@@ -20,7 +20,8 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", ROW_LEVEL)
 def test_plan_stays_in_the_jvm_and_partitions_windows(spark, data_root, name):
-    plan = _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
+    query = getattr(queries, name, None) or getattr(jobs, name)
+    plan = _plan(query(spark, f"{data_root}/sf0.001"))
     assert not any(node in plan for node in PYTHON_NODES)
     # Window operators print "Window [exprs], [partition keys], [order]"; none may be global.
     for line in plan.splitlines():
