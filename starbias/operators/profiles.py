@@ -306,16 +306,25 @@ def category_report(reviews: DataFrame, by: Sequence[str] = ("category",)) -> Da
                          (F.col(x).cast("double") if x else b).alias("x"),
                          "avg_rating", "n", "std_rating", "ci_low", "ci_high")
 
-    cal = multi_calendar_profile(reviews, by=keys)
-    parts = [cal.select(*keys, F.col("part").alias("analysis"), F.col("value").cast("double").alias("bucket"),
-                        F.col("value").cast("double").alias("x"), "avg_rating", "n", "std_rating",
-                        "ci_low", "ci_high")]
+    # Calendar parts and length buckets are all group-bys of the same rows: expand each
+    # review into one (analysis, bucket) row per analysis and aggregate once.
+    specs = [(p, calendar_part(p), F.lit(True)) for p in CALENDAR_PARTS]
+    title = length_bucket("review_headline", TITLE_WIDTH)
+    body = length_bucket("review_body", BODY_WIDTH)
+    specs += [("title_length", title, title <= TITLE_MAX_BUCKET),
+              ("body_length", body, body <= BODY_MAX_BUCKET)]
+    expanded = reviews.select(*keys, "star_rating", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("analysis"), bucket.cast("double").alias("bucket"), keep.alias("keep"))
+        for name, bucket, keep in specs])).alias("_a"))
+    simple = (expanded.where(F.col("_a.keep"))
+              .select(*keys, "star_rating", "_a.analysis", "_a.bucket"))
+    parts = [grouped_profile(simple, [*keys, "analysis", "bucket"]).select(
+        *keys, "analysis", "bucket", F.col("bucket").alias("x"), "avg_rating", "n", "std_rating",
+        "ci_low", "ci_high")]
     parts.append(shaped(rating_by_helpful_ratio(voted_reviews(reviews, by=keys), by=keys, groups=groups),
                         "helpful_ratio", "bin", "mean_ratio"))
     parts.append(shaped(rating_by_popularity(product_ratings(reviews, by=keys), by=keys, groups=groups),
                         "popularity", "bin", "mean_reviews"))
-    parts.append(shaped(rating_by_title_length(reviews, by=keys), "title_length", "title_bucket"))
-    parts.append(shaped(rating_by_body_length(reviews, by=keys), "body_length", "body_bucket"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
