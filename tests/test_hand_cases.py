@@ -295,3 +295,29 @@ def test_capped_sample_keeps_rows_by_seeded_hash(spark):
             if int(hashlib.md5(f"123456:{i}".encode()).hexdigest()[:8], 16) / 2 ** 32 < 100 / 400}
     assert got == want and 60 < len(got) < 140
     assert capped_sample(df, cap=1000).count() == 400
+
+
+def test_category_and_market_loaders_tag_rows_by_file(spark, scratch):
+    from starbias.sources import load_categories, load_marketplaces, union_shards
+    from starbias.sources.tables import REVIEW_FILE_FIELDS
+
+    def write(name, rows):
+        path = os.path.join(scratch, name)
+        with gzip.open(path, "wt", encoding="utf-8") as fh:
+            fh.write("\t".join(REVIEW_FILE_FIELDS) + "\n")
+            for r in rows:
+                fh.write("\t".join(r) + "\n")
+        return path
+
+    # Made-up review lines for the test.
+    line = ["US", "1", "RX", "0000000001", "9", "T", "Books", "5", "0", "0", "N", "Y", "h", "b", "2015-01-01"]
+    b0 = write("reviews_us_Books_v1_00.tsv.gz", [line, [*line[:2], "RY", *line[3:]]])
+    b1 = write("reviews_us_Books_v1_01.tsv.gz", [[*line[:2], "RZ", *line[3:]]])
+    m = write("reviews_uk_Music_v1_00.tsv.gz", [["UK", *line[1:2], "RW", *line[3:]]])
+    cats = load_categories(spark, {"Books": [b0, b1], "Music": [m]})
+    assert sorted((r.review_id, r.category_key) for r in cats.collect()) == \
+        [("RW", "Music"), ("RX", "Books"), ("RY", "Books"), ("RZ", "Books")]
+    mk = load_marketplaces(spark, {"US": b1, "UK": m})
+    assert sorted((r.review_id, r.market) for r in mk.collect()) == [("RW", "UK"), ("RZ", "US")]
+    both = union_shards(cats.drop("category_key"), mk.drop("market"))
+    assert both.count() == 6
