@@ -289,15 +289,19 @@ def products_with_n_reviews(products: DataFrame, n: int = 20, k: int = 6) -> Dat
 REPORT_COLUMNS = ["analysis", "bucket", "x", "avg_rating", "n", "std_rating", "ci_low", "ci_high"]
 
 
-def category_report(reviews: DataFrame, by: Sequence[str] = ("category",)) -> DataFrame:
+def category_report(reviews: DataFrame, by: Sequence[str] = ("category",),
+                    rating: str = "star_rating") -> DataFrame:
     """The eight rating profiles for every group of ``by`` (a category by default).
 
     Rows are (``by``..., ``analysis``, ``bucket``, ``x``, ``STATS``): ``bucket`` is the
     profile's group value and ``x`` its mean measure (mean ratio, mean review count) or
     the bucket itself. Every profile groups by the category key in the same jobs, so
     categories never need a loop or a scan each; bin ranges are per category.
+    ``rating`` names the rating column to profile (a corrected rating, for instance).
     """
     keys = list(by)
+    if rating != "star_rating":
+        reviews = reviews.drop("star_rating").withColumnRenamed(rating, "star_rating")
     groups = reviews.select(*keys).distinct()
 
     def shaped(df: DataFrame, analysis: str, bucket: str, x: str | None = None) -> DataFrame:

@@ -475,6 +475,14 @@ def corrected_rating_by_category(spark: SparkSession, data_dir: str) -> DataFram
     return correction.corrected_rating_by_category(_chain(spark, data_dir).habit)
 
 
+def category_corrected_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight category profiles recomputed on habit-corrected ratings of dated reviews."""
+    reviews = typed(spark, data_dir)
+    corrected = CorrectionChain(reviews).habit.select("review_id", "corrected_rating")
+    # One join on the unique review key brings the texts the length profiles need.
+    return profiles.category_report(reviews.join(corrected, "review_id", "inner"), rating="corrected_rating")
+
+
 def corrected_market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed market, unweighted means over products of raw and corrected ratings."""
     return correction.corrected_market_comparison(_chain(spark, data_dir).habit, _markets(spark, data_dir))

@@ -793,3 +793,9 @@ SELECT market_a, market_b, CAST(band_id AS INTEGER) AS band_id, label, CAST(n AS
        CAST(n_whole AS BIGINT) AS n_whole,
        CASE WHEN n_whole >= 2 AND wsxx > 0 AND wsyy > 0 THEN wsxy / sqrt(wsxx * wsyy) END AS r_whole
 FROM s""")
+
+CATEGORY_CORRECTED_REPORT_SQL = _q(_CORRECTION + """,
+cr AS (SELECT t.* REPLACE (h.corrected_rating AS star_rating) FROM typed t JOIN habit h USING (review_id)),
+""" + _PARTS.replace("FROM typed", "FROM cr").replace("parts AS", "cparts AS").strip() + "," +
+    _CATEGORY_REPORT_BODY.replace("FROM parts", "FROM cparts").replace("FROM typed", "FROM cr") + """
+SELECT category, analysis, bucket, x, avg_rating, n, std_rating, """ + _CI + """ FROM allr""")
