@@ -332,10 +332,10 @@ def herding_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
 class CorrectionChain:
     """The correction steps over one curated review table.
 
-    Steps are built lazily on first use. The small tables that later steps read more
-    than once (calendar offsets, reviewer profiles, the median, product ratings) are
-    checkpointed into the shared checkpoint folder, so each runs once and the plans of
-    later steps stay short.
+    Steps are built lazily on first use. The tables that later steps read more than once
+    (the narrow reviews, calendar offsets, the median, product ratings) are checkpointed
+    into the shared checkpoint folder, so each runs once and the plans of later steps
+    stay short.
     """
 
     def __init__(self, reviews: DataFrame):
@@ -360,7 +360,9 @@ class CorrectionChain:
 
     @property
     def profile(self) -> DataFrame:
-        return self._step("profile", lambda: materialize(correction.reviewer_profile(self.corrected)))
+        # A shallow aggregate over the checkpointed reviews: the median checkpoints the
+        # one column it reads, so the profile itself is not checkpointed.
+        return self._step("profile", lambda: correction.reviewer_profile(self.corrected))
 
     @property
     def median(self) -> DataFrame:
