@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from starbias.functions.binning import bin_edge, equal_width_bin, left_closed_bin
 from starbias.functions.calendar import CALENDAR_PARTS, calendar_part
-from starbias.functions.stats import rating_aggs, with_interval
 from starbias.functions.weights import correction_alpha
 from starbias.operators.profiles import _bin_spine, _binned_profile, multi_calendar_profile
 from starbias.operators.quantiles import lower_quantile
@@ -227,6 +226,5 @@ __all__ = [
     "reviewer_rating_histogram", "rating_by_reviewer_activity", "median_reviewer_rating",
     "approx_median_reviewer_rating", "reviewer_raw_means", "habit_corrected_reviews",
     "corrected_product_ratings", "clip_product_ratings", "rescale_product_ratings",
-    "corrected_rating_by_category", "corrected_market_comparison", "rating_aggs",
-    "with_interval",
+    "corrected_rating_by_category", "corrected_market_comparison",
 ]
