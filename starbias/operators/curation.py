@@ -98,23 +98,25 @@ def upsert_latest_reviews(raw: DataFrame) -> DataFrame:
 
     The result is the same whatever order the records are merged in: it is the latest
     version per key, its first delivery time and how many distinct versions were seen.
-    One shuffle on ``review_id``; both windows share it and one sort.
+    Built from aggregates only: exact copies collapse map-side in the first aggregate
+    (by ``review_id`` and ``ingested_at``) and each review's versions combine map-side in
+    the second, so a review delivered millions of times never fills one task.
     """
-    by_review = Window.partitionBy("review_id")
-    ordered = by_review.orderBy("ingested_at")
-    ranked = (raw.select("review_id", "star_rating", "helpful_votes", "total_votes",
-                         "review_body", "ingested_at")
-              .withColumn("_rn", F.row_number().over(ordered))
-              .withColumn("_versions", F.dense_rank().over(ordered))
-              .withColumn("_rows", F.count(F.lit(1)).over(by_review))
-              .withColumn("first_ingested_at", F.min("ingested_at").over(by_review)))
-    return ranked.where(F.col("_rn") == F.col("_rows")).select(
+    fields = ["star_rating", "helpful_votes", "total_votes", "review_body"]
+    # Equal (review_id, ingested_at) records are identical: any one stands for them.
+    versions = raw.groupBy("review_id", "ingested_at").agg(*[F.max(c).alias(c) for c in fields])
+    per_review = versions.groupBy("review_id").agg(
+        F.max_by(F.struct("ingested_at", *fields), "ingested_at").alias("_latest"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.count(F.lit(1)).alias("n_versions"))
+    return per_review.select(
         "review_id",
-        parse_star_rating("star_rating").alias("star_rating"),
-        parse_vote_count("helpful_votes").alias("helpful_votes"),
-        parse_vote_count("total_votes").alias("total_votes"),
-        "review_body", "ingested_at", "first_ingested_at",
-        F.col("_versions").cast("bigint").alias("n_versions"),
+        parse_star_rating("_latest.star_rating").alias("star_rating"),
+        parse_vote_count("_latest.helpful_votes").alias("helpful_votes"),
+        parse_vote_count("_latest.total_votes").alias("total_votes"),
+        F.col("_latest.review_body").alias("review_body"),
+        F.col("_latest.ingested_at").alias("ingested_at"),
+        "first_ingested_at", "n_versions",
     )
 
 
@@ -122,19 +124,19 @@ def duplicate_review_audit(raw: DataFrame) -> DataFrame:
     """Per delivered file: records, exact repeats, distinct reviews and re-exported reviews.
 
     Exact repeats are counted by (``review_id``, ``ingested_at``), which identifies a
-    record. All per-review work happens after a single shuffle on ``review_id`` of three
-    narrow columns; only the final per-file totals shuffle again.
+    record. Copies collapse map-side in the first aggregate; whether a review was
+    re-exported is one more aggregate over its distinct versions, joined back on the
+    review key, so neither hot files nor hot reviews gather in one task.
     """
-    by_review = Window.partitionBy("review_id")
-    marked = (raw.select("source_file", "review_id", "ingested_at")
-              .withColumn("_reexported",
-                          F.min("ingested_at").over(by_review) < F.max("ingested_at").over(by_review)))
-    per_version = marked.groupBy("review_id", "source_file", "ingested_at").agg(
-        F.count(F.lit(1)).alias("_records"), F.max("_reexported").alias("_reexported"))
-    per_review = per_version.groupBy("review_id", "source_file").agg(
-        F.sum("_records").alias("_records"),
-        F.count(F.lit(1)).alias("_distinct"),
-        F.max("_reexported").alias("_reexported"))
+    per_version = raw.groupBy("source_file", "review_id", "ingested_at").agg(
+        F.count(F.lit(1)).alias("_records"))
+    reexported = per_version.groupBy("review_id").agg(
+        (F.min("ingested_at") < F.max("ingested_at")).alias("_reexported"))
+    per_review = (per_version.join(reexported, "review_id", "inner")
+                  .groupBy("source_file", "review_id").agg(
+                      F.sum("_records").alias("_records"),
+                      F.count(F.lit(1)).alias("_distinct"),
+                      F.max("_reexported").alias("_reexported")))
     out = per_review.groupBy("source_file").agg(
         F.sum("_records").cast("bigint").alias("n_records"),
         F.sum("_distinct").cast("bigint").alias("n_distinct_records"),
