@@ -264,59 +264,72 @@ def band_herding_pairs(reviews: DataFrame, markets: DataFrame, bands: DataFrame)
 
 # ------------------------------------------------------------------------- trajectories
 
-def reviews_after_first(reviews: DataFrame) -> DataFrame:
-    """Each product's dated reviews per market numbered in (day, id) order, minus number 1.
-
-    ``seq`` = reviews on earlier days + position within the day. Earlier-day counts come
-    from a window over day-level counts (one row per day), and positions from a window
-    over one (market, product, day): no task holds a whole best-seller.
-    """
-    dated = reviews.where(F.col("review_date").isNotNull() & F.col("marketplace").isNotNull())
-    return _sequenced(dated).where(F.col("seq") > 1).select(
-        "marketplace", "product_id", "review_id", "review_date", "star_rating", "seq")
+# Reviews of one (market, product, day) are numbered in slots keyed by the first
+# characters of ``review_id``; prefixes sort like the ids, so slot offsets plus the
+# position inside the slot give the exact order.
+ID_PREFIX = 3
 
 
 def _sequenced(dated: DataFrame) -> DataFrame:
+    """Dated reviews with ``seq`` (position in (day, id) order per market and product)
+    and running sums ``_cum_sum``, ``_cum_rated`` of the ratings up to that position.
+
+    Offsets come from small tables: per-slot counts, cumulated over the product's days
+    (a window over at most one row per day) and over a day's id prefixes (at most one
+    row per prefix). Only the rows of one slot are sorted together, so neither a
+    best-seller nor its busiest day gathers in one task.
+    """
     key = ["marketplace", "product_id"]
-    days = dated.groupBy(*key, "review_date").agg(F.count(F.lit(1)).alias("_day_rows"))
-    before = Window.partitionBy(*key).orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*key, "review_date",
-                       F.coalesce(F.sum("_day_rows").over(before), F.lit(0)).alias("_rows_before"))
-    in_day = Window.partitionBy(*key, "review_date").orderBy("review_id")
-    rows = (dated.select(*key, "review_date", "review_id", "star_rating")
-            .withColumn("_pos", F.row_number().over(in_day)))
-    return rows.join(days, [*key, "review_date"], "inner").select(
+    rows = dated.select(*key, "review_date", "review_id", "star_rating",
+                        F.substring("review_id", 1, ID_PREFIX).alias("_pfx"))
+    slots = rows.groupBy(*key, "review_date", "_pfx").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("star_rating").alias("_s"), F.count("star_rating").alias("_r"))
+    days = slots.groupBy(*key, "review_date").agg(
+        F.sum("_n").alias("_dn"), F.sum("_s").alias("_ds"), F.sum("_r").alias("_dr"))
+    before_day = Window.partitionBy(*key).orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*key, "review_date", *[
+        F.coalesce(F.sum(c).over(before_day), F.lit(0)).alias(f"{c}_before") for c in ("_dn", "_ds", "_dr")])
+    before_slot = (Window.partitionBy(*key, "review_date").orderBy("_pfx")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    slots = (slots.select(*key, "review_date", "_pfx", *[
+        F.coalesce(F.sum(c).over(before_slot), F.lit(0)).alias(f"{c}_before") for c in ("_n", "_s", "_r")])
+             .join(days, [*key, "review_date"], "inner"))
+    in_slot = Window.partitionBy(*key, "review_date", "_pfx").orderBy("review_id")
+    upto = in_slot.rowsBetween(Window.unboundedPreceding, 0)
+    rows = (rows.withColumn("_pos", F.row_number().over(in_slot))
+            .withColumn("_s_in", F.coalesce(F.sum("star_rating").over(upto), F.lit(0)))
+            .withColumn("_r_in", F.count("star_rating").over(upto)))
+    joined = rows.join(slots, [*key, "review_date", "_pfx"], "inner")
+    return joined.select(
         *key, "review_id", "review_date", "star_rating",
-        (F.col("_rows_before") + F.col("_pos")).cast("int").alias("seq"))
+        (F.col("_dn_before") + F.col("_n_before") + F.col("_pos")).cast("int").alias("seq"),
+        (F.col("_ds_before") + F.col("_s_before") + F.col("_s_in")).alias("_cum_sum"),
+        (F.col("_dr_before") + F.col("_r_before") + F.col("_r_in")).alias("_cum_rated"))
+
+
+def reviews_after_first(reviews: DataFrame) -> DataFrame:
+    """Each product's dated reviews per market numbered in (day, id) order, minus number 1."""
+    dated = reviews.where(F.col("review_date").isNotNull() & F.col("marketplace").isNotNull())
+    return _sequenced(dated).where(F.col("seq") > 1).select(
+        "marketplace", "product_id", "review_id", "review_date", "star_rating", "seq")
 
 
 def running_mean_rating(reviews: DataFrame) -> DataFrame:
     """Cumulative mean rating per market and product as reviews arrive, after the first.
 
-    The mean at ``seq`` covers the rated reviews with ``seq`` from 2 up to it; the single
-    first review is not part of the trajectory.
+    The mean at ``seq`` covers the rated reviews with ``seq`` from 2 up to it: the running
+    sums minus the first review's own contribution.
     """
-    after = reviews_after_first(reviews)
-    return _running(after)
-
-
-def _running(after: DataFrame) -> DataFrame:
     key = ["marketplace", "product_id"]
-    days = after.groupBy(*key, "review_date").agg(
-        F.sum("star_rating").alias("_day_sum"), F.count("star_rating").alias("_day_rated"))
-    before = Window.partitionBy(*key).orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(
-        *key, "review_date",
-        F.coalesce(F.sum("_day_sum").over(before), F.lit(0)).alias("_sum_before"),
-        F.coalesce(F.sum("_day_rated").over(before), F.lit(0)).alias("_rated_before"))
-    running = Window.partitionBy(*key, "review_date").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    rows = (after.withColumn("_sum_in", F.coalesce(F.sum("star_rating").over(running), F.lit(0)))
-            .withColumn("_rated_in", F.count("star_rating").over(running)))
-    joined = rows.join(days, [*key, "review_date"], "inner")
-    rated = F.col("_rated_before") + F.col("_rated_in")
-    return joined.select(
+    dated = reviews.where(F.col("review_date").isNotNull() & F.col("marketplace").isNotNull())
+    seqd = _sequenced(dated)
+    firsts = seqd.where(F.col("seq") == 1).select(
+        *key, F.col("_cum_sum").alias("_first_sum"), F.col("_cum_rated").alias("_first_rated"))
+    after = seqd.where(F.col("seq") > 1).join(firsts, key, "inner")
+    rated = F.col("_cum_rated") - F.col("_first_rated")
+    return after.select(
         *key, "review_id", "review_date", "seq",
-        F.when(rated > 0, (F.col("_sum_before") + F.col("_sum_in")).cast("double") / rated)
+        F.when(rated > 0, (F.col("_cum_sum") - F.col("_first_sum")).cast("double") / rated)
         .alias("running_mean"))
 
 

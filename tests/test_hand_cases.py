@@ -321,3 +321,26 @@ def test_category_and_market_loaders_tag_rows_by_file(spark, scratch):
     assert sorted((r.review_id, r.market) for r in mk.collect()) == [("RW", "UK"), ("RZ", "US")]
     both = union_shards(cats.drop("category_key"), mk.drop("market"))
     assert both.count() == 6
+
+
+def test_sequence_and_running_mean_on_a_hot_day(spark):
+    import random
+
+    rnd = random.Random(3)
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    ids = sorted({"R" + "".join(rnd.choice(alphabet) for _ in range(6)) for _ in range(400)})
+    rows = [("US", "P", i, rnd.choice([1, 2, 3, 4, 5, None]), D(2015, 1, 1 + (k % 3 == 0)))
+            for k, i in enumerate(ids)]
+    df = spark.createDataFrame(rows, "marketplace string, product_id string, review_id string, "
+                                     "star_rating int, review_date date")
+    ordered = sorted(rows, key=lambda r: (r[4], r[2]))
+    got = {r.review_id: (r.seq, r.running_mean) for r in herding.running_mean_rating(df).collect()}
+    total, rated = 0, 0
+    for seq, r in enumerate(ordered, start=1):
+        if seq == 1:
+            continue
+        if r[3] is not None:
+            total, rated = total + r[3], rated + 1
+        want = total / rated if rated else None
+        assert got[r[2]][0] == seq
+        assert (got[r[2]][1] is None and want is None) or got[r[2]][1] == pytest.approx(want)
