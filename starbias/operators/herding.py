@@ -133,6 +133,27 @@ def herding_all_market_pairs(reviews: DataFrame, markets: DataFrame,
     return _pair_diffs(stats, pairs, lo, hi).select("market_a", "market_b", "product_id", "first_diff", "avg_diff")
 
 
+def cohort_counts(reviews: DataFrame, a: str = "US", b: str = "UK") -> DataFrame:
+    """Sizes of the studied sets: voted reviews, products, products with three or more
+    reviews, and products with herding gaps between ``a`` and ``b``. Four one-row
+    aggregates, one row each."""
+    from starbias.operators.profiles import product_ratings, voted_reviews
+
+    def count_of(df: DataFrame, name: str, n=None) -> DataFrame:
+        return df.agg((n if n is not None else F.count(F.lit(1))).alias("n")).select(
+            F.lit(name).alias("cohort"), "n")
+
+    parts = [count_of(voted_reviews(reviews), "voted_reviews"),
+             count_of(reviews, "products", F.count_distinct("product_id")),
+             count_of(product_ratings(reviews), "products_3plus"),
+             count_of(herding_diffs(reviews, a, b), "herding_us_uk" if (a, b) == ("US", "UK")
+                      else f"herding_{a.lower()}_{b.lower()}")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def whole_first_diffs(diffs: DataFrame, tol: float = WHOLE_TOLERANCE) -> DataFrame:
     """Rows whose first-day gap is a whole number (one first-day review per market)."""
     x = F.col("first_diff")

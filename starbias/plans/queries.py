@@ -195,17 +195,7 @@ def market_calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of the studied sets: voted reviews, products, products with 3+ reviews, US/UK herding products."""
-    t = typed(spark, data_dir)
-    parts = [
-        profiles.voted_reviews(t).agg(F.count(F.lit(1)).alias("n")).select(F.lit("voted_reviews").alias("cohort"), "n"),
-        t.agg(F.count_distinct("product_id").alias("n")).select(F.lit("products").alias("cohort"), "n"),
-        profiles.product_ratings(t).agg(F.count(F.lit(1)).alias("n")).select(F.lit("products_3plus").alias("cohort"), "n"),
-        herding.herding_diffs(t, US, UK).agg(F.count(F.lit(1)).alias("n")).select(F.lit("herding_us_uk").alias("cohort"), "n"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return herding.cohort_counts(typed(spark, data_dir), US, UK)
 
 
 # ------------------------------------------------------------------------------- markets
