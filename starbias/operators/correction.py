@@ -187,9 +187,18 @@ def clip_product_ratings(products: DataFrame, hi: float = STAR_CAP, lo: float |
 
 
 def rescale_product_ratings(products: DataFrame, num: int = RESCALE_QUANTILE[0],
-                            den: int = RESCALE_QUANTILE[1], target: float = STAR_CAP) -> DataFrame:
-    """Ratings scaled so that the ``num/den`` lower quantile maps to ``target`` when it is above."""
-    upper_row = lower_quantile(products, "corrected_rating", num, den).select(F.col("quantile").alias("upper"))
+                            den: int = RESCALE_QUANTILE[1], target: float = STAR_CAP,
+                            exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+    """Ratings scaled so that the ``num/den`` lower quantile maps to ``target`` when it is above.
+
+    ``exact=False`` takes the quantile from one ``percentile_approx`` pass (an observed
+    value with rank error about 1/accuracy) instead of the exact distributed one.
+    """
+    if exact:
+        upper_row = lower_quantile(products, "corrected_rating", num, den).select(
+            F.col("quantile").alias("upper"))
+    else:
+        upper_row = products.agg(F.percentile_approx("corrected_rating", num / den, accuracy).alias("upper"))
     upper = scalar_field("upper")
     c = F.col("corrected_rating")
     return with_scalars(products, upper_row).select(

@@ -112,18 +112,26 @@ def market_mean_rating(overlap_profile: DataFrame, by: Sequence[str] = ("marketp
         F.count("rating").alias("n_products"), F.avg("rating").alias("mean_of_means"))
 
 
-def market_box_stats(overlap_profile: DataFrame, by: Sequence[str] = ("marketplace",)) -> DataFrame:
+def market_box_stats(overlap_profile: DataFrame, by: Sequence[str] = ("marketplace",),
+                     exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Quartiles (linear interpolation) and whiskers of product means per market.
 
     Whiskers are the extreme values within 1.5 IQR of the box, never inside the box;
     with IQR 0 they are the minimum and maximum. Quartiles come from the distributed
-    order statistics, then one pass finds the whiskers.
+    order statistics, then one pass finds the whiskers. ``exact=False`` takes observed
+    values from one ``percentile_approx`` pass instead (rank error about 1/accuracy).
     """
     keys = list(by)
     rated = materialize(overlap_profile.where(F.col("rating").isNotNull()).select(*keys, "rating"))
-    q = interpolated_quantiles(rated, "rating", BOX_PROBS, keys).select(
-        *keys, "n_values", F.col("q_0").alias("q1"), F.col("q_1").alias("median"),
-        F.col("q_2").alias("q3"))
+    if exact:
+        q = interpolated_quantiles(rated, "rating", BOX_PROBS, keys).select(
+            *keys, "n_values", F.col("q_0").alias("q1"), F.col("q_1").alias("median"),
+            F.col("q_2").alias("q3"))
+    else:
+        approx = F.percentile_approx("rating", list(BOX_PROBS), accuracy)
+        q = rated.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"), approx.alias("_q")).select(
+            *keys, "n_values", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+            F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - F.lit(WHISKER_IQR) * iqr
     high_fence = F.col("q3") + F.lit(WHISKER_IQR) * iqr

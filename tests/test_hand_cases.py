@@ -344,3 +344,20 @@ def test_sequence_and_running_mean_on_a_hot_day(spark):
         want = total / rated if rated else None
         assert got[r[2]][0] == seq
         assert (got[r[2]][1] is None and want is None) or got[r[2]][1] == pytest.approx(want)
+
+
+def test_approximate_box_and_rescale_stay_near_exact_ranks(spark):
+    import random
+
+    rnd = random.Random(11)
+    vals = [round(rnd.uniform(1, 6), 3) for _ in range(2000)]
+    prof = spark.createDataFrame([("US", v) for v in vals], "marketplace string, rating double")
+    s = sorted(vals)
+    approx = markets.market_box_stats(prof, exact=False).first()
+    for p, got in ((0.25, approx.q1), (0.5, approx.median), (0.75, approx.q3)):
+        rank = s.index(got) + 1
+        assert abs(rank - p * len(s)) <= 0.01 * len(s) + 1
+    products = spark.createDataFrame([(f"P{i}", v) for i, v in enumerate(vals)],
+                                     "product_id string, corrected_rating double")
+    upper = correction.rescale_product_ratings(products, exact=False).first().upper
+    assert abs(s.index(upper) + 1 - 0.95 * len(s)) <= 0.01 * len(s) + 1
