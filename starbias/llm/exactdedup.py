@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starbias.llm.textbatch import mix
 from starbias.session import materialize
 
-DIGESTS_PER_SHARD = 4096
+DIGESTS_PER_SHARD = 512
 INDEX_SCHEMA = "shard long, level_sizes binary, bits binary, digests binary, winners binary"
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbias.llm import bpe, exactdedup, secretscan, sharding, urlfilter
+from starbias.llm import bpe, decontaminate, exactdedup, secretscan, sharding, urlfilter
 from starbias.sources.tables import load_table
 
 # Hosts and paths of the crawl that are wanted or not.
@@ -68,3 +68,24 @@ def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's URL judged by ``PAGE_RULES``."""
     return urlfilter.judge_urls(load_table(spark, sf_dir, "pages"), PAGE_RULES)
+
+
+def similar_documents(spark, sf_dir):
+    raise NotImplementedError
+
+
+def document_toxicity(spark, sf_dir):
+    raise NotImplementedError
+
+
+def documents_without_repeats(spark, sf_dir):
+    raise NotImplementedError
+
+
+def document_likelihoods(spark, sf_dir):
+    raise NotImplementedError
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, copied or edited."""
+    return decontaminate.find_leaks(load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "benchmark"))

@@ -18,6 +18,8 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+# The same without punctuation: letters, digits and all bytes of other scripts.
+IS_LETTER = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -80,10 +82,11 @@ class ByteHasher:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverses[starts])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the number of words before each text."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = is_word[data]
     starts_at = inside[1:-1] & ~inside[:-2]
     ends_at = inside[1:-1] & ~inside[2:]
     # A word ends with its text, whatever the next text begins with.
@@ -95,9 +98,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(ends_at) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """A hash per word of all texts, and the n+1 word offsets between the texts."""
-    starts, ends, words = word_spans(data, offsets)
+    starts, ends, words = word_spans(data, offsets, is_word)
     return ByteHasher(data).ranges(starts, ends), words
 
 
