@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbias.llm import bpe, decontaminate, exactdedup, secretscan, sharding, urlfilter
+from starbias.llm import bpe, decontaminate, exactdedup, neardup, secretscan, sharding, urlfilter
 from starbias.sources.tables import load_table
 
 # Hosts and paths of the crawl that are wanted or not.
@@ -70,8 +70,9 @@ def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return urlfilter.judge_urls(load_table(spark, sf_dir, "pages"), PAGE_RULES)
 
 
-def similar_documents(spark, sf_dir):
-    raise NotImplementedError
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class and number of links of every document; linked ones share 0.8 of their five-word shingles."""
+    return neardup.similar_documents(load_table(spark, sf_dir, "documents"))
 
 
 def document_toxicity(spark, sf_dir):
