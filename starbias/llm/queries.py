@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbias.llm import bpe, decontaminate, exactdedup, neardup, secretscan, sharding, urlfilter
+from starbias.llm import bpe, decontaminate, exactdedup, neardup, secretscan, sharding, toxicity, urlfilter
 from starbias.sources.tables import load_table
 
 # Hosts and paths of the crawl that are wanted or not.
@@ -75,8 +75,13 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neardup.similar_documents(load_table(spark, sf_dir, "documents"))
 
 
-def document_toxicity(spark, sf_dir):
-    raise NotImplementedError
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of one third of the documents are kept for tests."""
+    docs, labels = load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
 def documents_without_repeats(spark, sf_dir):
