@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbias.llm import bpe, decontaminate, exactdedup, neardup, secretscan, sharding, toxicity, urlfilter
+from starbias.llm import bpe, decontaminate, exactdedup, neardup, ngramlm, secretscan, sharding, toxicity, urlfilter
 from starbias.sources.tables import load_table
 
 # Hosts and paths of the crawl that are wanted or not.
@@ -88,8 +88,14 @@ def documents_without_repeats(spark, sf_dir):
     raise NotImplementedError
 
 
-def document_likelihoods(spark, sf_dir):
-    raise NotImplementedError
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document; one document in seven is kept out of training."""
+    docs = load_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = ngramlm.learn(docs.where(~held_out))
+    scored = ngramlm.score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.total).cast("long").alias("train_tokens"), F.col("word_score").alias("base_score"), "score")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
