@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbias.llm import bpe, decontaminate, exactdedup, neardup, ngramlm, secretscan, sharding, toxicity, urlfilter
+from starbias.llm import bpe, decontaminate, exactdedup, neardup, ngramlm, repeats, secretscan, sharding, toxicity, urlfilter
 from starbias.sources.tables import load_table
 
 # Hosts and paths of the crawl that are wanted or not.
@@ -84,8 +84,10 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
-def documents_without_repeats(spark, sf_dir):
-    raise NotImplementedError
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when passages of 200 bytes that occur again are removed."""
+    rest = repeats.remove_repeats(load_table(spark, sf_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
