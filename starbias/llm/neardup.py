@@ -29,15 +29,15 @@ SAMPLES = 128
 # A bucket of at most this many documents is compared outright; a larger one is split, up to
 # MAX_DEPTH times, and what stays together (copies of one text) is compared in blocks.
 SMALL_BUCKET = 200
-MAX_DEPTH = 4
-BLOCK = 500
+MAX_DEPTH = 3
+BLOCK = 1000
 # Samples estimate similarity with a deviation of up to 0.045; candidates may be so far below.
 MARGIN = 0.16
 # Cells of a table of documents by shingles that is held at once.
 CELLS = 4_000_000
 
 
-def runs_for(recall: float, levels: int = 3) -> int:
+def runs_for(recall: float, levels: int = 2) -> int:
     """Runs until a pair at the threshold shares a bucket ``levels`` deep with this probability."""
     shared = 1.0
     for _ in range(levels):  # one common pick is expected per level
@@ -45,28 +45,31 @@ def runs_for(recall: float, levels: int = 3) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - shared))
 
 
-def picks(samples: np.ndarray, paths: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows' picks on their paths: row numbers and the paths that lead on."""
-    held = samples > 0
-    token = mix(samples.astype(np.uint64) + (np.arange(1, SAMPLES + 1, dtype=np.uint64) << np.uint64(16)))
-    key = mix(token ^ paths[:, None])
+def picks(tokens: np.ndarray, held: np.ndarray, paths: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' picks on their paths: row numbers, in order, and the paths that lead on."""
+    key = mix(tokens ^ paths[:, None])
     chance = np.minimum(1.0, 1 / (threshold * np.maximum(held.sum(axis=1), 1)))
     row, place = np.nonzero(held & (key < (chance * (2.0 ** 64 - 2048)).astype(np.uint64)[:, None]))
     return row, mix(key[row, place] + np.uint64(1))
 
 
 def sample_sets(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One shingle per text and range of the hash space, as 16 bits above 0; 0 if it has none."""
-    out = np.zeros((len(at) - 1, SAMPLES), np.uint16)
+    """The smallest shingle per text and range of the hash space; 0 if it has none."""
+    out = np.zeros((len(at) - 1, SAMPLES), np.uint64)
     text = np.repeat(np.arange(len(at) - 1), np.diff(at))
     place = (grams >> np.uint64(57)).astype(np.int64)
     # Shingles are sorted within a text, so the first of each range is its smallest.
     first = np.ones(len(grams), dtype=bool)
     first[1:] = (text[1:] != text[:-1]) | (place[1:] != place[:-1])
-    out[text[first], place[first]] = np.maximum(grams[first] & np.uint64(0xFFFF), np.uint64(1))
+    out[text[first], place[first]] = np.maximum(grams[first], np.uint64(1))
     return out
 
 
+def shortened(samples: np.ndarray) -> np.ndarray:
+    """Samples as 16 bits above 0; enough to compare documents that share a bucket."""
+    return np.where(samples > 0, np.maximum(samples & np.uint64(0xFFFF), np.uint64(1)), 0).astype(np.uint16)
+
+
 def _binary(rows: np.ndarray) -> pa.Array:
     """Each row of an array as one binary value."""
     width = rows.shape[1] * rows.itemsize
@@ -192,31 +195,31 @@ def _compare_sets(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return compare
 
 
-def _candidates(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Edges between documents of ``texts`` (doc, samples) that share a bucket and look similar."""
-    roots = mix(np.arange(1, runs_for(recall) + 1, dtype=np.uint64))
+def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    """Edges between documents of ``texts`` that share a bucket and look similar.
 
+    ``texts`` has columns doc, samples and paths, the first picks of every run.
+    """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, samples = batch.column("doc").to_numpy(), _rows(batch.column("samples"), np.uint16, SAMPLES)
-            for paths in [batch.column("path").to_numpy().view(np.uint64)] if "path" in batch.schema.names else \
-                    [np.full(len(doc), r) for r in roots]:
-                row, on = picks(samples, paths, threshold)
-                yield pa.RecordBatch.from_arrays([pa.array(on.view(np.int64)), pa.array(doc[row])], ["path", "doc"])
+            tokens = mix(samples.astype(np.uint64) + (np.arange(1, SAMPLES + 1, dtype=np.uint64) << np.uint64(16)))
+            row, on = picks(tokens, samples > 0, batch.column("path").to_numpy().view(np.uint64), threshold)
+            yield pa.RecordBatch.from_arrays([pa.array(on.view(np.int64)), pa.array(doc[row])], ["path", "doc"])
 
-    leaves = None
-    wide = texts
+    paths, leaves = texts.select(F.explode("paths").alias("path"), "doc"), None
+    texts = texts.select("doc", "samples")
     for depth in range(1, MAX_DEPTH + 1):
-        paths = materialize(wide.mapInArrow(split, "path long, doc long").distinct())
         # Checkpointed, so that adaptive execution can split the join on a full bucket.
         counts = materialize(paths.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"))
-        paths = paths.join(counts, "path")
+        paths = materialize(paths.join(counts, "path"))
         last = depth == MAX_DEPTH
         small = paths if last else paths.where(F.col("size") <= SMALL_BUCKET)
         leaves = small if leaves is None else leaves.unionByName(small)
-        if last or counts.where(F.col("size") > SMALL_BUCKET).isEmpty():
+        crowded = paths.where(F.col("size") > SMALL_BUCKET)
+        if last or crowded.isEmpty():
             break
-        wide = paths.where(F.col("size") > SMALL_BUCKET).drop("size").join(texts, "doc")
+        paths = crowded.select("path", "doc").join(texts, "doc").mapInArrow(split, "path long, doc long").distinct()
     tasks = in_blocks(leaves, "path", "size", "doc").select("task", "side", "doc").join(texts, "doc")
     return tasks.select("task", "side", "doc", "samples").repartition("task").sortWithinPartitions("task").mapInArrow(
         _compare_samples(threshold), "a long, b long")
@@ -233,6 +236,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     and should be unique; rows with equal keys get equal results. Other columns are left out.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
+    roots = mix(np.arange(1, runs_for(recall) + 1, dtype=np.uint64))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,15 +247,20 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 np.cumsum(mix(grams), out=sums[0, 1:])
                 np.cumsum(mix(grams + np.uint64(7)), out=sums[1, 1:])
                 same = np.ascontiguousarray((sums[:, at[1:]] - sums[:, at[:-1]]).T)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), _binary(same), _binary(sample_sets(grams, at))], ["doc", "same", "samples"])
-
-    rows = materialize(docs.mapInArrow(sketch, "doc long, same binary, samples binary"))
+                samples = sample_sets(grams, at)
+                first = [picks(samples, samples > 0, np.full(b - a, root), threshold) for root in roots]
+                row, path = (np.concatenate(x) for x in zip(*first))
+                ends = np.searchsorted(np.sort(row), np.arange(b - a + 1)).astype(np.int32)
+                paths = pa.ListArray.from_arrays(ends, path[np.argsort(row, kind="stable")].view(np.int64))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), _binary(same), _binary(shortened(samples)), paths],
+                                                 ["doc", "same", "samples", "paths"])
+
+    rows = materialize(docs.mapInArrow(sketch, "doc long, same binary, samples binary, paths array<long>"))
     # Documents with equal sets are compared once, as the first of them.
     groups = materialize(rows.groupBy("same").agg(
-        F.min("doc").alias("first"), F.count("*").alias("copies"), F.min("samples").alias("samples")))
-    texts = groups.select(F.col("first").alias("doc"), "samples")
-    near = materialize(connected_components(_candidates(texts, threshold, recall)))
+        F.min("doc").alias("first"), F.count("*").alias("copies"), F.first("samples").alias("samples"), F.first("paths").alias("paths")))
+    texts = groups.select(F.col("first").alias("doc"), "samples", "paths")
+    near = materialize(connected_components(_candidates(texts, threshold)))
 
     sizes = near.groupBy("component").agg(F.count("*").alias("size"))
     members = near.join(materialize(sizes), "component").join(

@@ -32,10 +32,10 @@ END = np.uint64(mix(np.array([1], np.uint64))[0])
 MIN_PAIRS = 2
 DISCOUNT = 0.75
 # Keys per shard, and bytes of shards that are sent to the executors at a time.
-SHARD_KEYS = 1_000_000
-SENT_BYTES = 100_000_000
+SHARD_KEYS = 500_000
+SENT_BYTES = 50_000_000
 # Tokens whose counts a task gathers before it passes them on.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ together, and starts that repeat lie next to each other in the suffix array.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,9 +43,13 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """All starts of ``length``-byte strings as (anchor hash, stretch hash, text, start, starts)."""
+    """All starts of ``length``-byte strings, by stretch.
+
+    Gives hashes of the anchor and of the stretch, the text, the first start, the number of
+    starts and the anchor's place in the stretch.
+    """
     if len(data) < length:
-        return (np.zeros(0, np.uint64), np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3)
+        return (np.zeros(0, np.uint64), np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 4)
     hasher = ByteHasher(data)
     at = np.arange(len(data) - gram + 1)
     anchor = (sliding_min((hasher.ranges(at, at + gram) & ~_PLACE) | at.astype(np.uint64), length - gram + 1) & _PLACE).astype(np.int64)
@@ -58,11 +63,26 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) ->
     last = np.flatnonzero(inside[:-1] & (change | ~inside[1:])) - 1
     text = np.searchsorted(offsets, first, side="right") - 1
     return (hasher.ranges(anchor[first], anchor[first] + gram), hasher.ranges(first, last + length),
-            text, first - offsets[text], last - first + 1)
+            text, first - offsets[text], last - first + 1, anchor[first] - first)
+
+
+def with_partners(rows: list[tuple], length: int, gram: int) -> list[tuple]:
+    """Rows (anchor, ..., anchor's place, bytes) that can have a string in common with another.
+
+    A string of ``length`` bytes around the anchor holds half of the other bytes to the left or
+    to the right of it, so one of these longer anchors must occur twice.
+    """
+    side = (length - gram) // 2
+    sides = [((r[0], r[-1][r[-2] - side:r[-2] + gram] if r[-2] >= side else None),
+              (r[0], r[-1][r[-2]:r[-2] + gram + side] if r[-2] + gram + side <= len(r[-1]) else None)) for r in rows]
+    left, right = Counter(x for x, _ in sides), Counter(x for _, x in sides)
+    return [r for r, (a, b) in zip(rows, sides) if a[1] is not None and left[a] > 1 or b[1] is not None and right[b] > 1]
 
 
 def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
     """For each string the places whose next ``length`` bytes start elsewhere in the strings too."""
+    if not strings:
+        return []
     joined = b"".join(strings)
     bounds = np.cumsum([0, *map(len, strings)])
     order = np.array(suffix_array(joined), np.int64)
@@ -105,24 +125,24 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             for a, b in pieces(offsets):
-                anchor, whole, doc, start, n = stretches(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length, gram)
+                anchor, whole, doc, start, n, place = stretches(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length, gram)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), batch.column(0).take(pa.array(doc + a)),
-                     pa.array(start), pa.array(n)], ["anchor", "whole", "doc", "start", "n"])
+                     pa.array(start), pa.array(n), pa.array(place)], ["anchor", "whole", "doc", "start", "n", "place"])
 
     # Checkpointed tables below let adaptive execution split joins on a frequent anchor.
     shared = materialize(docs.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(
         F.sum("n").alias("n")).where("n > 1").select("anchor"))
-    found = materialize(docs.mapInArrow(cut, f"anchor long, whole long, doc {kind}, start long, n long").join(shared, "anchor"))
+    found = materialize(docs.mapInArrow(cut, f"anchor long, whole long, doc {kind}, start long, n long, place long").join(shared, "anchor"))
     kinds = materialize(found.groupBy("anchor", "whole").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "start", "n")).alias("one")))
+        F.count("*").alias("copies"), F.min(F.struct("doc", "start", "n", "place")).alias("one")))
     equal = found.join(kinds.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"]).select(
         "doc", "start", (F.col("start") + F.col("n") - 1 + length).alias("end"))
 
     # Different stretches around one anchor, with their bytes.
     variants = materialize(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"))
     wanted = kinds.join(variants, "anchor").select("anchor", "kinds", "copies", "one.*").groupBy("doc").agg(
-        F.collect_list(F.struct("anchor", "kinds", "copies", "start", "n")).alias("wanted"))
+        F.collect_list(F.struct("anchor", "kinds", "copies", "start", "n", "place")).alias("wanted"))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,12 +153,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             end = start + rows.field("n").to_numpy() + length - 1
             raw = data.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [rows.field("anchor"), rows.field("kinds"), rows.field("copies"), batch.column(0).take(pa.array(owner)), rows.field("start"),
+                [rows.field("anchor"), rows.field("kinds"), rows.field("copies"), batch.column(0).take(pa.array(owner)), rows.field("start"), rows.field("place"),
                  pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())],
-                ["anchor", "kinds", "copies", "doc", "start", "bytes"])
+                ["anchor", "kinds", "copies", "doc", "start", "place", "bytes"])
 
     strings = materialize(docs.join(materialize(wanted), "doc").mapInArrow(
-        take, f"anchor long, kinds long, copies long, doc {kind}, start long, bytes binary"))
+        take, f"anchor long, kinds long, copies long, doc {kind}, start long, place long, bytes binary"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -146,7 +166,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
         def spans() -> pa.RecordBatch:
             doc, first, end = [], [], []
-            for (_, copies, name, start, _), places in zip(held, repeated_starts([h[4] for h in held], length)):
+            some = with_partners(held, length, gram)
+            for (_, copies, name, start, _, _), places in zip(some, repeated_starts([h[5] for h in some], length)):
                 if copies == 1 and len(places):
                     for a, b in zip(*runs(places)):
                         doc.append(name)
@@ -157,16 +178,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
         for batch in batches:
             docs_type = batch.column(2).type
-            for row in zip(*(batch.column(c).to_pylist() for c in range(5))):
+            for row in zip(*(batch.column(c).to_pylist() for c in range(6))):
                 if size > SORTED_BYTES and row[0] != held[-1][0]:
                     yield spans()
                     size = 0
                 held.append(row)
-                size += len(row[4])
+                size += len(row[5])
         if held:
             yield spans()
 
-    partly = strings.where(F.col("kinds") <= CROWDED).select("anchor", "copies", "doc", "start", "bytes").repartition(
+    partly = strings.where(F.col("kinds") <= CROWDED).select("anchor", "copies", "doc", "start", "place", "bytes").repartition(
         "anchor").sortWithinPartitions("anchor").mapInArrow(sort, f"doc {kind}, start long, end long")
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
