@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"^[0-9]+$"
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \A and \z: "$" would also match before a final line break.
+_DIGITS = r"\A[0-9]+\z"
+_ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # reviews_<market>_<Category>_v1_<NN>.tsv.gz
 _FILE_MARKET = r"^reviews_([^_]+)_"
 _FILE_CATEGORY = r"^reviews_[^_]+_(.*)_v1_[0-9]+\.tsv\.gz$"

@@ -27,10 +27,17 @@ from starbias.functions.weights import correction_alpha
 from starbias.operators.profiles import _bin_spine, _binned_profile, multi_calendar_profile
 from starbias.operators.quantiles import lower_quantile
 from starbias.operators.scalars import scalar_field, with_scalars
+from starbias.session import materialize
 
 # The review columns the correction chain reads; the text columns never enter it.
 CHAIN_COLUMNS = ["review_id", "customer_id", "product_id", "marketplace", "category", "star_rating",
                  "helpful_votes", "total_votes", "verified_purchase", "review_date"]
+# Columns of the published review tables.
+TIME_CORRECTED_COLUMNS = ["review_id", "customer_id", "product_id", "marketplace", "review_date",
+                          "raw_rating", "time_rating", "helpful_votes", "total_votes",
+                          "verified_purchase"]
+HABIT_COLUMNS = ["review_id", "customer_id", "product_id", "raw_rating", "time_rating",
+                 "reviewer_raw_mean", "alpha", "corrected_rating"]
 
 MIN_HABIT_RATINGS = 3
 HISTOGRAM_BINS = 20
@@ -154,11 +161,11 @@ def reviewer_raw_means(reviews: DataFrame) -> DataFrame:
 def habit_corrected_reviews(reviews: DataFrame, corrected: DataFrame, median: Column) -> DataFrame:
     """Each time-corrected review moved toward the median habit by ``alpha``.
 
-    ``median`` is a column (a scalar subquery or literal). The reviewer means are an
-    aggregate joined on ``customer_id``; adaptive execution splits the partitions of
-    heavy reviewers when that join is skewed.
+    ``median`` is a column (a scalar subquery or literal). The reviewer means are
+    checkpointed before they are joined on ``customer_id``: adaptive execution splits the
+    rows of a heavy reviewer only if neither side is computed on the way to the join.
     """
-    means = reviewer_raw_means(reviews)
+    means = materialize(reviewer_raw_means(reviews))
     out = corrected.join(means, "customer_id", "left")
     alpha = correction_alpha("helpful_votes", "total_votes", "verified_purchase")
     return (out.withColumn("alpha", alpha)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starbias.operators.markets import listed_market_pairs
+from starbias.operators.ranking import with_rank
+from starbias.session import materialize
 
 LO_REVIEWS, HI_REVIEWS = 5, 10_000
 WHOLE_TOLERANCE = 1e-9
@@ -82,7 +84,8 @@ def first_day_reviews(reviews: DataFrame, a: str = "US", b: str = "UK",
                       lo: int = LO_REVIEWS, hi: int = HI_REVIEWS) -> DataFrame:
     """Every review of a candidate product written on its first review day in its market."""
     two = reviews.where(F.col("marketplace").isin(a, b))
-    cands = herding_candidates(reviews, a, b, lo, hi).select("product_id")
+    # Checkpointed, so that adaptive execution can split a best-seller's reviews.
+    cands = materialize(herding_candidates(reviews, a, b, lo, hi).select("product_id"))
     of_cands = two.join(cands, "product_id", "left_semi")
     firsts = (of_cands.groupBy("marketplace", "product_id")
               .agg(F.min("review_date").alias("review_date")))
@@ -215,9 +218,7 @@ def herding_examples(diffs: DataFrame, first_diff: float = 3.0, above: float = -
     above ``above``; ranked by first gap, later gap and id."""
     picked = whole_first_diffs(diffs, tol).where(
         (F.abs(F.col("first_diff") - first_diff) < tol) & (F.col("avg_diff") > above))
-    # The examples are a sparse slice of the herding rows; ranking them is one small sort.
-    order = Window.orderBy("first_diff", "avg_diff", "product_id")
-    return picked.withColumn("rank", F.row_number().over(order).cast("int"))
+    return with_rank(picked, ["first_diff", "avg_diff", "product_id"])
 
 
 def _band_fit(diffs: DataFrame, bands: DataFrame, keys: list[str]) -> DataFrame:
@@ -357,7 +358,8 @@ def running_mean_rating(reviews: DataFrame) -> DataFrame:
 def herding_trajectory(reviews: DataFrame, diffs: DataFrame, watched_ids: DataFrame,
                        a: str = "US", b: str = "UK") -> DataFrame:
     """Running mean ratings in both markets of watched herding products, with their gaps."""
-    products = diffs.join(watched_ids.select("product_id").distinct(), "product_id", "left_semi")
+    # Checkpointed, so that adaptive execution can split a watched best-seller's reviews.
+    products = materialize(diffs.join(watched_ids.select("product_id").distinct(), "product_id", "left_semi"))
     two = reviews.where(F.col("marketplace").isin(a, b)).join(products.select("product_id"),
                                                               "product_id", "left_semi")
     traj = running_mean_rating(two)

@@ -71,7 +71,9 @@ def common_start_date(reviews: DataFrame, a: str = "US", b: str = "UK") -> DataF
 def overlap_reviews(reviews: DataFrame, a: str = "US", b: str = "UK") -> DataFrame:
     """Both markets' reviews of shared products dated on or after the shared start."""
     two = reviews.where(F.col("marketplace").isin(a, b) & F.col("review_date").isNotNull())
-    starts = common_start_date(reviews, a, b).where(F.col("start_date").isNotNull())
+    # Checkpointed: adaptive execution splits a best-seller's reviews only if neither side of
+    # the join is computed on the way to it.
+    starts = materialize(common_start_date(reviews, a, b).where(F.col("start_date").isNotNull()))
     return (two.join(starts, "product_id", "inner")
             .where(F.col("review_date") >= F.col("start_date")))
 
@@ -93,6 +95,7 @@ def overlap_reviews_by_title(reviews: DataFrame, a: str = "US", b: str = "UK") -
              .select("product_id", "title_a", "title_b",
                      F.greatest("_fa", "_fb").alias("start_date"))
              .where(F.col("start_date").isNotNull()))
+    pairs = materialize(pairs)  # so that a best-seller's reviews are split, as above
     dated = two.where(F.col("review_date").isNotNull()).select(
         "marketplace", "review_id", "product_id", "star_rating", "review_date")
     return (dated.join(pairs, "product_id", "inner")

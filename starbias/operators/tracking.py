@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starbias.session import materialize
+
 HABIT_CHECK = "habit_check"
 HERDING_WATCH = "herding_watch"
 TITLE_LOOKUP = "title_lookup"
@@ -47,7 +49,8 @@ def reviewer_histories(corrected: DataFrame, ids: DataFrame) -> DataFrame:
     reviewers = (reviews_of_products(corrected, ids)
                  .where(F.col("customer_id").isNotNull())
                  .select("customer_id").distinct())
-    return corrected.join(reviewers, "customer_id", "left_semi")
+    # Checkpointed, so that adaptive execution can split a heavy reviewer's rows.
+    return corrected.join(materialize(reviewers), "customer_id", "left_semi")
 
 
 def tracked_product_corrections(products: DataFrame, reviews: DataFrame, ids: DataFrame) -> DataFrame:

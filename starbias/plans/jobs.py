@@ -55,18 +55,26 @@ def ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_records(spark, read_review_rows(spark, data_dir), out_root)
 
 
+def _published(report: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
+    """Write ``report`` with one folder per value of ``partition_by``; returns it as written."""
+    write_report(report, path, partition_by)
+    return report.sparkSession.read.schema(report.schema).parquet(path).select(*report.columns)
+
+
 def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating profiles of every category (see ``profiles.category_report``)."""
     from starbias.plans.queries import typed
 
-    return profiles.category_report(typed(spark, data_dir))
+    report = profiles.category_report(typed(spark, data_dir))
+    return _published(report, f"{output_dir(spark, 'reports', data_dir)}/category_report", ("category", "analysis"))
 
 
 def market_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-mean distributions of every listed market pair over its shared period."""
     from starbias.plans.queries import typed
 
-    return markets.market_pair_report(typed(spark, data_dir), load_table(spark, data_dir, "marketplaces"))
+    report = markets.market_pair_report(typed(spark, data_dir), load_table(spark, data_dir, "marketplaces"))
+    return _published(report, f"{output_dir(spark, 'reports', data_dir)}/market_pair_report", ("market_a", "market_b"))
 
 
 def correction_run(spark: SparkSession, reviews: DataFrame, out_root: str) -> DataFrame:
@@ -83,11 +91,13 @@ def correction_run(spark: SparkSession, reviews: DataFrame, out_root: str) -> Da
     # The chain reads the reviews three times; write the columns it needs once.
     reviews = put(reviews.select(*correction.CHAIN_COLUMNS), "reviews")
     offsets = put(correction.time_offsets(reviews), "offsets")
-    corrected = put(correction.time_corrected_reviews(reviews, offsets), "time_corrected")
+    # Later steps need more columns than are published, so they start from the written reviews.
+    corrected = correction.time_corrected_reviews(reviews, offsets)
+    put(corrected.select(*correction.TIME_CORRECTED_COLUMNS), "time_corrected")
     profile = put(correction.reviewer_profile(corrected), "reviewer_profile")
     median = put(correction.median_reviewer_rating(profile), "median")
-    habit = put(correction.habit_corrected_reviews(reviews, corrected, median.select("median").scalar()),
-                "habit_corrected")
+    habit = correction.habit_corrected_reviews(reviews, corrected, median.select("median").scalar())
+    habit = put(habit.select(*correction.HABIT_COLUMNS), "habit_corrected")
     return put(correction.corrected_product_ratings(habit), "product_ratings").select(
         "product_id", "n_reviews", "raw_rating", "time_rating", "corrected_rating")
 

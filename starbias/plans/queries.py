@@ -368,11 +368,6 @@ class CorrectionChain:
         return self._step("products", lambda: materialize(correction.corrected_product_ratings(self.habit)))
 
 
-TIME_CORRECTED_COLUMNS = ["review_id", "customer_id", "product_id", "marketplace", "review_date",
-                          "raw_rating", "time_rating", "helpful_votes", "total_votes",
-                          "verified_purchase"]
-HABIT_COLUMNS = ["review_id", "customer_id", "product_id", "raw_rating", "time_rating",
-                 "reviewer_raw_mean", "alpha", "corrected_rating"]
 PRODUCT_COLUMNS = ["product_id", "n_reviews", "raw_rating", "time_rating", "corrected_rating"]
 
 
@@ -393,7 +388,7 @@ def market_time_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_corrected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated review's rating with its four calendar offsets removed."""
-    return _chain(spark, data_dir).corrected.select(*TIME_CORRECTED_COLUMNS)
+    return _chain(spark, data_dir).corrected.select(*correction.TIME_CORRECTED_COLUMNS)
 
 
 def residual_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,7 +432,7 @@ def reviewer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def habit_corrected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated review corrected for calendar effects and its reviewer's habits."""
-    return _chain(spark, data_dir).habit.select(*HABIT_COLUMNS)
+    return _chain(spark, data_dir).habit.select(*correction.HABIT_COLUMNS)
 
 
 def corrected_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ after it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,17 +42,18 @@ def read_reviews_tsv(spark: SparkSession, paths: str | Iterable[str], quote: boo
 
 
 def load_categories(spark: SparkSession, shards: Mapping[str, Iterable[str]], quote: bool = False) -> DataFrame:
-    """Load every category's shards in one scan; ``category`` comes from the mapping key."""
-    path_to_cat = {p: cat for cat, paths in shards.items() for p in paths}
-    df = read_reviews_tsv(spark, list(path_to_cat), quote=quote)
-    mapping = F.create_map(*[x for p, c in path_to_cat.items()
-                             for x in (F.lit(p.rstrip("/").rsplit("/", 1)[-1]), F.lit(c))])
-    return df.withColumn("category_key", mapping[F.col("source_file")])
-
-
-def load_marketplaces(spark: SparkSession, files: Mapping[str, str], quote: bool = False) -> DataFrame:
-    """Load one file per market; ``market`` is the mapping key for each file."""
-    df = read_reviews_tsv(spark, list(files.values()), quote=quote)
-    mapping = F.create_map(*[x for m, p in files.items()
-                             for x in (F.lit(p.rstrip("/").rsplit("/", 1)[-1]), F.lit(m))])
-    return df.withColumn("market", mapping[F.col("source_file")])
+    """Load every category's shards, files or folders, as one table with repeats kept.
+
+    ``category_key`` is the mapping's key. Each category is scanned under its own key, so equal
+    file names in different folders stay apart.
+    """
+    return reduce(DataFrame.unionByName, [
+        read_reviews_tsv(spark, paths, quote=quote).withColumn("category_key", F.lit(category))
+        for category, paths in shards.items()])
+
+
+def load_marketplaces(spark: SparkSession, files: Mapping[str, str | Iterable[str]], quote: bool = False) -> DataFrame:
+    """Load every market's file, files or folder; ``market`` is the mapping's key."""
+    return reduce(DataFrame.unionByName, [
+        read_reviews_tsv(spark, paths, quote=quote).withColumn("market", F.lit(market))
+        for market, paths in files.items()])

@@ -361,3 +361,56 @@ def test_approximate_box_and_rescale_stay_near_exact_ranks(spark):
                                      "product_id string, corrected_rating double")
     upper = correction.rescale_product_ratings(products, exact=False).first().upper
     assert abs(s.index(upper) + 1 - 0.95 * len(s)) <= 0.01 * len(s) + 1
+
+
+def test_ranks_over_ranges_are_gapless(spark):
+    from starbias.operators.ranking import with_rank
+
+    rows = [(i * 7919 % 101, i) for i in range(101)]
+    ranked = with_rank(spark.createDataFrame(rows, "x int, y int").repartition(5), ["x"])
+    assert sorted((r["x"], r["rank"]) for r in ranked.collect()) == [(i, i + 1) for i in range(101)]
+
+
+def test_digits_before_a_line_break_are_no_rating(spark):
+    from starbias.functions.parsing import parse_star_rating
+
+    texts = spark.createDataFrame([("5",), (" 5 ",), ("5\n",), ("4.0",)], "t string")
+    assert [r[0] for r in texts.select(parse_star_rating("t")).collect()] == [5, 5, None, None]
+
+
+def test_loaders_keep_equal_file_names_apart(spark, scratch):
+    from starbias.sources.tables import REVIEW_FILE_FIELDS
+    from starbias.sources.tsv import load_categories, load_marketplaces
+
+    # Two made-up files of one record each, with the same name in different folders.
+    for market in ("US", "UK"):
+        folder = os.path.join(scratch, market)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "reviews.tsv"), "w") as f:
+            f.write("\t".join(REVIEW_FILE_FIELDS) + "\n" + "\t".join([market] + ["1"] * 14) + "\n")
+    files = {m: f"{scratch}/{m}/reviews.tsv" for m in ("US", "UK")}
+    assert {(r["market"], r["marketplace"]) for r in load_marketplaces(spark, files).collect()} == {("US", "US"), ("UK", "UK")}
+    folders = {m: [f"{scratch}/{m}"] for m in ("US", "UK")}
+    assert {(r["category_key"], r["marketplace"]) for r in load_categories(spark, folders).collect()} == {("US", "US"), ("UK", "UK")}
+
+
+def test_heavy_reviewers_are_split_in_the_habit_join(spark):
+    """With low limits and no broadcasts, adaptive execution reports the join as skewed."""
+    low = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        # One made-up reviewer wrote half of all reviews.
+        reviews = spark.range(0, 40_000, 1, 8).select(
+            F.when(F.col("id") % 2 == 0, "busy").otherwise(F.col("id").cast("string")).alias("customer_id"),
+            F.lit(4).alias("star_rating"), F.rand(1).alias("time_rating"), F.lit(1).alias("helpful_votes"),
+            F.lit(2).alias("total_votes"), F.lit("Y").alias("verified_purchase"))
+        df = correction.habit_corrected_reviews(reviews, reviews, F.lit(4.0))
+        assert len(df.collect()) == 40_000
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().treeString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
