@@ -27,10 +27,10 @@ from starbias.llm.textbatch import pieces, text_bytes
 WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 SPACE_RUN = re.compile(r" \s|[^\S ] ")
-# Pieces of text remembered by each Python worker, and the length from which none is.
-CACHE_PIECES, LONG_PIECE = 500_000, 64
+# Pieces of text that a task remembers, and the length from which none is.
+CACHE_PIECES, LONG_PIECE = 200_000, 64
 # Characters of text that are encoded together.
-TOGETHER = 4_000_000
+TOGETHER = 2_000_000
 NEVER = np.int64(1 << 40)
 
 
@@ -41,23 +41,36 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def token_bytes(data: dict) -> list[bytes]:
+    """The bytes of every token id of a parsed tokenizer file."""
+    alphabet, vocab = byte_alphabet(), data["model"]["vocab"]
+    special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
+    out = [b""] * (max([*vocab.values(), *special.values()]) + 1)
+    for token, i in vocab.items():
+        out[i] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
+    for token, i in special.items():
+        out[i] = token.encode()
+    return out
+
+
+def decode(ids: list[int], bytes_of: list[bytes]) -> str:
+    """The text of token ids; bytes that aren't UTF-8 become replacement characters."""
+    return b"".join(map(bytes_of.__getitem__, ids)).decode("utf-8", errors="replace")
+
+
 class BytePairTokenizer:
-    """Encodes and decodes as the tokenizer file says, special tokens in a text included."""
+    """Encodes as the tokenizer file says, special tokens in a text included."""
 
     def __init__(self, spec: str):
         data = json.loads(spec)
-        model, alphabet = data["model"], byte_alphabet()
+        model = data["model"]
         split = (data.get("pre_tokenizer") or {})
         if model["type"] != "BPE" or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or data.get("normalizer"):
             raise ValueError("only byte-level BPE files without normalizer and prefix space are supported")
         vocab = model["vocab"]
         self.special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
-        size = max([*vocab.values(), *self.special.values()]) + 1
-        self.bytes_of: list[bytes] = [b""] * size
-        for token, i in vocab.items():
-            self.bytes_of[i] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
-        for token, i in self.special.items():
-            self.bytes_of[i] = token.encode()
+        self.bytes_of = token_bytes(data)
+        size = len(self.bytes_of)
         plain = {i for token, i in vocab.items() if token not in self.special}
         self.id_of = {self.bytes_of[i]: i for i in plain}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
@@ -235,10 +248,6 @@ class BytePairTokenizer:
                 del known[piece]
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", errors="replace")
-
 
 def _worker_tokenizer(spec) -> BytePairTokenizer:
     """One tokenizer per Python worker, kept between tasks."""
@@ -268,6 +277,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", into:
                    for i in tokenizer.encode([t or "" for t in texts[a:b].to_pylist()])]
             ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+        tokenizer.known.clear()  # the worker goes on to other tasks
 
     return docs.withColumn(into, encode(F.col(text)))
 
@@ -278,9 +288,9 @@ def decode_tokens(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids",
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _worker_tokenizer(spec)
+    def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bytes_of = token_bytes(json.loads(spec.value))
         for arrays in batches:
-            yield pa.array([tokenizer.decode(a.values.to_numpy().tolist() if a.values is not None else []) for a in arrays], pa.string())
+            yield pa.array([decode(a.values.to_numpy().tolist() if a.values is not None else [], bytes_of) for a in arrays], pa.string())
 
-    return docs.withColumn(into, decode(F.col(ids)))
+    return docs.withColumn(into, decode_all(F.col(ids)))
