@@ -249,16 +249,6 @@ class BytePairTokenizer:
         return out
 
 
-def _worker_tokenizer(spec) -> BytePairTokenizer:
-    """One tokenizer per Python worker, kept between tasks."""
-    if _worker_tokenizer.made is None or _worker_tokenizer.made[0] != spec.value:
-        _worker_tokenizer.made = (spec.value, BytePairTokenizer(spec.value))
-    return _worker_tokenizer.made[1]
-
-
-_worker_tokenizer.made = None
-
-
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each text as an array of ints in column ``into``.
 
@@ -270,14 +260,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", into:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _worker_tokenizer(spec)
+        tokenizer = BytePairTokenizer(spec.value)  # goes with the task, so idle workers stay small
         for texts in batches:
             _, offsets = text_bytes(texts)
             ids = [i for a, b in pieces(offsets, TOGETHER)
                    for i in tokenizer.encode([t or "" for t in texts[a:b].to_pylist()])]
             ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
-        tokenizer.known.clear()  # the worker goes on to other tasks
 
     return docs.withColumn(into, encode(F.col(text)))
 

@@ -205,21 +205,23 @@ def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
             doc, samples = batch.column("doc").to_numpy(), _rows(batch.column("samples"), np.uint16, SAMPLES)
             tokens = mix(samples.astype(np.uint64) + (np.arange(1, SAMPLES + 1, dtype=np.uint64) << np.uint64(16)))
             row, on = picks(tokens, samples > 0, batch.column("path").to_numpy().view(np.uint64), threshold)
-            yield pa.RecordBatch.from_arrays([pa.array(on.view(np.int64)), pa.array(doc[row])], ["path", "doc"])
+            yield pa.RecordBatch.from_arrays([pa.array(on.view(np.int64)), pa.array(doc[row]), batch.column("size").take(pa.array(row))],
+                                             ["path", "doc", "above"])
 
-    paths, leaves = texts.select(F.explode("paths").alias("path"), "doc"), None
+    paths, leaves = texts.select(F.explode("paths").alias("path"), "doc", F.lit(None).cast("long").alias("above")), None
     texts = texts.select("doc", "samples")
     for depth in range(1, MAX_DEPTH + 1):
         # Checkpointed, so that adaptive execution can split the join on a full bucket.
         counts = materialize(paths.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"))
         paths = materialize(paths.join(counts, "path"))
-        last = depth == MAX_DEPTH
-        small = paths if last else paths.where(F.col("size") <= SMALL_BUCKET)
-        leaves = small if leaves is None else leaves.unionByName(small)
-        crowded = paths.where(F.col("size") > SMALL_BUCKET)
-        if last or crowded.isEmpty():
+        # A bucket that kept most of the one above holds copies, which no split takes apart.
+        crowded = (F.col("size") > SMALL_BUCKET) & F.coalesce(F.col("size") < 0.5 * F.col("above"), F.lit(True)) & (depth < MAX_DEPTH)
+        done = paths.where(~crowded)
+        leaves = done if leaves is None else leaves.unionByName(done)
+        if paths.where(crowded).isEmpty():
             break
-        paths = crowded.select("path", "doc").join(texts, "doc").mapInArrow(split, "path long, doc long").distinct()
+        paths = paths.where(crowded).select("path", "doc", "size").join(texts, "doc").mapInArrow(
+            split, "path long, doc long, above long").distinct()
     tasks = in_blocks(leaves, "path", "size", "doc").select("task", "side", "doc").join(texts, "doc")
     return tasks.select("task", "side", "doc", "samples").repartition("task").sortWithinPartitions("task").mapInArrow(
         _compare_samples(threshold), "a long, b long")
