@@ -26,6 +26,7 @@ from starbias.functions.calendar import CALENDAR_PARTS, calendar_part
 from starbias.functions.weights import correction_alpha
 from starbias.operators.profiles import _bin_spine, _binned_profile, multi_calendar_profile
 from starbias.operators.quantiles import lower_quantile
+from starbias.operators.ranking import with_group_rank
 from starbias.operators.scalars import scalar_field, with_scalars
 from starbias.session import materialize
 
@@ -237,10 +238,40 @@ def corrected_market_comparison(habit: DataFrame, markets: DataFrame) -> DataFra
     )
 
 
+def corrected_ranking(habit: DataFrame, more_than: int = 2) -> DataFrame:
+    """Products of each category ranked by raw and by corrected rating.
+
+    ``rank_change`` is positive for products that the correction lifts. Products with up to
+    ``more_than`` reviews, or without a rating, are left out.
+    """
+    products = (corrected_product_ratings(habit, ["category"]).drop("time_rating")
+                .where((F.col("n_reviews") > more_than) & F.col("raw_rating").isNotNull() & F.col("corrected_rating").isNotNull()))
+    ranked = with_group_rank(products, "category", "raw_rating", "product_id", "raw_rank")
+    ranked = with_group_rank(ranked, "category", "corrected_rating", "product_id", "corrected_rank")
+    return ranked.withColumn("rank_change", F.col("raw_rank") - F.col("corrected_rank")).select(
+        "category", "product_id", "n_reviews", "raw_rating", "corrected_rating", "raw_rank", "corrected_rank", "rank_change")
+
+
+def correction_agreement(habit: DataFrame) -> DataFrame:
+    """Per category, how far reviews of one product lie apart before and after each correction.
+
+    The spread is the pooled standard deviation around the products' own means; lower means
+    more agreement.
+    """
+    ratings = {"spread_raw": "raw_rating", "spread_time": "time_rating", "spread_corrected": "corrected_rating"}
+    products = habit.dropna(subset=list(ratings.values())).groupBy("category", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), *[(F.var_pop(c) * F.count(F.lit(1))).alias(name) for name, c in ratings.items()])
+    sums = products.groupBy("category").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_products"), *[F.sum(name).alias(name) for name in ratings])
+    free = F.col("n") - F.col("n_products")
+    return sums.select("category", "n", "n_products", *[F.when(free > 0, F.sqrt(F.try_divide(name, free))).alias(name) for name in ratings])
+
+
 __all__ = [
     "time_offsets", "time_corrected_reviews", "residual_time_profile", "reviewer_profile",
     "reviewer_rating_histogram", "rating_by_reviewer_activity", "median_reviewer_rating",
     "approx_median_reviewer_rating", "reviewer_raw_means", "habit_corrected_reviews",
     "corrected_product_ratings", "clip_product_ratings", "rescale_product_ratings",
-    "corrected_rating_by_category", "corrected_market_comparison",
+    "corrected_rating_by_category", "corrected_market_comparison", "corrected_ranking",
+    "correction_agreement",
 ]

@@ -17,6 +17,7 @@ from starbias.functions.parsing import (
     parse_star_rating,
     parse_vote_count,
 )
+from starbias.sources.tables import REVIEW_FILE_FIELDS
 
 TYPED_COLUMNS = [
     "marketplace", "category", "customer_id", "review_id", "product_id", "product_parent",
@@ -171,3 +172,19 @@ def source_file_inventory(raw: DataFrame) -> DataFrame:
         "n_records", "first_ingested_at", "last_ingested_at", "n_market_mismatch",
         "n_null_market",
     )
+
+
+def review_revisions(raw: DataFrame) -> DataFrame:
+    """Every delivered version of each review, until when it was valid and what it changed.
+
+    ``changed_fields`` lists the fields whose delivered text differs from the version before.
+    Exact repeats are dropped before versions are put in order.
+    """
+    versions = raw.select(*REVIEW_FILE_FIELDS, "ingested_at").dropDuplicates(["review_id", "ingested_at"])
+    order = Window.partitionBy("review_id").orderBy("ingested_at")
+    rows = versions.select("*", F.row_number().over(order).alias("version"), F.lead("ingested_at").over(order).alias("valid_to"),
+                           F.lag(F.struct(*REVIEW_FILE_FIELDS)).over(order).alias("_before"))
+    changed = F.array_compact(F.array(*[
+        F.when((F.col("version") > 1) & ~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in REVIEW_FILE_FIELDS]))
+    return rows.select("review_id", "ingested_at", "version", "valid_to", parse_star_rating("star_rating").alias("star_rating"),
+                       *[parse_vote_count(c).alias(c) for c in ("helpful_votes", "total_votes")], changed.alias("changed_fields"))

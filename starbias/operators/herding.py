@@ -284,6 +284,32 @@ def band_herding_pairs(reviews: DataFrame, markets: DataFrame, bands: DataFrame)
     return fitted.select(*_band_columns(keys))
 
 
+def herding_fit_band(reviews: DataFrame, bands: DataFrame, a: str = "US", b: str = "UK") -> DataFrame:
+    """Each product's gaps with the fitted line and its 95% band, per review-count band.
+
+    ``subset`` ``all`` fits every product of the band, ``whole`` those whose first-day gap is a
+    whole number. The line is null if the gaps don't determine it, the band also under 3 products.
+    """
+    pair = reviews.sparkSession.range(1).select(F.lit(a).alias("market_a"), F.lit(b).alias("market_b"))
+    diffs = _pair_diffs(_herding_stats(reviews, [a, b]), pair, -1, 2 ** 62)
+    x, low, high = F.col("first_diff"), F.col("min_reviews"), F.col("max_reviews")
+    inside = (F.least("n_a", "n_b") > low) & (F.greatest("n_a", "n_b") < high)
+    subsets = F.when(F.abs(x - F.round(x)) < WHOLE_TOLERANCE, F.array(F.lit("all"), F.lit("whole"))).otherwise(F.array(F.lit("all")))
+    rows = materialize(diffs.join(F.broadcast(bands.select("band_id", "min_reviews", "max_reviews")), inside).select(
+        F.col("band_id").cast("int").alias("band_id"), F.explode(subsets).alias("subset"), "product_id", "first_diff", "avg_diff"))
+    # One row per band and subset.
+    sums = rows.groupBy("band_id", "subset").agg(*_regression_aggs(), (F.max(x) - F.min(x)).alias("_spread"))
+    n, mean_x, sxx = F.col("n"), F.col("mean_x"), F.col("sxx")
+    line = regression_columns(n, mean_x, F.col("mean_y"), sxx, F.col("syy"), F.col("sxy"))
+    fits = sums.where((n >= 2) & (F.col("_spread") > WHOLE_TOLERANCE)).select(
+        "band_id", "subset", "n", "mean_x", "sxx", *[line[c].alias(c) for c in ("slope", "intercept", "s2")])
+    fitted = F.col("intercept") + F.col("slope") * x
+    half = band_half_width(x, n, mean_x, sxx, F.when(F.col("s2").isNotNull(), F.greatest("s2", F.lit(0.0))))
+    return rows.join(F.broadcast(fits), ["band_id", "subset"], "left").select(
+        "band_id", "subset", "product_id", "first_diff", "avg_diff", fitted.alias("fitted"),
+        (fitted - half).alias("band_low"), (fitted + half).alias("band_high"))
+
+
 # ------------------------------------------------------------------------- trajectories
 
 # Reviews of one (market, product, day) are numbered in slots keyed by the first

@@ -201,3 +201,72 @@ def market_pair_report(reviews: DataFrame, markets: DataFrame) -> DataFrame:
     out = means.join(box.drop("n_products"), keys, "inner")
     return out.select("market_a", "market_b", F.col("marketplace").alias("market"), "n_products",
                       "mean_of_means", "q1", "median", "q3", "whisker_low", "whisker_high")
+
+
+def _distribution(profiles: DataFrame, keys: list[str], totals: dict[str, str]) -> DataFrame:
+    """Per ``keys``: sums named in ``totals``, and mean and box statistics of ``rating``.
+
+    ``profiles`` has one row per product (and title) of a group and must be checkpointed.
+    """
+    sums = profiles.groupBy(*keys).agg(*[F.sum(c).alias(name) for name, c in totals.items()],
+                                       F.count("rating").alias("_rated"), F.avg("rating").alias("mean_of_means"))
+    return sums.join(market_box_stats(profiles, keys).drop("n_products"), keys, "left")
+
+
+def all_market_comparison(reviews: DataFrame, markets: DataFrame) -> DataFrame:
+    """All listed markets side by side on the products that each of them reviewed.
+
+    A product counts from the day on which the last of the markets has a review of it. Works on
+    day-level sums, so a best-seller contributes a row per day, not per review.
+    """
+    listed = markets.where(F.col("list_pos").isNotNull()).select(F.col("market_code").alias("marketplace"), "language")
+    dated = reviews.where(F.col("review_date").isNotNull()).join(F.broadcast(listed), "marketplace", "left_semi")
+    days = materialize(dated.groupBy("marketplace", "product_id", "review_date").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("star_rating").alias("_sum"), F.count("star_rating").alias("_cnt")))
+    firsts = days.groupBy("marketplace", "product_id").agg(F.min("review_date").alias("_first"))
+    starts = (firsts.groupBy("product_id").agg(F.count(F.lit(1)).alias("_markets"), F.max("_first").alias("start_date"))
+              .where(F.col("_markets") == listed.agg(F.count(F.lit(1))).scalar()))
+    products = materialize(
+        days.join(starts, "product_id").where(F.col("review_date") >= F.col("start_date"))
+        .groupBy("marketplace", "product_id")
+        .agg(F.sum("_rows").alias("_rows"), F.try_divide(F.sum("_sum"), F.sum("_cnt")).alias("rating")))
+    out = _distribution(products, ["marketplace"], {"n_reviews": "_rows"}).join(F.broadcast(listed), "marketplace")
+    return out.select("marketplace", "language", "n_reviews", F.col("_rated").alias("n_products"), "mean_of_means",
+                      "q1", "median", "q3", "whisker_low", "whisker_high")
+
+
+def title_market_report(reviews: DataFrame, markets: DataFrame) -> DataFrame:
+    """``market_pair_report`` with products told apart by id and title.
+
+    As in ``overlap_reviews_by_title``, a review counts once per pair of titles whose shared
+    period covers it. The repeats are counted, never produced: titles with equal first days are
+    one row, and each day's sums are multiplied by the number of title pairs that reach it.
+    """
+    pairs = listed_market_pairs(markets).select("market_a", "market_b")
+    days = materialize(reviews.where(F.col("marketplace").isNotNull())
+                       .groupBy("marketplace", "product_id", "product_title", "review_date").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("star_rating").alias("_sum"), F.count("star_rating").alias("_cnt")))
+    firsts = (days.groupBy("marketplace", "product_id", "product_title").agg(F.min("review_date").alias("_first"))
+              .groupBy("marketplace", "product_id", "_first").agg(F.count(F.lit(1)).alias("_titles")))
+
+    def side(s: str) -> DataFrame:
+        return firsts.select(F.col("marketplace").alias(f"market_{s}"), "product_id",
+                             F.col("_first").alias(f"_f{s}"), F.col("_titles").alias(f"_t{s}"))
+
+    starts = materialize(
+        side("a").join(F.broadcast(pairs), "market_a").join(side("b"), ["market_b", "product_id"])
+        .groupBy("market_a", "market_b", "product_id", F.greatest("_fa", "_fb").alias("start_date"))
+        .agg(F.sum(F.col("_ta") * F.col("_tb")).alias("_pairs")).where(F.col("start_date").isNotNull()))
+    both = starts.withColumn("marketplace", F.explode(F.array("market_a", "market_b")))
+    keys = ["market_a", "market_b", "marketplace"]
+    reached = (both.join(days, ["marketplace", "product_id"]).where(F.col("review_date") >= F.col("start_date"))
+               .groupBy(*keys, "product_id", "product_title", "review_date")
+               .agg(F.sum("_pairs").alias("_times"), *[F.max(c).alias(c) for c in ("_rows", "_sum", "_cnt")]))
+    times = F.col("_times")
+    profiles = materialize(reached.groupBy(*keys, "product_id", "product_title").agg(
+        F.sum(F.col("_rows") * times).alias("_repeated"), F.sum("_rows").alias("_rows"),
+        F.try_divide(F.sum(F.col("_sum") * times), F.sum(F.col("_cnt") * times)).alias("rating")))
+    out = _distribution(profiles, keys, {"n_rows": "_repeated", "n_reviews": "_rows"})
+    return out.select("market_a", "market_b", F.col("marketplace").alias("market"), "n_rows", "n_reviews",
+                      F.col("_rated").alias("n_profiles"), "mean_of_means", "q1", "median", "q3",
+                      "whisker_low", "whisker_high")

@@ -77,6 +77,14 @@ def market_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(report, f"{output_dir(spark, 'reports', data_dir)}/market_pair_report", ("market_a", "market_b"))
 
 
+def title_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market pair comparison with products told apart by id and title."""
+    from starbias.plans.queries import typed
+
+    report = markets.title_market_report(typed(spark, data_dir), load_table(spark, data_dir, "marketplaces"))
+    return _published(report, f"{output_dir(spark, 'reports', data_dir)}/title_market_report", ("market_a", "market_b"))
+
+
 def correction_run(spark: SparkSession, reviews: DataFrame, out_root: str) -> DataFrame:
     """The full correction chain on ``reviews``, each step written before the next reads it.
 

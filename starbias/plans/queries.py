@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbias.operators import correction, curation, herding, markets, profiles, tracking
+from starbias.operators import correction, curation, factors, herding, markets, profiles, tracking
 from starbias.session import materialize
 from starbias.sources.tables import load_table, read_review_rows
+from starbias.sources.views import register_study_views
 
 US, UK = "US", "UK"
 
@@ -63,6 +64,11 @@ def upsert_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.upsert_latest_reviews(raw(spark, data_dir))
 
 
+def review_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered version of each review with its period of validity and changes."""
+    return curation.review_revisions(raw(spark, data_dir))
+
+
 # ------------------------------------------------------------------------ row-level views
 
 def voted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,6 +247,11 @@ def market_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.market_box_stats(markets.overlap_product_profile(typed(spark, data_dir), US, UK))
 
 
+def all_market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All listed markets compared on the products that each of them reviewed."""
+    return markets.all_market_comparison(typed(spark, data_dir), _markets(spark, data_dir))
+
+
 # ------------------------------------------------------------------------------- herding
 
 def herding_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,6 +305,11 @@ def herding_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return herding.herding_by_band(typed(spark, data_dir), load_table(spark, data_dir, "herding_bands"), US, UK)
 
 
+def herding_fit_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's herding gaps with the fitted line and its 95% band."""
+    return herding.herding_fit_band(typed(spark, data_dir), load_table(spark, data_dir, "herding_bands"), US, UK)
+
+
 def band_herding_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Herding regression and whole-gap correlation per review-count band for every listed market pair."""
     return herding.band_herding_pairs(typed(spark, data_dir), _markets(spark, data_dir),
@@ -474,3 +490,24 @@ def corrected_market_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     """Per listed market, unweighted means over products of raw and corrected ratings."""
     return correction.corrected_market_comparison(_chain(spark, data_dir).habit, _markets(spark, data_dir))
 
+
+def corrected_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category's products ranked by raw and by bias-corrected rating."""
+    return correction.corrected_ranking(_chain(spark, data_dir).habit)
+
+
+def correction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, whether reviewers of one product agree more after each correction."""
+    return correction.correction_agreement(_chain(spark, data_dir).habit)
+
+
+def rating_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of six factors besides product quality on the star rating."""
+    return factors.rating_factor_model(typed(spark, data_dir))
+
+
+def study_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's tables opened to SQL under its names, with their row counts."""
+    chain = _chain(spark, data_dir)
+    return register_study_views(typed_reviews(spark, data_dir), chain.offsets,
+                                chain.corrected.select(*correction.TIME_CORRECTED_COLUMNS), chain.profile)

@@ -7,6 +7,8 @@ Spark queries of the same name. They are written for clarity, not speed, and sha
 curated-review definition ``TYPED_CTES``.
 """
 
+from starbias.sources.tables import REVIEW_FILE_FIELDS
+
 # Newest version per review_id, parsed with the same rules as the Spark curation.
 TYPED_CTES = r"""
 latest AS (
@@ -799,3 +801,91 @@ cr AS (SELECT t.* REPLACE (h.corrected_rating AS star_rating) FROM typed t JOIN
 """ + _PARTS.replace("FROM typed", "FROM cr").replace("parts AS", "cparts AS").strip() + "," +
     _CATEGORY_REPORT_BODY.replace("FROM parts", "FROM cparts").replace("FROM typed", "FROM cr") + """
 SELECT category, analysis, bucket, x, avg_rating, n, std_rating, """ + _CI + """ FROM allr""")
+
+# ------------------------------------------------- rankings, revisions and wider comparisons
+
+REVIEW_REVISIONS_SQL = r"""
+WITH versions AS (SELECT DISTINCT * EXCLUDE (source_file) FROM review_rows),
+seen AS (SELECT *, row_number() OVER w AS version, lead(ingested_at) OVER w AS valid_to, lag(v) OVER w AS b
+         FROM (SELECT *, v FROM versions v) WINDOW w AS (PARTITION BY review_id ORDER BY ingested_at))
+SELECT review_id, ingested_at, CAST(version AS INTEGER) AS version, valid_to,
+       CASE WHEN regexp_full_match(trim(star_rating), '[0-9]+') AND try_cast(trim(star_rating) AS INTEGER) BETWEEN 1 AND 5
+            THEN try_cast(trim(star_rating) AS INTEGER) END AS star_rating,
+       CASE WHEN regexp_full_match(trim(helpful_votes), '[0-9]+') THEN try_cast(trim(helpful_votes) AS INTEGER) END AS helpful_votes,
+       CASE WHEN regexp_full_match(trim(total_votes), '[0-9]+') THEN try_cast(trim(total_votes) AS INTEGER) END AS total_votes,
+       CASE WHEN version = 1 THEN CAST([] AS VARCHAR[]) ELSE list_filter([
+""" + ",\n".join(f"         CASE WHEN {c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in REVIEW_FILE_FIELDS) + """
+       ], lambda x: x IS NOT NULL) END AS changed_fields
+FROM seen"""
+
+CORRECTED_RANKING_SQL = _q(_CORRECTION + """,
+ranked AS (SELECT category, product_id, CAST(count(*) AS BIGINT) AS n_reviews, avg(raw_rating) AS raw_rating,
+                  avg(corrected_rating) AS corrected_rating
+           FROM habit GROUP BY category, product_id
+           HAVING count(*) > 2 AND avg(raw_rating) IS NOT NULL AND avg(corrected_rating) IS NOT NULL),
+ranks AS (SELECT *, rank() OVER (PARTITION BY category ORDER BY round(raw_rating, 9) DESC) AS raw_rank,
+                 rank() OVER (PARTITION BY category ORDER BY round(corrected_rating, 9) DESC) AS corrected_rank FROM ranked)
+SELECT *, raw_rank - corrected_rank AS rank_change FROM ranks""")
+
+CORRECTION_AGREEMENT_SQL = _q(_CORRECTION + """,
+rated AS (SELECT * FROM habit WHERE raw_rating IS NOT NULL AND time_rating IS NOT NULL AND corrected_rating IS NOT NULL),
+away AS (SELECT category, product_id, raw_rating - avg(raw_rating) OVER w AS a, time_rating - avg(time_rating) OVER w AS b,
+                corrected_rating - avg(corrected_rating) OVER w AS c
+         FROM rated WINDOW w AS (PARTITION BY category, product_id)),
+sums AS (SELECT category, count(*) AS n, count(DISTINCT product_id) AS p, sum(a * a) AS a, sum(b * b) AS b, sum(c * c) AS c
+         FROM away GROUP BY category)
+SELECT category, CAST(n AS BIGINT) AS n, CAST(p AS BIGINT) AS n_products, CASE WHEN n > p THEN sqrt(a / (n - p)) END AS spread_raw,
+       CASE WHEN n > p THEN sqrt(b / (n - p)) END AS spread_time, CASE WHEN n > p THEN sqrt(c / (n - p)) END AS spread_corrected
+FROM sums""")
+
+STUDY_SQL_VIEWS_SQL = _q(_CORRECTION + """
+SELECT 'data' AS view_name, CAST(count(*) AS BIGINT) AS n_rows FROM typed
+UNION ALL SELECT 'data_' || p, (SELECT count(*) FROM offsets WHERE part = p) FROM unnest(['year', 'month', 'dayofweek', 'dayofmonth']) u(p)
+UNION ALL SELECT 'data_corrected', count(*) FROM typed WHERE review_date IS NOT NULL
+UNION ALL SELECT 'by_user', count(*) FROM (SELECT customer_id FROM corrected WHERE customer_id IS NOT NULL
+                                          GROUP BY customer_id HAVING count(time_rating) >= 3)""")
+
+HERDING_FIT_BAND_SQL = _q(_HERDING + """,
+inb AS (SELECT b.band_id, d.* FROM herding_bands b JOIN (SELECT * FROM diffs JOIN cnt USING (product_id)) d
+        ON d.n_a > b.min_reviews AND d.n_a < b.max_reviews AND d.n_b > b.min_reviews AND d.n_b < b.max_reviews),
+subsets AS (SELECT 'all' AS subset, * FROM inb
+            UNION ALL SELECT 'whole', * FROM inb WHERE abs(first_diff - round(first_diff)) < 1e-9),
+s AS (SELECT band_id, subset, count(*) AS n, avg(first_diff) AS mx, avg(avg_diff) AS my, regr_sxx(avg_diff, first_diff) AS sxx,
+             regr_syy(avg_diff, first_diff) AS syy, regr_sxy(avg_diff, first_diff) AS sxy
+      FROM subsets GROUP BY 1, 2 HAVING count(*) >= 2 AND max(first_diff) - min(first_diff) > 1e-9),
+f AS (SELECT r.band_id, r.subset, r.product_id, r.first_diff, r.avg_diff, my + sxy / sxx * (first_diff - mx) AS fitted,
+             CASE WHEN n >= 3 THEN 1.96 * sqrt(greatest((syy - sxy * sxy / sxx) / (n - 2), 0)
+                                               * (1.0 / n + (first_diff - mx) * (first_diff - mx) / sxx)) END AS half
+      FROM subsets r LEFT JOIN s ON s.band_id = r.band_id AND s.subset = r.subset)
+SELECT band_id, subset, product_id, first_diff, avg_diff, fitted, fitted - half AS band_low, fitted + half AS band_high FROM f""")
+
+ALL_MARKET_COMPARISON_SQL = _q("""
+listed AS (SELECT market_code, language FROM marketplaces WHERE list_pos IS NOT NULL),
+dated AS (SELECT * FROM typed WHERE review_date IS NOT NULL AND marketplace IN (SELECT market_code FROM listed)),
+starts AS (SELECT product_id, max(d) AS start_date FROM (SELECT product_id, marketplace, min(review_date) AS d FROM dated GROUP BY 1, 2)
+           GROUP BY product_id HAVING count(*) = (SELECT count(*) FROM listed)),
+kept AS (SELECT d.* FROM dated d JOIN starts s USING (product_id) WHERE d.review_date >= s.start_date),
+pp AS (SELECT marketplace, product_id, avg(star_rating) AS rating FROM kept GROUP BY 1, 2),""" + _BOX.format(
+    keys="marketplace", keys_q="marketplace", src="pp") + """
+SELECT k.marketplace, l.language, k.n AS n_reviews, m.n AS n_products, m.mean AS mean_of_means,
+       b.q1, b.median, b.q3, b.whisker_low, b.whisker_high
+FROM (SELECT marketplace, count(*) AS n FROM kept GROUP BY 1) k JOIN listed l ON l.market_code = k.marketplace
+JOIN (SELECT marketplace, count(rating) AS n, avg(rating) AS mean FROM pp GROUP BY 1) m ON m.marketplace = k.marketplace
+LEFT JOIN box b ON b.marketplace = k.marketplace""")
+
+TITLE_MARKET_REPORT_SQL = _q("""
+prof AS (SELECT marketplace, product_id, product_title, min(review_date) AS d FROM typed GROUP BY 1, 2, 3),
+starts AS (SELECT a.marketplace AS market_a, b.marketplace AS market_b, a.product_id, greatest(a.d, b.d) AS start_date
+           FROM prof a JOIN prof b ON a.product_id = b.product_id
+           JOIN marketplaces ma ON ma.market_code = a.marketplace JOIN marketplaces mb ON mb.market_code = b.marketplace
+           WHERE ma.list_pos < mb.list_pos),
+repeated AS (SELECT s.market_a, s.market_b, t.* FROM starts s JOIN typed t ON t.product_id = s.product_id
+             AND t.marketplace IN (s.market_a, s.market_b) AND t.review_date >= s.start_date),
+pp AS (SELECT market_a || ' ' || market_b || ' ' || marketplace AS k, avg(star_rating) AS rating
+       FROM repeated GROUP BY market_a, market_b, marketplace, product_id, product_title),""" + _BOX.format(
+    keys="k", keys_q="k", src="pp") + """
+SELECT r.market_a, r.market_b, r.marketplace AS market, r.n AS n_rows, r.reviews AS n_reviews, m.n AS n_profiles,
+       m.mean AS mean_of_means, b.q1, b.median, b.q3, b.whisker_low, b.whisker_high
+FROM (SELECT market_a, market_b, marketplace, market_a || ' ' || market_b || ' ' || marketplace AS k, count(*) AS n,
+             count(DISTINCT review_id) AS reviews FROM repeated GROUP BY 1, 2, 3) r
+JOIN (SELECT k, count(rating) AS n, avg(rating) AS mean FROM pp GROUP BY k) m USING (k) LEFT JOIN box b USING (k)""")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starbias.functions.calendar import CALENDAR_PARTS
 from starbias.operators import correction
 
 
@@ -27,3 +29,13 @@ def register_views(spark: SparkSession, reviews: DataFrame, prefix: str = "") ->
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return tables
+
+
+def register_study_views(reviews: DataFrame, offsets: DataFrame, corrected: DataFrame, profile: DataFrame) -> DataFrame:
+    """Register the study's seven tables under its own names; returns each view's row count."""
+    parts = {f"data_{p}": offsets.where(F.col("part") == p) for p in CALENDAR_PARTS}
+    views = {"data": reviews, **parts, "data_corrected": corrected, "by_user": profile}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return reviews.sparkSession.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM {name}" for name in views))
