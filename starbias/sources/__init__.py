@@ -6,7 +6,7 @@ from starbias.sources.tables import (
     load_table,
     read_review_rows,
 )
-from starbias.sources.tsv import read_reviews_tsv, load_categories, load_marketplaces
+from starbias.sources.tsv import read_reviews_tsv, load_categories, load_marketplaces, load_review_folders
 from starbias.sources.sinks import write_report, union_shards
 from starbias.sources.views import register_views
 
@@ -18,6 +18,7 @@ __all__ = [
     "read_reviews_tsv",
     "load_categories",
     "load_marketplaces",
+    "load_review_folders",
     "write_report",
     "union_shards",
     "register_views",

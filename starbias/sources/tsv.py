@@ -57,3 +57,17 @@ def load_marketplaces(spark: SparkSession, files: Mapping[str, str | Iterable[st
     return reduce(DataFrame.unionByName, [
         read_reviews_tsv(spark, paths, quote=quote).withColumn("market", F.lit(market))
         for market, paths in files.items()])
+
+
+def load_review_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Load all files of the folders ``<root>/<market>/<Category>/`` with repeats kept.
+
+    One scan covers the whole tree. ``market`` and ``category`` come from the folder names; the 15
+    fields hold the files' text as it is, and empty fields are null.
+    """
+    reader = spark.read.schema(TSV_SCHEMA).options(sep="\t", header=True, quote="", encoding="UTF-8")
+    # File paths are URL-encoded, but with a plain "+".
+    parts = F.split(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), "/")
+    return reader.csv(f"{root}/*/*").select(
+        F.upper(F.element_at(parts, -3)).alias("market"), F.translate(F.element_at(parts, -2), "_", " ").alias("category"),
+        *REVIEW_FILE_FIELDS)
