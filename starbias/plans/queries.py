@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starbias.operators import correction, curation, factors, herding, markets, profiles, tracking
 from starbias.session import materialize
 from starbias.sources.tables import load_table, read_review_rows
-from starbias.sources.views import register_study_views
+from starbias.sources import views
 
 US, UK = "US", "UK"
 
@@ -509,5 +509,5 @@ def rating_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's tables opened to SQL under its names, with their row counts."""
     chain = _chain(spark, data_dir)
-    return register_study_views(typed_reviews(spark, data_dir), chain.offsets,
-                                chain.corrected.select(*correction.TIME_CORRECTED_COLUMNS), chain.profile)
+    return views.register_study_views(typed_reviews(spark, data_dir), chain.offsets,
+                                      chain.corrected.select(*correction.TIME_CORRECTED_COLUMNS), chain.profile)
