@@ -1,16 +1,9 @@
 """Structured Streaming ingestion of review deliveries and the results kept current by it."""
 
 from starbias.streaming.ingest import (
-    CHANGE_SCHEMA,
     compact_store,
-    curated_from_changes,
-    daily_rating_stats_from_changes,
-    late_reviews_from_changes,
-    read_changes,
-    read_deliveries,
-    review_changes,
     run_review_stream,
-    signed_change_stream,
+    store_batch,
     stream_curated_reviews,
     stream_daily_rating_stats,
     stream_late_reviews,
@@ -20,9 +13,7 @@ from starbias.streaming.ingest import (
 )
 
 __all__ = [
-    "CHANGE_SCHEMA", "compact_store", "curated_from_changes", "daily_rating_stats_from_changes",
-    "late_reviews_from_changes", "read_changes", "read_deliveries", "review_changes",
-    "run_review_stream", "signed_change_stream", "stream_curated_reviews",
+    "compact_store", "run_review_stream", "store_batch", "stream_curated_reviews",
     "stream_daily_rating_stats", "stream_late_reviews", "stream_product_profile",
     "stream_quarantine", "write_curated_from_log",
 ]
