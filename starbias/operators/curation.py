@@ -94,6 +94,9 @@ def quarantine_bad_reviews(raw: DataFrame) -> DataFrame:
     return bad.dropDuplicates(["review_id", "ingested_at"])
 
 
+UPSERTED_FIELDS = ["star_rating", "helpful_votes", "total_votes", "review_body"]
+
+
 def upsert_latest_reviews(raw: DataFrame) -> DataFrame:
     """Deliveries merged by ``review_id``: the newest version wins.
 
@@ -103,11 +106,8 @@ def upsert_latest_reviews(raw: DataFrame) -> DataFrame:
     (by ``review_id`` and ``ingested_at``) and each review's versions combine map-side in
     the second, so a review delivered millions of times never fills one task.
     """
-    fields = ["star_rating", "helpful_votes", "total_votes", "review_body"]
-    # Equal (review_id, ingested_at) records are identical: any one stands for them.
-    versions = raw.groupBy("review_id", "ingested_at").agg(*[F.max(c).alias(c) for c in fields])
-    per_review = versions.groupBy("review_id").agg(
-        F.max_by(F.struct("ingested_at", *fields), "ingested_at").alias("_latest"),
+    per_review = delivered_versions(raw).groupBy("review_id").agg(
+        F.max_by(F.struct("ingested_at", *UPSERTED_FIELDS), "ingested_at").alias("_latest"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.count(F.lit(1)).alias("n_versions"))
     return per_review.select(
@@ -121,6 +121,12 @@ def upsert_latest_reviews(raw: DataFrame) -> DataFrame:
     )
 
 
+def delivered_versions(raw: DataFrame) -> DataFrame:
+    """Each delivered version once, with the fields that an upsert replaces."""
+    # Equal (review_id, ingested_at) records are identical: any one stands for them.
+    return raw.groupBy("review_id", "ingested_at").agg(*[F.max(c).alias(c) for c in UPSERTED_FIELDS])
+
+
 def duplicate_review_audit(raw: DataFrame) -> DataFrame:
     """Per delivered file: records, exact repeats, distinct reviews and re-exported reviews.
 

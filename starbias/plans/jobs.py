@@ -9,6 +9,8 @@ never the whole chain.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +57,26 @@ def ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_records(spark, read_review_rows(spark, data_dir), out_root)
 
 
+def merge_deliveries(raw: DataFrame, store: str) -> DataFrame:
+    """Merge delivered records into the table of review versions at ``store``; returns its reviews.
+
+    Only versions that the table lacks are appended, so merging records again, in another order
+    or after a failure changes nothing. The result holds the newest version of every review.
+    """
+    spark, versions = raw.sparkSession, curation.delivered_versions(raw)
+    spark.createDataFrame([], versions.schema).write.mode("ignore").parquet(store)
+    known = spark.read.schema(versions.schema).parquet(store).select(F.col("review_id").alias("_id"), F.col("ingested_at").alias("_at"))
+    same = F.col("review_id").eqNullSafe(F.col("_id")) & F.col("ingested_at").eqNullSafe(F.col("_at"))
+    versions.join(known, same, "left_anti").write.mode("append").parquet(store)
+    return curation.upsert_latest_reviews(spark.read.schema(versions.schema).parquet(store))
+
+
+def upsert_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries merged into a new table: newest votes, rating and text, first delivery and version count."""
+    store = output_dir(spark, f"versions-{uuid.uuid4().hex[:8]}", data_dir)
+    return merge_deliveries(read_review_rows(spark, data_dir), store)
+
+
 def _published(report: DataFrame, path: str, partition_by: tuple[str, ...]) -> DataFrame:
     """Write ``report`` with one folder per value of ``partition_by``; returns it as written."""
     write_report(report, path, partition_by)

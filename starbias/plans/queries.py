@@ -59,11 +59,6 @@ def source_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.source_file_inventory(raw(spark, data_dir))
 
 
-def upsert_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries merged by review id: newest votes, rating and text, first delivery and version count."""
-    return curation.upsert_latest_reviews(raw(spark, data_dir))
-
-
 def review_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered version of each review with its period of validity and changes."""
     return curation.review_revisions(raw(spark, data_dir))

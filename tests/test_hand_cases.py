@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starbias.functions import binning, lengths, parsing, weights
 from starbias.operators import correction, curation, herding, markets, profiles, quantiles, tracking
+from starbias.plans import jobs
 from starbias.sources import read_reviews_tsv
 from starbias.sources.tables import RAW_REVIEW_SCHEMA
 
@@ -69,6 +70,19 @@ def test_typed_reviews_take_the_newest_version(spark):
     assert up["R1"].n_versions == 2 and up["R1"].first_ingested_at == dt.datetime(2015, 1, 1)
 
 
+def test_merged_deliveries_do_not_depend_on_order_or_repetition(spark, scratch):
+    day = [dt.datetime(2015, 1, d) for d in range(1, 5)]
+    old = _raw(spark, [dict(review_id="R1", star_rating="2", ingested_at=day[0]),
+                       dict(review_id=None, star_rating="3", ingested_at=day[0])])
+    new = _raw(spark, [dict(review_id="R1", star_rating="4", ingested_at=day[2]),
+                       dict(review_id="R2", star_rating="5", ingested_at=day[3])])
+    for part in (new, old, new, old):
+        merged = jobs.merge_deliveries(part, f"{scratch}/versions")
+    rows = {r.review_id: (r.star_rating, r.ingested_at, r.first_ingested_at, r.n_versions) for r in merged.collect()}
+    assert rows == {"R1": (4, day[2], day[0], 2), "R2": (5, day[3], day[3], 1), None: (3, day[0], day[0], 1)}
+    assert spark.read.parquet(f"{scratch}/versions").count() == 4
+
+
 def test_tsv_reader_keeps_fields_after_a_stray_quote(spark, scratch):
     header = "\t".join([f.name for f in RAW_REVIEW_SCHEMA.fields][:15])
     # Made-up review lines for the test; the second opens a field with an unmatched quote.
