@@ -1,8 +1,10 @@
 """Search for benchmark items in training documents, edited copies included.
 
-Word triples of the items are counted in the corpus, and of every few neighbouring ones the
-rarest becomes a seed. Where a document has a seed, the item is aligned with the words around
-it (Smith-Waterman), so replaced, missing and added words only lower the score.
+An alignment that scores s has at least s - 1 of the item's word pairs unbroken, since every
+edit costs a point and parts the matching words once. So an item's most common pairs needn't be
+looked up: whatever is edited, some of the others remain. Pairs are counted in the corpus, the
+rarer ones become seeds, and where a document has enough of an item's seeds, the item is aligned
+with the words around them (Smith-Waterman). No document that reaches the score is missed.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ from pyspark.sql import functions as F
 
 from starbias.llm.textbatch import IS_LETTER, LOWER, ngram_hashes, pieces, text_bytes, word_hashes
 
-SEED_WORDS = 3
-# Of so many seeds in a row the rarest is kept.
-SEED_WINDOW = 4
+SEED_WORDS = 2
+# Shorter items match nothing.
+ITEM_WORDS = 3
+# So many seeds must meet before an item is aligned, or as many as its score guarantees.
+SHARED_SEEDS = 4
 MIN_SCORE = 0.5
 # Items are sent to the executors in blocks of about this many characters, one after the other.
 BLOCK_CHARS = 20_000_000
@@ -35,13 +39,14 @@ def normal_words(texts: pa.Array, a: int = 0, b: int | None = None) -> tuple[np.
 
 
 class Seeds:
-    """Places of word triples in the items, found by hash."""
+    """Places of word pairs in the items, found by hash."""
 
     def __init__(self, words: np.ndarray, starts: np.ndarray):
         self.words, self.starts = words, starts
         item = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
         place = np.arange(len(words)) - starts[item]
-        whole = starts[1:][item] - np.arange(len(words)) >= SEED_WORDS
+        whole = (starts[1:][item] - np.arange(len(words)) >= SEED_WORDS) & (np.diff(starts)[item] >= ITEM_WORDS)
+        self.needed = np.ones(len(starts) - 1, np.int64)
         self._hold(ngram_hashes(words, SEED_WORDS)[whole], item[whole], place[whole])
 
     def _hold(self, grams: np.ndarray, item: np.ndarray, place: np.ndarray) -> None:
@@ -61,22 +66,35 @@ class Seeds:
         same = self.grams[number] == grams[at]
         return at[same], number[same]
 
-    def keep_rarest(self, frequency: np.ndarray) -> None:
-        """Drop each seed that is never the rarest of ``SEED_WINDOW`` neighbours in an item."""
+    def keep_rarest(self, frequency: np.ndarray, min_score: float) -> None:
+        """Drop each item's most common seeds, as many as ``min_score`` allows, and those in no text."""
         of = np.repeat(np.arange(len(self.grams)), np.diff(self.bounds))
-        order = np.lexsort((self.place, self.item))
-        item, rarity = self.item[order], frequency[of[order]]
-        keep = np.zeros(len(order), dtype=bool)
-        best = np.arange(len(order))
-        for step in range(1, SEED_WINDOW):
-            other = np.minimum(np.arange(len(order)) + step, len(order) - 1)
-            better = (item[other] == item) & (rarity[other] < rarity[best])
-            best = np.where(better, other, best)
-        keep[best] = True
-        kept = order[keep]
+        unbroken = np.maximum(np.ceil(np.diff(self.starts) * min_score - 1e-9).astype(np.int64) - 1, 1)
+        self.needed = np.minimum(unbroken, SHARED_SEEDS)
+        seen = np.flatnonzero(frequency[of] > 0)
+        order = seen[np.lexsort((self.place[seen], frequency[of[seen]], self.item[seen]))]
+        item = self.item[order]
+        many = np.bincount(item, minlength=len(unbroken))
+        rank = np.arange(len(order)) - (np.cumsum(many) - many)[item]
+        # At most many - unbroken seeds of a match are broken, so ``needed`` of these are not.
+        kept = order[rank < (many - unbroken + self.needed)[item] * (many >= unbroken)[item]]
         self._hold(self.grams[of[kept]], self.item[kept], self.place[kept])
 
 
+def spots_of(doc: np.ndarray, item: np.ndarray, stretch: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Distinct rows (doc, item, stretch) that have the ``needed`` hits together with a neighbour."""
+    order = np.lexsort((stretch, item, doc))
+    spots = np.stack([doc, item, stretch], axis=1)[order]
+    first = np.flatnonzero(np.append(True, (spots[1:] != spots[:-1]).any(axis=1))[:len(spots)])
+    hits, spots = np.diff(np.append(first, len(spots))), spots[first]
+    # Edits shift the hits of one match by less than a stretch.
+    on = np.flatnonzero((spots[1:] - spots[:-1] == (0, 0, 1)).all(axis=1))
+    beside = np.zeros(len(spots), np.int64)
+    beside[on] = hits[on + 1]
+    beside[on + 1] = np.maximum(beside[on + 1], hits[on])
+    return spots[hits + beside >= needed[spots[:, 1]]]
+
+
 def align(windows: np.ndarray, items: np.ndarray) -> np.ndarray:
     """Best local alignment score of each row of ``items`` with the same row of ``windows``.
 
@@ -96,7 +114,7 @@ def align(windows: np.ndarray, items: np.ndarray) -> np.ndarray:
 
 
 def _search(words: np.ndarray, starts: np.ndarray, seeds: Seeds) -> pd.DataFrame:
-    """(doc, item, score) for the texts of a batch that share a seed with an item."""
+    """(doc, item, score) for the texts of a batch that share enough seeds with an item."""
     at, number = seeds.find(ngram_hashes(words, SEED_WORDS))
     doc = np.searchsorted(starts, at, side="right") - 1
     inside = starts[1:][doc] - at >= SEED_WORDS
@@ -108,7 +126,7 @@ def _search(words: np.ndarray, starts: np.ndarray, seeds: Seeds) -> pd.DataFrame
     item, shift = seeds.item[posting], at[hit] - starts[doc[hit]] - seeds.place[posting]
     length = np.diff(seeds.starts)[item]
     # Hits that begin the item within the same stretch of the document share a window.
-    spots = np.unique(np.stack([doc[hit], item, shift // length], axis=1), axis=0)
+    spots = spots_of(doc[hit], item, shift // length, seeds.needed)
     length = np.diff(seeds.starts)[spots[:, 1]]
     order = np.argsort(length, kind="stable")
     spots, length = spots[order], length[order]
@@ -171,7 +189,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         frequency = np.zeros(len(seeds.grams), np.int64)
         frequency[counts["seed"].to_numpy()] = counts["docs"].to_numpy()
         if len(frequency):
-            seeds.keep_rarest(frequency)
+            seeds.keep_rarest(frequency, min_score)
         rare, ids = spark.sparkContext.broadcast(seeds), held["item"].combine_chunks()
 
         def search(batches: Iterator[pa.RecordBatch], rare=rare, ids=ids) -> Iterator[pa.RecordBatch]:
