@@ -37,12 +37,18 @@ MARGIN = 0.16
 CELLS = 4_000_000
 
 
-def runs_for(recall: float, levels: int = 2) -> int:
+def runs_for(recall: float, threshold: float, levels: int = MAX_DEPTH) -> int:
     """Runs until a pair at the threshold shares a bucket ``levels`` deep with this probability."""
-    shared = 1.0
+    # How many samples such a pair has in common varies.
+    common = np.arange(SAMPLES + 1)
+    chance = np.array([math.comb(SAMPLES, k) * threshold ** k * (1 - threshold) ** (SAMPLES - k) for k in range(SAMPLES + 1)])
+    shared = np.ones(SAMPLES + 1)
     for _ in range(levels):  # one common pick is expected per level
-        shared = 1 - math.exp(-shared)
-    return math.ceil(math.log(1 - recall) / math.log(1 - shared))
+        shared = 1 - np.exp(-shared * common / (threshold * SAMPLES))
+    runs = 1
+    while chance @ (1 - shared) ** runs > 1 - recall:
+        runs += 1
+    return runs
 
 
 def picks(tokens: np.ndarray, held: np.ndarray, paths: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -238,7 +244,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     and should be unique; rows with equal keys get equal results. Other columns are left out.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
-    roots = mix(np.arange(1, runs_for(recall) + 1, dtype=np.uint64))
+    roots = mix(np.arange(1, runs_for(recall, threshold) + 1, dtype=np.uint64))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
