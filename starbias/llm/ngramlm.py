@@ -1,7 +1,7 @@
 """A two-word language model in a compact trie, and document likelihoods from it.
 
-The trie's first level holds every word with its count, the second the words seen after it at
-least twice. Both levels keep their sorted keys in Elias-Fano form: the low 32 bits of each key
+The trie's first level holds every word with its count, the second every word seen after
+it. Both levels keep their sorted keys in Elias-Fano form: the low 32 bits of each key
 as they are, the high bits as a bit field of about two bits per key. A word's followers are
 keyed by the word's place, so its range of the second level is found without stored
 pointers. Probabilities are quantised to a byte.
@@ -29,7 +29,6 @@ from starbias.session import materialize
 
 # The token that ends every text, and before which the next text begins.
 END = np.uint64(mix(np.array([1], np.uint64))[0])
-MIN_PAIRS = 2
 DISCOUNT = 0.75
 # Keys per shard, and bytes of shards that are sent to the executors at a time.
 SHARD_KEYS = 500_000
@@ -183,7 +182,7 @@ def learn(docs: DataFrame, text: str = "text") -> Trained:
     words = materialize(texts.mapInArrow(lambda b: _gather(b, False), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     pairs = materialize(texts.mapInArrow(lambda b: _gather(b, True), "word long, n long").groupBy("word").agg(
-        F.sum("n").alias("pairs")).where(F.col("pairs") >= MIN_PAIRS))
+        F.sum("n").alias("pairs")))
     shards = max(1, math.ceil(distinct / SHARD_KEYS))
     shard = F.pmod(F.shiftrightunsigned("word", 32), F.lit(shards)).alias("shard")
     short = words.groupBy(F.shiftrightunsigned("word", 32).alias("next")).agg(F.sum("n").alias("next_n"))
