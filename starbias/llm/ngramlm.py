@@ -43,6 +43,22 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(words, at[1:], END), at + np.arange(len(at))
 
 
+class Names(NamedTuple):
+    """New hashes for words that shared their upper 32 bits with another, by sorted old hash."""
+
+    old: np.ndarray
+    new: np.ndarray
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.old):
+            return words
+        at = np.minimum(np.searchsorted(self.old, words), len(self.old) - 1)
+        return np.where(self.old[at] == words, self.new[at], words)
+
+
+NO_NAMES = Names(np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+
+
 class EliasFano:
     """Sorted distinct keys; ``find`` gives a key's place or -1."""
 
@@ -105,7 +121,7 @@ def build_shard(words: pa.Table, pairs: pa.Table, shards: int, total: int, disti
     order = np.argsort(key)
     key, counts = key[order], words["n"].to_numpy()[order]
     level = EliasFano(*EliasFano.pack(key, BUCKETS), BUCKETS)
-    # Pairs name their first word by 32 bits of its hash.
+    # Pairs name their first word by 32 bits of its hash, which no other word has.
     short = words["word"].to_numpy().view(np.uint64)[order] >> np.uint64(32)
     by_short = np.argsort(short, kind="stable")
     first = pairs["word"].to_numpy().view(np.uint64) >> np.uint64(32)
@@ -150,9 +166,10 @@ class Trained(NamedTuple):
     total: int  # tokens learnt from
     distinct: int
     size: int  # bytes of all shards
+    names: Names
 
 
-def _gather(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
+def _gather(batches: Iterator[pa.RecordBatch], pairs: bool, names: Names = NO_NAMES) -> Iterator[pa.RecordBatch]:
     """Counts of words, or of pairs as 32 bits of each word's hash."""
     held: list[np.ndarray] = []
 
@@ -166,8 +183,9 @@ def _gather(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.Recor
         for a, b in pieces(offsets):
             words, starts = tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
             if pairs:
+                words = names.of(words)
                 before = np.roll(words, 1)
-                before[starts[:-1]] = END
+                before[starts[:-1]] = words[-1]  # a text's end
                 words = (before & np.uint64(0xFFFFFFFF00000000)) | (words >> np.uint64(32))
             held.append(words)
             if sum(map(len, held)) > GATHERED:
@@ -175,13 +193,38 @@ def _gather(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.Recor
     yield counted()
 
 
+def told_apart(words: DataFrame) -> tuple[DataFrame, Names]:
+    """``words`` (word, n) with hashes that all differ in their upper 32 bits, and the new ones."""
+    names: dict[int, int] = {}  # by old hash
+    while True:
+        alike = words.groupBy(F.shiftrightunsigned("word", 32)).agg(F.count("*").alias("words"), F.max("word").alias("word")).where(
+            "words > 1").select("word").toArrow()["word"].to_numpy().view(np.uint64)
+        if not len(alike):
+            old = np.array(sorted(names), np.uint64)
+            return words, Names(old, np.array([names[w] for w in old.tolist()], np.uint64))
+        fresh = mix(alike + np.uint64(1))
+        first = {new: old for old, new in names.items()}
+        names |= {first.get(w, w): new for w, new in zip(alike.tolist(), fresh.tolist())}
+        order = np.argsort(alike)
+        step = words.sparkSession.sparkContext.broadcast(Names(alike[order], fresh[order]))
+
+        def rename(batches: Iterator[pa.RecordBatch], step=step) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                new = step.value.of(batch.column(0).to_numpy().view(np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array(new.view(np.int64)), batch.column(1)], ["word", "n"])
+
+        words = materialize(words.mapInArrow(rename, "word long, n long"))
+
+
 def learn(docs: DataFrame, text: str = "text") -> Trained:
     """Count all words and word pairs of ``docs`` and build the trie, shard by shard."""
     texts = docs.select(F.col(text).cast("string").alias("text"))
     # Counts of all words, exact; they are also the second words' counts of pairs.
     words = materialize(texts.mapInArrow(lambda b: _gather(b, False), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    pairs = materialize(texts.mapInArrow(lambda b: _gather(b, True), "word long, n long").groupBy("word").agg(
+    words, names = told_apart(words)
+    known_names = docs.sparkSession.sparkContext.broadcast(names)
+    pairs = materialize(texts.mapInArrow(lambda b: _gather(b, True, known_names.value), "word long, n long").groupBy("word").agg(
         F.sum("n").alias("pairs")))
     shards = max(1, math.ceil(distinct / SHARD_KEYS))
     shard = F.pmod(F.shiftrightunsigned("word", 32), F.lit(shards)).alias("shard")
@@ -191,7 +234,7 @@ def learn(docs: DataFrame, text: str = "text") -> Trained:
         known.select(shard, "word", "next", "pairs", "next_n").groupBy("shard")).applyInArrow(
         lambda w, p: build_shard(w, p, shards, total, distinct), SHARD_SCHEMA))
     size = built.agg(F.sum(sum((F.octet_length(n) for n, _ in ARRAYS), F.lit(0)))).first()[0] or 0
-    return Trained(built, shards, total, distinct, size)
+    return Trained(built, shards, total, distinct, size, names)
 
 
 def score_texts(docs: DataFrame, model: Trained, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,7 +249,7 @@ def score_texts(docs: DataFrame, model: Trained, key: str = "doc_id", text: str
     number, unseen = model.number, math.log10(model.total + model.distinct + 1)
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
-    parts = None
+    names, parts = spark.sparkContext.broadcast(model.names), None
     for turn in range(rounds):
         rows = model.shards.where(F.pmod("shard", F.lit(rounds)) == turn).toArrow().to_pylist()
         sent = spark.sparkContext.broadcast(rows)
@@ -218,8 +261,9 @@ def score_texts(docs: DataFrame, model: Trained, key: str = "doc_id", text: str
                 for a, b in pieces(offsets):
                     words, starts = tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                     doc = np.repeat(np.arange(b - a), np.diff(starts))
+                    words = names.value.of(words)
                     before = np.roll(words, 1)
-                    before[starts[:-1]] = END
+                    before[starts[:-1]] = words[-1]  # a text's end
                     known, alone, more = np.zeros(len(words), bool), np.zeros(len(words)), np.zeros(len(words))
                     for s, shard in held.items():
                         own = np.flatnonzero((words >> np.uint64(32)) % np.uint64(number) == s)
