@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbias.llm import bpe, decontaminate, exactdedup, neardup, ngramlm, repeats, secretscan, sharding, toxicity, urlfilter
+from starbias.llm import (bpe, decontaminate, exactdedup, hardneg, mixing, neardup, ngramlm, repeats, secretscan, sharding, tokenalign,
+                          toxicity, urlfilter)
 from starbias.sources.tables import load_table
 
 # Hosts and paths of the crawl that are wanted or not.
@@ -103,3 +104,22 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, copied or edited."""
     return decontaminate.find_leaks(load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are."""
+    aligned = tokenalign.align_texts(load_table(spark, sf_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return tokenalign.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often every document is taken into a mix whose sources weigh 5, 2, 1 in turn."""
+    return mixing.mix_sources(load_table(spark, sf_dir, "documents"), (5, 2, 1), most=3)
+
+
+def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector; one label in seven is moved on, as noisy labels would be."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = load_table(spark, sf_dir, "embeddings").withColumn("label", moved)
+    return hardneg.hard_negatives(rows, F.col("vec_id") % 50 == 0)
