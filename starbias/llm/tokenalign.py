@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import chain
 from typing import NamedTuple
@@ -30,25 +30,18 @@ from starbias.session import materialize
 
 # Spaces before which both tokenizers always end a token. The text follows a space itself.
 CUT = re.compile(r"(?<=\S) |(?<=[^\S ]) (?=\S)")
-ODD = re.compile(r"  |\s \s|^ |\s $")
+ODD = re.compile(r"[^\S ] (?:\s|$)")
 # Bytes of a text beyond which it is cut into ranges, of so many characters each.
 LONG, RANGE = 1 << 17, 1 << 15
 # Fragments that one task composes, and levels of the tree: enough for any text of 2 GB.
 FAN, LEVELS = 64, 3
-# Words that a task remembers.
-KNOWN_WORDS = 200_000
+# Words that a task remembers, and words that are encoded together.
+KNOWN_WORDS, TOGETHER = 150_000, 64
 
 
 def words_of(text: str) -> list[str]:
     """The words of " " + ``text``, each without its first space."""
-    return CUT.split(text) if ODD.search(text) else text.split(" ")
-
-
-def spread(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the values of ``rows`` in a flat array with offsets ``at``, and the offsets of the result."""
-    size = at[rows + 1] - at[rows]
-    ends = np.concatenate([[0], np.cumsum(size)])
-    return np.repeat(at[rows] - ends[:-1], size) + np.arange(ends[-1]), ends
+    return CUT.split(text) if "  " in text or text[:1] == " " or ODD.search(text) else text.split(" ")
 
 
 class Tokens(NamedTuple):
@@ -58,7 +51,7 @@ class Tokens(NamedTuple):
     a_at: np.ndarray
     b: np.ndarray
     b_at: np.ndarray
-    sound: np.ndarray  # words whose tokens spell a space and the word
+    sound: np.ndarray  # words that both tokenizers keep as they are
 
 
 class TwoTokenizers:
@@ -83,15 +76,42 @@ class TwoTokenizers:
         self.b_text = [f"{i}{sign}" for sign in ",;" for i in range(len(self.b_bytes))]
         self.text = self.a_text + self.b_text
 
-    def tokens(self, words: Sequence[str]) -> Tokens:
-        a = [e.ids for e in self.first.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        b = self.second.encode(list(words), num_threads=1) if words else []
-        b = [ids if w else [self.second.piece_to_id("▁")] for ids, w in zip(b, words)]  # B has no token for an empty text
-        raw = [b" " + w.encode() for w in words]
-        sound = [b"".join(map(self.a_bytes.__getitem__, x)) == r == b"".join(map(self.b_bytes.__getitem__, y)) for x, y, r in zip(a, b, raw)]
-        flat = [np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b)]
-        at = [np.concatenate([[0], np.cumsum([len(i) for i in x], dtype=np.int64)]) for x in (a, b)]
-        return Tokens(flat[0], at[0], flat[1], at[1], np.array(sound, bool))
+    def _encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
+        """Token ids of texts by A and B, and whether both spell a space and the text."""
+        a = [e.ids for e in self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        b = self.second.encode(texts, num_threads=1) if texts else []
+        b = [ids if t else [self.second.piece_to_id("▁")] for ids, t in zip(b, texts)]  # B has no token for an empty text
+        return a, b, [b"".join(map(self.a_bytes.__getitem__, x)) == b" " + t.encode() == b"".join(map(self.b_bytes.__getitem__, y))
+                      for x, y, t in zip(a, b, texts)]
+
+    def tokens(self, words: list[str]) -> Tokens:
+        """Token ids of each word with the space before it; none for words that a tokenizer changes."""
+        inner = [i for i, w in enumerate(words) if w and not (w[0].isspace() or w[-1].isspace())]
+        edge = set(range(len(words))).difference(inner)
+        # Words keep apart when joined by spaces, unless white space meets there.
+        jobs = [inner[i:i + TOGETHER] for i in range(0, len(inner), TOGETHER)] + [[i] for i in edge]
+        order, a, b = [], [], []
+        while jobs:
+            again = []
+            for job, x, y, sound in zip(jobs, *self._encode([" ".join([words[i] for i in job]) for job in jobs])):
+                if sound:
+                    order += job
+                    a.append(x)
+                    b.append(y)
+                elif len(job) > 1:
+                    again += [[i] for i in job]
+            jobs = again
+        order, ends = np.array(order, np.int64), np.cumsum([len(words[i].encode()) + 1 for i in order], dtype=np.int64)
+        sound, out = np.zeros(len(words), bool), []
+        sound[order] = True
+        for ids, size in ((a, self.a_size), (b, self.b_size)):
+            flat = np.fromiter(chain.from_iterable(ids), np.int64)
+            at = np.concatenate([[0], np.searchsorted(np.cumsum(size[flat]), ends, side="right")])
+            starts, own = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+            starts[order], own[order] = at[:-1], np.diff(at)
+            to = np.concatenate([[0], np.cumsum(own)])
+            out += [flat[np.repeat(starts - to[:-1], own) + np.arange(to[-1])], to]
+        return Tokens(*out, sound)
 
     def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
         """What tokens a and b, which spell the same bytes, have in common.
@@ -158,48 +178,84 @@ def compose(two: TwoTokenizers, x: Fragment, y: Fragment) -> Fragment:
 
 
 class KnownWords:
-    """Words met before, with their tokens, groups and links."""
+    """Words met before, with their tokens, groups and links, numbered in order."""
 
     def __init__(self, two: TwoTokenizers):
         self.two, self.numbers, self.groups = two, {}, []
-        self.sizes, self.links, self.link_at = np.zeros((0, 4), np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.sizes = np.zeros((0, 4), np.int64)  # tokens of A and of B, groups and links; -1 tokens if unsound
+        self.links = Links(np.zeros(0, np.int64), np.zeros(1, np.int64))
 
     def _learn(self, words: list[str]) -> None:
         found = self.two.tokens(words)
-        # Words that a tokenizer changes would shift the others.
-        good = np.flatnonzero(found.sound)
-        a, a_at = spread(found.a_at, good)
-        b, b_at = spread(found.b_at, good)
-        text, groups, links, ends = self.two.groups(found.a[a], found.b[b])
-        word_end = np.cumsum(self.two.a_size[found.a[a]])[a_at[1:] - 1] if len(good) else np.zeros(0, np.int64)
-        link_at = np.concatenate([[0], np.searchsorted(ends, word_end, side="right")])
-        sizes = np.zeros((len(words), 4), np.int64)
-        sizes[good] = np.stack([np.diff(a_at), np.diff(b_at), np.diff(np.searchsorted(groups, word_end, side="right"), prepend=0), np.diff(link_at)], axis=1)
-        text_at, own = (a_at + b_at).tolist(), [""] * len(words)
-        for i, lo, hi in zip(good.tolist(), text_at, text_at[1:]):
-            own[i] = "".join(text[lo:hi])
+        text, groups, links, ends = self.two.groups(found.a, found.b)
+        a_ends = np.concatenate([[0], np.cumsum(self.two.a_size[found.a])])[found.a_at]
+        link_at, group_at = (np.searchsorted(x, a_ends, side="right") for x in (ends, groups))
+        sizes = np.stack([np.diff(x) for x in (found.a_at, found.b_at, group_at, link_at)], axis=1)
         sizes[~found.sound, 0] = -1
+        text_at = (found.a_at + found.b_at).tolist()
         self.numbers.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
-        self.groups += own
-        self.sizes, self.links = np.concatenate([self.sizes, sizes]), np.concatenate([self.links, links])
-        self.link_at = np.concatenate([[0], np.cumsum(self.sizes[:, 3])])
+        self.groups += ["".join(text[lo:hi]) for lo, hi in zip(text_at, text_at[1:])]
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.links.add(links, link_at)
 
-    def align(self, texts: list[list[str]]) -> list[pa.Array]:
-        """Tokens of A and B, number of groups, groups and links of texts given as words."""
+    def align(self, texts: list[list[str]]) -> tuple[list[pa.Array], pa.Array]:
+        """Tokens of A and B, number of groups and groups of texts given as words; and the words' numbers."""
         new = set(chain.from_iterable(texts)).difference(self.numbers)
         if new:
             self._learn(list(new))
         at = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
-        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int64, at[-1])
+        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int32, at[-1])
         text = np.repeat(np.arange(len(texts)), np.diff(at))
         bad = np.bincount(text, weights=self.sizes[words, 0] < 0, minlength=len(texts)) > 0
         words, text = words[~bad[text]], text[~bad[text]]
         at = np.searchsorted(text, np.arange(len(texts) + 1))
         counts = [np.bincount(text, weights=self.sizes[words, k], minlength=len(texts)).astype(np.int64) for k in range(3)]
-        groups = list(map(self.groups.__getitem__, words.tolist()))
-        places, ends = spread(self.link_at, words)
-        links = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((ends[at] * 8).astype(np.int32)), pa.py_buffer(self.links[places])])
-        return [*map(pa.array, counts), pa.array(["".join(groups[a:b])[:-1] for a, b in zip(at.tolist(), at[1:].tolist())], pa.string()), links]
+        groups, bounds = list(map(self.groups.__getitem__, words.tolist())), at.tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            self.links.count(words[a:b])
+        return [*map(pa.array, counts), pa.array(["".join(groups[a:b])[:-1] for a, b in zip(bounds, bounds[1:])], pa.string())], pa.Array.from_buffers(
+            pa.binary(), len(texts), [None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(words)])
+
+
+class Links:
+    """The links of numbered words, as places in a list of distinct pairs, and in how many texts each pair is."""
+
+    def __init__(self, links: np.ndarray, at: np.ndarray):
+        self.pairs, self.texts, self.own, self.at = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.order, self.seen = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.add(links, at)
+
+    def add(self, links: np.ndarray, at: np.ndarray) -> None:
+        """Further words' links, as pairs, with their offsets."""
+        values, place = np.unique(links, return_inverse=True)
+        known = np.searchsorted(self.pairs, values, sorter=self.order)
+        found = np.zeros(len(values), bool)
+        if len(self.pairs):
+            known = self.order[np.minimum(known, len(self.pairs) - 1)]
+            found = self.pairs[known] == values
+        known[~found] = len(self.pairs) + np.arange((~found).sum())
+        self.pairs = np.concatenate([self.pairs, values[~found]])
+        self.order = np.argsort(self.pairs, kind="stable")
+        self.texts, self.seen = (np.concatenate([x, np.zeros((~found).sum(), np.int64)]) for x in (self.texts, self.seen))
+        self.own = np.concatenate([self.own, known[place].astype(np.int32)])
+        self.at = np.concatenate([self.at, self.at[-1] + at[1:]])
+
+    def count(self, words: np.ndarray) -> None:
+        """Count each pair of one text's words once."""
+        size = self.at[words + 1] - self.at[words]
+        ends = np.cumsum(size)
+        links = self.own[np.repeat(self.at[words] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+        places = np.arange(len(links))
+        self.seen[links] = places
+        self.texts[links[self.seen[links] == places]] += 1
+
+    def columns(self, rows: int) -> list[pa.Array]:
+        """The four arrays as binary values of the first of ``rows`` rows."""
+        values = (self.pairs, self.texts, self.own, np.diff(self.at).astype(np.int32))
+        return [pa.array([v.tobytes()] + [None] * (rows - 1), pa.binary()) for v in values]
+
+
+LINK_COLUMNS = ("pairs", "texts", "links", "sizes")
 
 
 def ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
@@ -225,15 +281,16 @@ FRAGMENT = ("head_a array<long>, head_b array<long>, closed boolean, groups stri
             "tail_a array<long>, tail_b array<long>, sound boolean")
 ARROW_FRAGMENT = [("row", pa.int64()), ("place", pa.int64()), *zip(Fragment._fields, (
     pa.list_(pa.int64()), pa.list_(pa.int64()), pa.bool_(), pa.string(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.bool_()))]
-RESULT = "n_a long, n_b long, n_groups long, groups string, chunk long, links binary"
+RESULT = "n_a long, n_b long, n_groups long, groups string, chunk long, words binary, pairs binary, texts binary, links binary, sizes binary"
 
 
 def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, n_a, n_b, n_groups, groups, chunk, links) for every row of ``docs``.
+    """(``key``, n_a, n_b, n_groups, groups, ...) for every row of ``docs``.
 
     ``groups`` lists the groups in order, like "a1,a2|b1;a3|b2,b3", by token ids of A (a byte-level
-    BPE file) and B (a sentencepiece model). ``links`` holds the pairs of tokens whose bytes
-    overlap, as 64-bit numbers (a << 32) + b; ``chunk`` names rows that were encoded together.
+    BPE file) and B (a sentencepiece model). The other columns hold the links, pairs of tokens whose
+    bytes overlap, for ``count_links``: texts as numbers of words, and once for each ``chunk`` of
+    rows that were encoded together the links of its words.
 
     Texts that are null or empty, or that a tokenizer changes, have no tokens: zeros and empty
     values. Special tokens in a text are plain text. Repeated rows stay; other columns are left
@@ -244,18 +301,28 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str, key: str
     kind, size, fan = docs.schema[key].dataType.simpleString(), RANGE, FAN
     docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     long = F.coalesce(F.octet_length("text") > LONG, F.lit(False))
+    result = f"key {kind}, {RESULT}"
+    names = ["key", *(c.split()[0] for c in RESULT.split(", "))]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        two, known, chunk = two_tokenizers(*files.value), None, TaskContext.get().partitionId() << 32
+        known, chunk, held = KnownWords(two_tokenizers(*files.value)), TaskContext.get().partitionId() << 32, None
+
+        def row_batch(links: list[pa.Array]) -> pa.RecordBatch:
+            keys, columns, words = held
+            return pa.RecordBatch.from_arrays([keys, *columns, pa.array([chunk] * len(keys), pa.int64()), words, *links], names)
+
         for batch in batches:
             _, offsets = text_bytes(batch.column(1))
-            for lo, hi in pieces(offsets, 1 << 22):
-                if known is None or len(known.numbers) > KNOWN_WORDS:
-                    known = KnownWords(two)
-                columns = known.align([words_of(t) if t else [] for t in batch.column(1)[lo:hi].to_pylist()])
-                chunk += 1
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), *columns[:4], pa.array([chunk] * (hi - lo), pa.int64()), columns[4]],
-                                                 ["key", "n_a", "n_b", "n_groups", "groups", "chunk", "links"])
+            for lo, hi in pieces(offsets):
+                if held is not None:
+                    # The last rows of a chunk carry its links.
+                    full = len(known.numbers) > KNOWN_WORDS
+                    yield row_batch(known.links.columns(len(held[0])) if full else [pa.nulls(len(held[0]), pa.binary())] * 4)
+                    if full:
+                        known, chunk = KnownWords(known.two), chunk + 1
+                held = batch.column(0).slice(lo, hi - lo), *known.align([words_of(t) if t else [] for t in batch.column(1)[lo:hi].to_pylist()])
+        if held is not None:
+            yield row_batch(known.links.columns(len(held[0])))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -291,12 +358,13 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str, key: str
                 edge = Fragment([], [], True)
                 f = compose(two, edge, Fragment(**row))
                 good = f.sound and f.closed
+                links = np.frombuffer(f.links if good else b"", np.int64)
+                known = Links(links, np.array([0, len(links)]))  # as of a text of one word
+                known.count(np.zeros(1, np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key").slice(i, 1), *(pa.array([n if good else 0]) for n in f.counts), pa.array([f.groups[:-1] if good else ""]),
-                     pa.array([-1 - batch.column("row")[i].as_py()]), pa.array([f.links if good else b""], pa.binary())],
-                    ["key", "n_a", "n_b", "n_groups", "groups", "chunk", "links"])
+                     pa.array([-1 - batch.column("row")[i].as_py()]), pa.array([np.zeros(1, np.int32).tobytes()]), *known.columns(1)], names)
 
-    result = f"key {kind}, {RESULT}"
     short = docs.where(~long).mapInArrow(align, result)
     parts = materialize(docs.where(long).withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         cut, f"key {kind}, row long, place long, text string, low long, high long"))
@@ -307,47 +375,38 @@ def align_texts(docs: DataFrame, byte_level_file: str, piece_file: str, key: str
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
-    """``aligned`` with n_links, n_best and count_sum in place of its chunks and links.
+    """``aligned`` with n_links, n_best and count_sum in place of the columns after groups.
 
     A pair of ids counts once for every text in which it is linked. ``count_sum`` adds up the
     counts of a text's links; ``n_best`` tells how many have the highest count of their A id.
     """
     aligned = materialize(aligned)
-    kept = [f for f in aligned.schema if f.name not in ("chunk", "links")]
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of each chunk the pairs, and in how many texts each is linked."""
-        held, last = [], None
-
-        def counted() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array([last] * len(pairs), pa.int64()), pa.array(pairs), pa.array(n)], ["chunk", "pair", "texts"])
+    kept = [f for f in aligned.schema if f.name not in ("chunk", "words", *LINK_COLUMNS)]
 
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, links in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if held and chunk != last:
-                    yield counted()
-                    held.clear()
-                last = chunk
-                held.append(np.unique(np.frombuffer(links.as_buffer(), np.int64)))
-        if held:
-            yield counted()
-
-    pairs = materialize(aligned.select("chunk", "links").where("octet_length(links) > 0").mapInArrow(distinct, "chunk long, pair long, texts long"))
+            for chunk, pairs, texts in zip(*(c.to_pylist() for c in batch.columns)):
+                pairs, texts = np.frombuffer(pairs, np.int64), np.frombuffer(texts, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(pairs), pa.int64()), pa.array(np.arange(len(pairs))), pa.array(pairs), pa.array(texts)],
+                                                 ["chunk", "place", "pair", "texts"])
+
+    pairs = materialize(aligned.where("pairs is not null").select("chunk", "pairs", "texts").mapInArrow(unpack, "chunk long, place long, pair long, texts long"))
     counts = materialize(pairs.groupBy("pair").agg(F.sum("texts").alias("texts")))
     a = F.shiftright("pair", 32).alias("a")
     # One row per id of tokenizer A, so it is small.
     highest = counts.groupBy(a).agg(F.max("texts").alias("highest"))
     counts = counts.select("pair", "texts", a).join(F.broadcast(highest), "a").select("pair", "texts", (F.col("texts") == F.col("highest")).alias("best"))
-    answers = pairs.select("chunk", "pair").distinct().join(counts, "pair")
+    answers = pairs.select("chunk", "place", "pair").join(counts, "pair").drop("pair")
 
     def look_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        answers, links = answers.sort_by("pair"), rows["links"].to_pylist()
-        pair, texts, best = (answers[c].to_numpy() for c in ("pair", "texts", "best"))
-        own, at = np.repeat(np.arange(len(rows)), [len(x) // 8 for x in links]), np.searchsorted(pair, np.frombuffer(b"".join(links), np.int64))
-        for name, values in (("n_links", np.ones(len(at))), ("n_best", best[at]), ("count_sum", texts[at])):
-            rows = rows.append_column(name, pa.array(np.bincount(own, weights=values, minlength=len(rows)).astype(np.int64)))
-        return rows.drop_columns(["chunk", "links"])
+        answers = answers.sort_by("place")
+        links, sizes = (np.frombuffer(b"".join(x for x in rows[c].to_pylist() if x), np.int32) for c in ("links", "sizes"))
+        word, words = np.repeat(np.arange(len(sizes)), sizes), rows["words"].to_pylist()
+        text, words = np.repeat(np.arange(len(rows)), [len(x) // 4 for x in words]), np.frombuffer(b"".join(words), np.int32)
+        for name, values in (("n_links", np.ones(len(answers))), ("n_best", answers["best"].to_numpy()), ("count_sum", answers["texts"].to_numpy())):
+            of_word = np.bincount(word, weights=values[links], minlength=len(sizes))
+            rows = rows.append_column(name, pa.array(np.bincount(text, weights=of_word[words], minlength=len(rows)).astype(np.int64)))
+        return rows.drop_columns(["chunk", "words", *LINK_COLUMNS])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "n_links long, n_best long, count_sum long"])
     return aligned.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(look_up, schema)
