@@ -1,14 +1,14 @@
-"""A two-word language model in a compact trie, and document likelihoods from it.
+"""A language model of word n-grams in compact tries, and document likelihoods from it.
 
-The trie's first level holds every word with its count, the second every word seen after
-it. Both levels keep their sorted keys in Elias-Fano form: the low 32 bits of each key
-as they are, the high bits as a bit field of about two bits per key. A word's followers are
-keyed by the word's place, so its range of the second level is found without stored
-pointers. Probabilities are quantised to a byte.
+A trie's first level holds words, the next one the words seen after each, and so on. A node's key is
+its parent's place and its word's hash, so a context's followers are one range of the next level,
+found without stored pointers. Each level keeps its sorted keys in Elias-Fano form: the low 32 bits
+as they are, the high ones as a bit field of about two bits a key. Probabilities are smoothed by
+absolute discounting and quantised to 16 bits.
 
-The model is cut into shards by word hash. Only some shards at a time are sent to the
-executors, where their levels are memory-mapped; a text's likelihood is a sum over its words,
-so the shards' parts add up.
+Neither model nor texts pass through the driver. Texts are cut into chunks. Each chunk sends every
+distinct n-gram once to the trie of its first word, in some task, which learns from all chunks and
+answers each. A word that is more frequent than a trie can hold has its followers in several.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ import math
 import mmap
 import tempfile
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starbias.llm.textbatch import LOWER, mix, pieces, text_bytes, word_hashes
@@ -30,11 +31,10 @@ from starbias.session import materialize
 # The token that ends every text, and before which the next text begins.
 END = np.uint64(mix(np.array([1], np.uint64))[0])
 DISCOUNT = 0.75
-# Keys per shard, and bytes of shards that are sent to the executors at a time.
-SHARD_KEYS = 500_000
-SENT_BYTES = 50_000_000
-# Tokens whose counts a task gathers before it passes them on.
-GATHERED = 2_000_000
+# Tokens of a chunk, and about as many n-grams of each length in a trie.
+TOGETHER = 2_000_000
+# Steps per power of two of a quantised probability, and the code for none.
+STEPS, NONE = 1024, 0xFFFF
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,20 +43,13 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(words, at[1:], END), at + np.arange(len(at))
 
 
-class Names(NamedTuple):
-    """New hashes for words that shared their upper 32 bits with another, by sorted old hash."""
+def quantised(p: np.ndarray) -> np.ndarray:
+    """Probabilities as 16 bits, the nearest of steps 0.07% apart; 0 as ``NONE``."""
+    with np.errstate(divide="ignore"):
+        return np.minimum(np.rint(-np.log2(p) * STEPS), NONE).astype(np.uint16)
 
-    old: np.ndarray
-    new: np.ndarray
 
-    def of(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.old):
-            return words
-        at = np.minimum(np.searchsorted(self.old, words), len(self.old) - 1)
-        return np.where(self.old[at] == words, self.new[at], words)
-
-
-NO_NAMES = Names(np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+DECODED = np.append(2.0 ** (-np.arange(NONE) / STEPS), 0.0)
 
 
 class EliasFano:
@@ -89,201 +82,188 @@ class EliasFano:
         return np.where(found, a, -1)
 
 
-def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Values as bytes and the 256 values that these stand for."""
-    if not len(values):
-        return np.zeros(0, np.uint8), np.zeros(256, np.float32)
-    book = np.quantile(values, np.linspace(0, 1, 256)).astype(np.float32)
-    return np.clip(np.searchsorted(book, values.astype(np.float32)), 0, 255).astype(np.uint8), book
-
+def mapped(arrays: list[np.ndarray]) -> list[np.ndarray]:
+    """The same arrays, memory-mapped from an unnamed file that goes with the process."""
+    with tempfile.TemporaryFile() as f:
+        for x in arrays:
+            f.write(x.tobytes().ljust(-(-x.nbytes // 8) * 8, b"\0"))
+        f.write(b"\0")
+        f.flush()
+        held = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
+    ends = np.cumsum([0, *(-(-x.nbytes // 8) * 8 for x in arrays)])
+    return [np.frombuffer(held, x.dtype, len(x), at) for x, at in zip(arrays, ends.tolist())]
 
-ARRAYS = (("low", np.uint32), ("high", np.uint8), ("counts", np.uint32), ("backoff", np.uint8), ("backoff_book", np.float32),
-          ("next_low", np.uint32), ("next_high", np.uint8), ("gain", np.uint8), ("gain_book", np.float32))
-SHARD_SCHEMA = ", ".join(["shard long", "buckets long", *(f"{n} binary" for n, _ in ARRAYS)])
 
+# High part of a word's key in the first level.
+WORD_BITS = 20
 
-def narrow(words: np.ndarray, shards: int) -> np.ndarray:
-    """Keys within a shard: as many bits of the hash as leave about one key per high part."""
-    return mix(words + np.uint64(shards)) >> np.uint64(64 - 32 - SHARD_KEYS.bit_length())
 
+def word_keys(words: np.ndarray) -> np.ndarray:
+    return mix(words) >> np.uint64(32 - WORD_BITS)
 
-BUCKETS = 1 << SHARD_KEYS.bit_length()
 
+class Trie:
+    """Words and their followers with learnt counts: ``word`` and ``follower`` give what is known of them.
 
-def build_shard(words: pa.Table, pairs: pa.Table, shards: int, total: int, distinct: int) -> pa.Table:
-    """One shard of the trie from its words (word, n) and the pairs that begin with them.
-
-    Pairs (word, next, pairs, next_n) become what a known pair adds to the logarithm of
-    back-off times next word's probability, with absolute discounting.
+    ``totals`` has the full counts of words whose followers are spread over several tries.
     """
-    shard = (words if len(words) else pairs)["shard"][0].as_py()
-    key = narrow(words["word"].to_numpy().view(np.uint64), shards)
-    order = np.argsort(key)
-    key, counts = key[order], words["n"].to_numpy()[order]
-    level = EliasFano(*EliasFano.pack(key, BUCKETS), BUCKETS)
-    # Pairs name their first word by 32 bits of its hash, which no other word has.
-    short = words["word"].to_numpy().view(np.uint64)[order] >> np.uint64(32)
-    by_short = np.argsort(short, kind="stable")
-    first = pairs["word"].to_numpy().view(np.uint64) >> np.uint64(32)
-    parent = by_short[np.minimum(np.searchsorted(short[by_short], first), max(len(short) - 1, 0))] if len(short) else np.zeros(0, np.int64)
-    held = np.maximum(pairs["pairs"].to_numpy() - DISCOUNT, 0) / counts[parent]
-    kept = np.bincount(parent, weights=held, minlength=len(key))
-    backoff = np.clip(1 - kept, 1e-4, 1)
-    alone = (pairs["next_n"].to_numpy() + 1) / (total + distinct + 1)
-    gain = np.log10(held + backoff[parent] * alone) - np.log10(backoff[parent] * alone)
-    next_key = (parent.astype(np.uint64) << np.uint64(32)) | pairs["next"].to_numpy().astype(np.uint64)
-    order = np.argsort(next_key)
-    next_low, next_high = EliasFano.pack(next_key[order], len(key))
-    backoff_bytes, backoff_book = quantised(np.log10(backoff))
-    gain_bytes, gain_book = quantised(gain[order])
-    values = (level.low, level.high_bits, counts.astype(np.uint32), backoff_bytes, backoff_book, next_low, next_high, gain_bytes, gain_book)
-    return pa.table({"shard": [shard], "buckets": [len(key)]} | {n: [v.tobytes()] for (n, _), v in zip(ARRAYS, values)})
-
-
-class Shard:
-    """A shard's levels, memory-mapped from an unnamed file that goes with the process."""
-
-    def __init__(self, row: dict):
-        with tempfile.TemporaryFile() as f:
-            for name, _ in ARRAYS:
-                f.write(row[name].ljust(-(-len(row[name]) // 8) * 8, b"\0"))
-            f.write(b"\0")
-            f.flush()
-            held = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
-        at, own = 0, {}
-        for name, dtype in ARRAYS:
-            own[name] = np.frombuffer(held, dtype, len(row[name]) // np.dtype(dtype).itemsize, at)
-            at += -(-len(row[name]) // 8) * 8
-        self.words = EliasFano(own["low"], own["high"], BUCKETS)
-        self.next = EliasFano(own["next_low"], own["next_high"], row["buckets"])
-        self.counts, self.backoff, self.gain = own["counts"], own["backoff_book"][own["backoff"]], own["gain"]
-        self.gain_book = own["gain_book"]
-
-
-class Trained(NamedTuple):
-    shards: DataFrame  # one row per shard, SHARD_SCHEMA
-    number: int
-    total: int  # tokens learnt from
-    distinct: int
-    size: int  # bytes of all shards
-    names: Names
-
-
-def _gather(batches: Iterator[pa.RecordBatch], pairs: bool, names: Names = NO_NAMES) -> Iterator[pa.RecordBatch]:
-    """Counts of words, or of pairs as 32 bits of each word's hash."""
-    held: list[np.ndarray] = []
-
-    def counted() -> pa.RecordBatch:
-        values, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-        held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    for batch in batches:
-        data, offsets = text_bytes(batch.column(0))
-        for a, b in pieces(offsets):
-            words, starts = tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            if pairs:
-                words = names.of(words)
-                before = np.roll(words, 1)
-                before[starts[:-1]] = words[-1]  # a text's end
-                words = (before & np.uint64(0xFFFFFFFF00000000)) | (words >> np.uint64(32))
-            held.append(words)
-            if sum(map(len, held)) > GATHERED:
-                yield counted()
-    yield counted()
-
-
-def told_apart(words: DataFrame) -> tuple[DataFrame, Names]:
-    """``words`` (word, n) with hashes that all differ in their upper 32 bits, and the new ones."""
-    names: dict[int, int] = {}  # by old hash
-    while True:
-        alike = words.groupBy(F.shiftrightunsigned("word", 32)).agg(F.count("*").alias("words"), F.max("word").alias("word")).where(
-            "words > 1").select("word").toArrow()["word"].to_numpy().view(np.uint64)
-        if not len(alike):
-            old = np.array(sorted(names), np.uint64)
-            return words, Names(old, np.array([names[w] for w in old.tolist()], np.uint64))
-        fresh = mix(alike + np.uint64(1))
-        first = {new: old for old, new in names.items()}
-        names |= {first.get(w, w): new for w, new in zip(alike.tolist(), fresh.tolist())}
-        order = np.argsort(alike)
-        step = words.sparkSession.sparkContext.broadcast(Names(alike[order], fresh[order]))
-
-        def rename(batches: Iterator[pa.RecordBatch], step=step) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                new = step.value.of(batch.column(0).to_numpy().view(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(new.view(np.int64)), batch.column(1)], ["word", "n"])
-
-        words = materialize(words.mapInArrow(rename, "word long, n long"))
-
-
-def learn(docs: DataFrame, text: str = "text") -> Trained:
-    """Count all words and word pairs of ``docs`` and build the trie, shard by shard."""
-    texts = docs.select(F.col(text).cast("string").alias("text"))
-    # Counts of all words, exact; they are also the second words' counts of pairs.
-    words = materialize(texts.mapInArrow(lambda b: _gather(b, False), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    words, names = told_apart(words)
-    known_names = docs.sparkSession.sparkContext.broadcast(names)
-    pairs = materialize(texts.mapInArrow(lambda b: _gather(b, True, known_names.value), "word long, n long").groupBy("word").agg(
-        F.sum("n").alias("pairs")))
-    shards = max(1, math.ceil(distinct / SHARD_KEYS))
-    shard = F.pmod(F.shiftrightunsigned("word", 32), F.lit(shards)).alias("shard")
-    short = words.groupBy(F.shiftrightunsigned("word", 32).alias("next")).agg(F.sum("n").alias("next_n"))
-    known = pairs.select("word", "pairs", F.col("word").bitwiseAND(0xFFFFFFFF).alias("next")).join(materialize(short), "next")
-    built = materialize(words.select(shard, "word", "n").groupBy("shard").cogroup(
-        known.select(shard, "word", "next", "pairs", "next_n").groupBy("shard")).applyInArrow(
-        lambda w, p: build_shard(w, p, shards, total, distinct), SHARD_SCHEMA))
-    size = built.agg(F.sum(sum((F.octet_length(n) for n, _ in ARRAYS), F.lit(0)))).first()[0] or 0
-    return Trained(built, shards, total, distinct, size, names)
-
-
-def score_texts(docs: DataFrame, model: Trained, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, n_tokens, n_known, word_score, score) for every key of ``docs``.
-
-    ``word_score`` is the sum of log10((c + 1) / (N + V + 1)) over a text's tokens, each counted
-    c times among N tokens of V kinds; ``score`` is the text's log10 probability by the trie. Null
-    and empty texts consist of their end. Rows repeated with the same key and text count once.
+
+    def __init__(self, words: np.ndarray, owner: np.ndarray, next_: np.ndarray, counts: np.ndarray, totals: dict[int, int]):
+        words, next_, counts = words[owner[counts > 0]], next_[counts > 0], counts[counts > 0]
+        keys, first, place = np.unique(word_keys(words), return_index=True, return_inverse=True)
+        pairs, at = np.unique((place.astype(np.uint64) << np.uint64(32)) | next_, return_inverse=True)
+        of_pair = np.bincount(at, weights=counts, minlength=len(pairs))
+        parent = (pairs >> np.uint64(32)).astype(np.int64)
+        of_word = np.bincount(parent, weights=of_pair, minlength=len(keys)).astype(np.int64)
+        self.followers = np.bincount(parent, minlength=len(keys))
+        full = np.array([totals.get(w, n) for w, n in zip(words[first].tolist(), of_word.tolist())], np.int64) if totals else of_word
+        share = quantised((of_pair - DISCOUNT) / full[parent]) if len(pairs) else np.zeros(0, np.uint16)
+        low, high, next_low, next_high, self.counts, self.share = mapped(
+            [*EliasFano.pack(keys, 1 << WORD_BITS), *EliasFano.pack(pairs, len(keys)), full.astype(np.uint64), share])
+        self.words, self.pairs = EliasFano(low, high, 1 << WORD_BITS), EliasFano(next_low, next_high, len(keys))
+
+    def answer(self, words: np.ndarray, owner: np.ndarray, next_: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts and numbers of followers of words, and for each follower its quantised share."""
+        place = self.words.find(word_keys(words))
+        known = place >= 0
+        counts, followers = np.zeros(len(words), np.uint64), np.zeros(len(words), np.uint64)
+        counts[known], followers[known] = self.counts[place[known]], self.followers[place[known]]
+        share = np.full(len(next_), NONE, np.uint16)
+        asked = np.flatnonzero(known[owner])
+        found = self.pairs.find((place[owner[asked]].astype(np.uint64) << np.uint64(32)) | next_[asked])
+        share[asked[found >= 0]] = self.share[found[found >= 0]]
+        return counts, followers, share
+
+
+class Chunk:
+    """Texts as numbers of distinct words, and their distinct pairs of a word and its follower."""
+
+    def __init__(self, words: bytes, texts: list[bytes]):
+        self.words = np.frombuffer(words, np.uint64)  # sorted
+        self.tokens = np.frombuffer(b"".join(texts), np.int32)
+        self.at = np.cumsum([0, *(len(t) // 4 for t in texts)])
+        before = np.roll(self.tokens, 1)
+        before[self.at[:-1]] = np.searchsorted(self.words, END)  # a text's end
+        pairs, self.pair = np.unique(before.astype(np.int64) * len(self.words) + self.tokens, return_inverse=True)
+        self.first, self.second = np.divmod(pairs, len(self.words))
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Chunk, np.ndarray]]:
+    """Number, texts and learnt flags of each chunk of a partition, whose rows are together."""
+    rows = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("chunk", "learnt", "tokens", "words"))))
+    for number, own in groupby(rows, key=lambda r: r[0]):
+        _, learnt, texts, words = zip(*own)
+        yield number, Chunk(next(w for w in words if w is not None), texts), np.array(learnt, bool)
+
+
+def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``key``, n_tokens, n_known, train_tokens, word_score, score) for every row of ``docs``.
+
+    The model learns from the rows where ``learnt`` holds. Tokens are words in lower case (A to Z)
+    and each text's end. ``word_score`` is the sum of log10((c + 1) / (N + V + 1)) over a text's
+    tokens, each counted c times among the N = train_tokens learnt ones of V kinds; ``n_known``
+    counts tokens with c > 0. ``score`` is the text's log10 probability if each word depends on the
+    one before it.
+
+    Null and empty texts consist of their end; where ``learnt`` is null, nothing is learnt. Repeated
+    rows stay, and count in the model as often as they occur. Other columns are left out.
     """
-    spark = docs.sparkSession
-    rounds = max(1, math.ceil(model.size / SENT_BYTES))
-    number, unseen = model.number, math.log10(model.total + model.distinct + 1)
-    kind = docs.schema[key].dataType.simpleString()
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
-    names, parts = spark.sparkContext.broadcast(model.names), None
-    for turn in range(rounds):
-        rows = model.shards.where(F.pmod("shard", F.lit(rounds)) == turn).toArrow().to_pylist()
-        sent = spark.sparkContext.broadcast(rows)
-
-        def score(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            held = {r["shard"]: Shard(r) for r in sent.value}
-            for batch in batches:
-                data, offsets = text_bytes(batch.column(1))
-                for a, b in pieces(offsets):
-                    words, starts = tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                    doc = np.repeat(np.arange(b - a), np.diff(starts))
-                    words = names.value.of(words)
-                    before = np.roll(words, 1)
-                    before[starts[:-1]] = words[-1]  # a text's end
-                    known, alone, more = np.zeros(len(words), bool), np.zeros(len(words)), np.zeros(len(words))
-                    for s, shard in held.items():
-                        own = np.flatnonzero((words >> np.uint64(32)) % np.uint64(number) == s)
-                        place = shard.words.find(narrow(words[own], number))
-                        own, place = own[place >= 0], place[place >= 0]
-                        known[own], alone[own] = True, np.log10(shard.counts[place] + 1.0)
-                        own = np.flatnonzero((before >> np.uint64(32)) % np.uint64(number) == s)
-                        place = shard.words.find(narrow(before[own], number))
-                        own, place = own[place >= 0], place[place >= 0]
-                        after = shard.next.find((place.astype(np.uint64) << np.uint64(32)) | (words[own] >> np.uint64(32)))
-                        more[own] = shard.backoff[place] + np.where(after >= 0, shard.gain_book[shard.gain[after]] if len(shard.gain) else 0, 0)
-                    sums = [np.bincount(doc, weights=x, minlength=b - a) for x in (known, alone, more)]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(a, b - a), pa.array(np.diff(starts)), pa.array(sums[0].astype(np.int64)),
-                         pa.array(sums[1]), pa.array(sums[2])], ["doc", "n_tokens", "n_known", "alone", "more"])
-
-        part = texts.mapInArrow(score, f"doc {kind}, n_tokens long, n_known long, alone double, more double").withColumn("turn", F.lit(turn))
-        parts = part if parts is None else parts.unionByName(part)
-    once = parts.groupBy("doc", "turn").agg(*[F.max(c).alias(c) for c in ("n_tokens", "n_known", "alone", "more")]) if rounds > 1 else parts
-    sums = once.groupBy("doc").agg(F.max("n_tokens").alias("n_tokens"), *[
-        (F.sum(c) if rounds > 1 else F.max(c)).alias(c) for c in ("n_known", "alone", "more")])
-    base = F.col("alone") - F.col("n_tokens") * unseen
-    return sums.select(F.col("doc").alias(key), "n_tokens", "n_known", base.alias("word_score"), (base + F.col("more")).alias("score"))
+    spark, kind, together = docs.sparkSession, docs.schema[key].dataType.simpleString(), TOGETHER
+    docs = docs.select(F.col(key).alias("key"), F.coalesce(learnt, F.lit(False)).alias("learnt"), F.col(text).cast("string").alias("text"))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows with their tokens as places in their chunk's words, which the chunk's first row holds."""
+        held, size, chunk = [], 0, TaskContext.get().partitionId() << 32
+
+        def numbered() -> pa.RecordBatch:
+            rows = pa.concat_batches([r for r, _, _ in held])
+            words, place = np.unique(np.concatenate([w for _, w, _ in held]), return_inverse=True)
+            ends = np.cumsum([0, *np.concatenate([np.diff(at) for _, _, at in held])]) * 4
+            texts = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(place.astype(np.int32))])
+            return pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array([chunk] * len(rows), pa.int64()), texts,
+                                               pa.array([words.tobytes()] + [None] * (len(rows) - 1), pa.binary())], ["key", "learnt", "chunk", "tokens", "words"])
+
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(2))
+            for a, b in pieces(offsets):
+                words, at = tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                if held and size + len(words) > together:
+                    yield numbered()
+                    held, size, chunk = [], 0, chunk + 1
+                held.append((batch.select([0, 1]).slice(a, b - a), words, at))
+                size += len(words)
+        if held:
+            yield numbered()
+
+    texts = materialize(docs.mapInArrow(number, f"key {kind}, learnt boolean, chunk long, tokens binary, words binary"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, chunk, flags in chunks(batches):
+            n = np.bincount(chunk.tokens, weights=np.repeat(flags, np.diff(chunk.at)), minlength=len(chunk.words)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(chunk.words[n > 0].view(np.int64)), pa.array(n[n > 0])], ["word", "n"])
+
+    narrow = texts.select("chunk", "learnt", "tokens", "words")
+    tries = max(1, math.ceil((texts.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0) / 4 / together))
+    # At most twice as many words as there are tries are so frequent that one trie can't hold their followers.
+    frequent = F.when(F.col("n") > together // 2, F.struct("word", "n"))
+    total, distinct, frequent = narrow.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.collect_list(frequent)).first()
+    totals = {r.word % (1 << 64): r.n for r in frequent}
+    totals_sent = spark.sparkContext.broadcast(totals)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A chunk's pairs as words with their followers, in a row for each trie."""
+        common = np.array(sorted(totals_sent.value), np.uint64)
+        for number, chunk, flags in chunks(batches):
+            counts = np.bincount(chunk.pair, weights=np.repeat(flags, np.diff(chunk.at)), minlength=len(chunk.first)).astype(np.uint32)
+            next_ = (chunk.words >> np.uint64(32)).astype(np.uint32)[chunk.second]
+            trie = (chunk.words >> np.uint64(32)) * np.uint64(tries) >> np.uint64(32)
+            # Words are in the order of their hashes, and so are followers; a frequent word stands alone.
+            alone = np.isin(chunk.words, common)
+            bounds = np.flatnonzero(np.concatenate([[True], (trie[1:] != trie[:-1]) | alone[1:] | alone[:-1], [True]]))
+            at, rows = np.searchsorted(chunk.first, np.arange(len(chunk.words) + 1)), []
+            for w, end in zip(bounds.tolist(), bounds[1:].tolist()):
+                parts = 1 + totals_sent.value[int(chunk.words[w])] * 2 // together if alone[w] else 1
+                cuts = at[w] + np.searchsorted(next_[at[w]:at[end]], np.arange(1, parts) * (1 << 32) // parts) if parts > 1 else []
+                for part, (a, b) in enumerate(zip([at[w], *cuts], [*cuts, at[end]])):
+                    sizes = np.diff(at[w:end + 1]) if parts == 1 else np.array([b - a])
+                    rows.append((int(trie[w] + part) % tries, number, int(a), *(x.tobytes() for x in (
+                        chunk.words[w:end], sizes.astype(np.int32), next_[a:b], counts[a:b]))))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], SENT)
+
+    SENT = ["trie", "chunk", "place", "words", "sizes", "next", "counts"]
+    sent = narrow.mapInArrow(send, "trie long, chunk long, place long, words binary, sizes binary, next binary, counts binary")
+
+    def ask(rows: pa.Table) -> pa.Table:
+        words, sizes, next_, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in zip(SENT[3:], (np.uint64, np.int32, np.uint32, np.uint32)))
+        owner = np.repeat(np.arange(len(words)), sizes)
+        trie = Trie(words, owner, next_, counts, totals_sent.value)
+        word_at, pair_at, out = 0, 0, []
+        for chunk, place, own, followers in zip(*(rows[c].to_pylist() for c in ("chunk", "place", "words", "next"))):
+            w, p = word_at + len(own) // 8, pair_at + len(followers) // 4
+            out.append((chunk, place, own, *(x.tobytes() for x in trie.answer(words[word_at:w], owner[pair_at:p] - word_at, next_[pair_at:p]))))
+            word_at, pair_at = w, p
+        return pa.table([pa.array(x) for x in zip(*out)], ANSWER)
+
+    ANSWER = ["chunk", "place", "words", "counts", "followers", "share"]
+    answers = sent.groupBy("trie").applyInArrow(ask, "chunk long, place long, words binary, counts binary, followers binary, share binary")
+    unseen = total + distinct + 1
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = Chunk(next(w for w in rows["words"].to_pylist() if w is not None), rows["tokens"].to_pylist())
+        answers = answers.sort_by("place")
+        words, counts, followers = (np.frombuffer(b"".join(answers[c].to_pylist()), np.uint64) for c in ("words", "counts", "followers"))
+        share = DECODED[np.frombuffer(b"".join(answers["share"].to_pylist()), np.uint16)]
+        place, n, kinds = np.searchsorted(chunk.words, words), np.zeros(len(chunk.words)), np.zeros(len(chunk.words))
+        np.maximum.at(n, place, counts)
+        np.add.at(kinds, place, followers)  # of a frequent word from several tries
+        alone = (n + 1) / unseen
+        rest = np.where(n > 0, np.minimum(DISCOUNT * kinds / np.maximum(n, 1), 1), 1)
+        pair = np.log10(np.minimum(share + rest[chunk.first] * alone[chunk.second], 1))
+        text = np.repeat(np.arange(len(rows)), np.diff(chunk.at))
+        sums = [np.bincount(text, weights=x, minlength=len(rows)) for x in ((n > 0)[chunk.tokens], np.log10(alone)[chunk.tokens], pair[chunk.pair])]
+        return pa.table({"key": rows["key"], "n_tokens": np.diff(chunk.at), "n_known": sums[0].astype(np.int64), "word_score": sums[1], "score": sums[2]})
+
+    scored = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        score, f"key {kind}, n_tokens long, n_known long, word_score double, score double")
+    return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "word_score", "score")

@@ -93,12 +93,9 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of every document; one document in seven is kept out of training."""
-    docs = load_table(spark, sf_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    model = ngramlm.learn(docs.where(~held_out))
-    scored = ngramlm.score_texts(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                         F.lit(model.total).cast("long").alias("train_tokens"), F.col("word_score").alias("base_score"), "score")
+    scored = ngramlm.score_texts(load_table(spark, sf_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", F.col("word_score").alias("base_score"), "score")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
