@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbias.session import materialize
+from starbias.session import work_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder and read again.
+
+    Unlike a checkpoint it doesn't keep the estimated sizes of its plan. In a loop with joins these
+    would multiply from turn to turn, up to numbers that fill the driver's memory.
+    """
+    path = f"{work_dir(df.sparkSession)}/links-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,18 +28,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     directly on its component's smallest: first each node's larger neighbours, then its smaller
     ones and itself. Neither adds edges, so a node with very many neighbours is no problem.
     """
-    links = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
+    links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        # Checkpointed, so that adaptive execution can split the join on a much linked node.
-        lowest = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")))
+        # Stored, so that adaptive execution can split the join on a much linked node.
+        lowest = stored(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")))
         larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = materialize(larger.where("a != b").distinct())
-        lowest = materialize(larger.groupBy("a").agg(F.min("b").alias("low")))
+        larger = stored(larger.where("a != b").distinct())
+        lowest = stored(larger.groupBy("a").agg(F.min("b").alias("low")))
         smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
             lowest.select("a", F.col("low").alias("b")))
-        links = materialize(smaller.where("a != b").distinct())
+        links = stored(smaller.where("a != b").distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(

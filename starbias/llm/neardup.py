@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbias.llm.components import connected_components
+from starbias.llm.components import connected_components, stored
 from starbias.llm.textbatch import mix, pieces, shingle_sets, text_bytes
 from starbias.session import materialize
 
@@ -87,9 +87,9 @@ def _rows(column: pa.Array, dtype: type, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(-1, width)
 
 
-def labels_of(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest number that each of 0..n-1 is connected to by the pairs a, b."""
-    label = np.arange(n)
+def labels_of(n: int, a: np.ndarray, b: np.ndarray, label: np.ndarray | None = None) -> np.ndarray:
+    """The smallest number that each of 0..n-1 is connected to by the pairs a, b and earlier labels."""
+    label = np.arange(n) if label is None else label
     while len(a):
         low = np.minimum(label[a], label[b])
         new = label.copy()
@@ -135,27 +135,28 @@ def in_blocks(members: DataFrame, group: str, size: str, member: str) -> DataFra
 
 
 def _compare_samples(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (task, side, doc, samples) to edges (a, b) that connect what looks similar."""
+    """Rows (task, side, doc, group, samples) to edges (a, b) that connect what looks similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
-            task, side, doc = (table[c].to_numpy() for c in ("task", "side", "doc"))
+            task, side, doc, group = (table[c].to_numpy() for c in ("task", "side", "doc", "group"))
             samples = _rows(table["samples"], np.uint16, SAMPLES)
-            left, right, step = [], [], 1
+            label, step = np.arange(len(doc)), 1
             while True:
                 at = np.flatnonzero(task[step:] == task[:-step])
                 if not len(at):
                     break
-                at = at[((side[at] == 0) | (side[at] != side[at + step])) & (doc[at] != doc[at + step])]
+                # What is connected already needn't be compared.
+                at = at[((side[at] == 0) | (side[at] != side[at + step])) & (group[at] != group[at + step]) & (label[at] != label[at + step])]
+                found = []
                 for k in range(0, len(at), 20_000):
                     i = at[k:k + 20_000]
                     x, y = samples[i], samples[i + step]
                     some = ((x | y) > 0).sum(axis=1)
-                    near = ((x == y) & (x > 0)).sum(axis=1) >= (threshold - MARGIN) * some
-                    left.append(i[near])
-                    right.append(i[near] + step)
+                    found.append(i[((x == y) & (x > 0)).sum(axis=1) >= (threshold - MARGIN) * some])
+                if sum(map(len, found)):
+                    found = np.concatenate(found)
+                    label = labels_of(len(doc), found, found + step, label)
                 step += 1
-            a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (left, right))
-            label = labels_of(len(doc), a, b)
             on = np.flatnonzero(label != np.arange(len(doc)))
             yield pa.RecordBatch.from_arrays([pa.array(doc[on]), pa.array(doc[label[on]])], ["a", "b"])
     return compare
@@ -201,35 +202,36 @@ def _compare_sets(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return compare
 
 
-def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
-    """Edges between documents of ``texts`` that share a bucket and look similar.
+def _candidates(texts: DataFrame, paths: DataFrame, threshold: float) -> DataFrame:
+    """Edges between documents of ``texts`` (doc, samples) that share a bucket and look similar.
 
-    ``texts`` has columns doc, samples and paths, the first picks of every run.
+    ``paths`` has columns path, doc and group: a document's first picks, and what it has in common
+    with those that are known to be connected to it.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, samples = batch.column("doc").to_numpy(), _rows(batch.column("samples"), np.uint16, SAMPLES)
+            samples = _rows(batch.column("samples"), np.uint16, SAMPLES)
             tokens = mix(samples.astype(np.uint64) + (np.arange(1, SAMPLES + 1, dtype=np.uint64) << np.uint64(16)))
             row, on = picks(tokens, samples > 0, batch.column("path").to_numpy().view(np.uint64), threshold)
-            yield pa.RecordBatch.from_arrays([pa.array(on.view(np.int64)), pa.array(doc[row]), batch.column("size").take(pa.array(row))],
-                                             ["path", "doc", "above"])
+            yield pa.RecordBatch.from_arrays([pa.array(on.view(np.int64)), *(batch.column(c).take(pa.array(row)) for c in ("doc", "group", "size"))],
+                                             ["path", "doc", "group", "above"])
 
-    paths, leaves = texts.select(F.explode("paths").alias("path"), "doc", F.lit(None).cast("long").alias("above")), None
-    texts = texts.select("doc", "samples")
+    paths, leaves = paths.withColumn("above", F.lit(None).cast("long")), None
     for depth in range(1, MAX_DEPTH + 1):
-        # Checkpointed, so that adaptive execution can split the join on a full bucket.
-        counts = materialize(paths.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"))
-        paths = materialize(paths.join(counts, "path"))
+        # Stored, so that adaptive execution can split the join on a full bucket.
+        counts = stored(paths.groupBy("path").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high")).where(
+            "low < high").drop("low", "high"))
+        paths = stored(paths.join(counts, "path"))
         # A bucket that kept most of the one above holds copies, which no split takes apart.
         crowded = (F.col("size") > SMALL_BUCKET) & F.coalesce(F.col("size") < 0.5 * F.col("above"), F.lit(True)) & (depth < MAX_DEPTH)
         done = paths.where(~crowded)
         leaves = done if leaves is None else leaves.unionByName(done)
         if paths.where(crowded).isEmpty():
             break
-        paths = paths.where(crowded).select("path", "doc", "size").join(texts, "doc").mapInArrow(
-            split, "path long, doc long, above long").distinct()
-    tasks = in_blocks(leaves, "path", "size", "doc").select("task", "side", "doc").join(texts, "doc")
-    return tasks.select("task", "side", "doc", "samples").repartition("task").sortWithinPartitions("task").mapInArrow(
+        paths = paths.where(crowded).select("path", "doc", "group", "size").join(texts, "doc").mapInArrow(
+            split, "path long, doc long, group long, above long").distinct()
+    tasks = in_blocks(leaves, "path", "size", "doc").select("task", "side", "doc", "group").join(texts, "doc")
+    return tasks.select("task", "side", "doc", "group", "samples").repartition("task").sortWithinPartitions("task").mapInArrow(
         _compare_samples(threshold), "a long, b long")
 
 
@@ -267,8 +269,12 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # Documents with equal sets are compared once, as the first of them.
     groups = materialize(rows.groupBy("same").agg(
         F.min("doc").alias("first"), F.count("*").alias("copies"), F.first("samples").alias("samples"), F.first("paths").alias("paths")))
-    texts = groups.select(F.col("first").alias("doc"), "samples", "paths")
-    near = materialize(connected_components(_candidates(texts, threshold)))
+    texts = groups.select(F.col("first").alias("doc"), "samples")
+    paths, early = groups.select(F.explode("paths").alias("path"), F.col("first").alias("doc")), F.pmod("path", F.lit(4)) == 0
+    edges = stored(_candidates(texts, paths.where(early).withColumn("group", F.col("doc")), threshold))
+    known = stored(connected_components(edges).select(F.col("node").alias("doc"), F.col("component").alias("group")))
+    paths = paths.where(~early).join(known, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    near = stored(connected_components(edges.unionByName(_candidates(texts, paths, threshold))))
 
     sizes = near.groupBy("component").agg(F.count("*").alias("size"))
     members = near.join(materialize(sizes), "component").join(
@@ -285,7 +291,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     sets = docs.join(members, "doc").select("component", "size", "doc", "copies", "text").mapInArrow(
         shingle, "component long, size long, doc long, copies long, grams binary")
-    links = materialize(in_blocks(sets, "component", "size", "doc").select("task", "side", "doc", "copies", "grams").repartition(
+    links = stored(in_blocks(sets, "component", "size", "doc").select("task", "side", "doc", "copies", "grams").repartition(
         "task").sortWithinPartitions("task").mapInArrow(_compare_sets(threshold), "doc long, links long, near long"))
     classes = connected_components(links.select(F.col("doc").alias("a"), F.col("near").alias("b")))
     found = links.groupBy("doc").agg(F.sum("links").alias("links")).join(
