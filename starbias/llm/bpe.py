@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -27,8 +28,8 @@ from starbias.llm.textbatch import pieces, text_bytes
 WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 SPACE_RUN = re.compile(r" \s|[^\S ] ")
-# Pieces of text that a task remembers, and the length from which none is.
-CACHE_PIECES, LONG_PIECE = 200_000, 64
+# Pieces of text that a task remembers, and their token ids.
+CACHE_PIECES, CACHE_IDS = 200_000, 4_000_000
 # Characters of text that are encoded together.
 TOGETHER = 2_000_000
 NEVER = np.int64(1 << 40)
@@ -58,6 +59,20 @@ def decode(ids: list[int], bytes_of: list[bytes]) -> str:
     return b"".join(map(bytes_of.__getitem__, ids)).decode("utf-8", errors="replace")
 
 
+class Rows(NamedTuple):
+    """Lists of token ids in one array, each given by its start and size."""
+
+    flat: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``rows`` one after another, and the offsets between rows."""
+        sizes = self.sizes[rows]
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        return self.flat[np.repeat(self.starts[rows] - at[:-1], sizes) + np.arange(at[-1])], at
+
+
 class BytePairTokenizer:
     """Encodes as the tokenizer file says, special tokens in a text included."""
 
@@ -104,8 +119,9 @@ class BytePairTokenizer:
             if sound[i]:
                 self.longest.add_word(token.decode("latin-1"), i)
         self.longest.make_automaton()
-        self.numbers = list(range(size))  # one int object per id, however many words hold it
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.byte_ids = np.array([self.id_of[bytes([b])] for b in range(256)])
+        self.known: dict[str, int] = {}  # pieces of text, by their number in ``rows``
+        self.rows = Rows(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))
 
     def _pairs(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank of the merge of each pair (``NEVER`` if there is none) and the merged token."""
@@ -154,12 +170,12 @@ class BytePairTokenizer:
                     heapq.heappush(heap, (m[0], left, m[1], ids[left], ids[after[left]]))
         return [i for i in ids if i >= 0]
 
-    def merge_short(self, words: list[bytes]) -> list[list[int]]:
-        """Exact merging of many short words side by side, one merge per word and step."""
+    def merge_short(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Exact merging of many short words side by side, one merge per word and step; flat ids, and how many."""
         width = max(map(len, words))
         raw = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(-1, width)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        ids = np.array([self.id_of[bytes([b])] for b in range(256)])[raw]
+        ids = self.byte_ids[raw]
         ids[np.arange(width) >= lengths[:, None]] = -1
         ranks = np.full(ids.shape, NEVER)
         ranks[:, :-1] = np.where(ids[:, 1:] >= 0, self._pairs(ids[:, :-1], ids[:, 1:])[0], NEVER)
@@ -181,39 +197,48 @@ class BytePairTokenizer:
                 ranks[n[real], left[real]] = self._pairs(ids[n[real], left[real]], ids[n[real], right[real]])[0]
                 ended = (left >= 0) & ~real
                 ranks[n[ended], left[ended]] = NEVER
-        return [row[:k].tolist() for row, k in zip(out, (out >= 0).sum(axis=1))]
+        return out[out >= 0], (out >= 0).sum(axis=1)
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_words(self, words: list[str]) -> "Rows":
         """Token ids of each word."""
-        if not words:
-            return []
         raw = [w.encode() for w in words]
         # A character that is no byte keeps the words apart.
-        found = np.array(list(self.longest.iter_long("\u0100".join(w.decode("latin-1") for w in raw))), np.int64).reshape(-1, 2)
-        ends = np.cumsum([len(w) + 1 for w in raw])
-        word, ids = np.searchsorted(ends, found[:, 0], side="right"), found[:, 1]
+        found = np.fromiter(chain.from_iterable(self.longest.iter_long("\u0100".join([w.decode("latin-1") for w in raw]))), np.int64).reshape(-1, 2)
+        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
+        word, ids = np.searchsorted(np.cumsum(lengths + 1), found[:, 0], side="right"), found[:, 1]
         inside = np.flatnonzero(word[1:] == word[:-1])
         failed = np.unique(word[inside[~self.compatible(ids[inside], ids[inside + 1])]])
-        bounds, flat = np.searchsorted(word, np.arange(len(raw) + 1)).tolist(), ids.tolist()
-        out = [flat[a:b] for a, b in zip(bounds, bounds[1:])]
-        lengths = np.array([len(raw[i]) for i in failed], np.int64)
+        sizes = np.bincount(word, minlength=len(raw))
+        starts, flat, end = np.cumsum(sizes) - sizes, [ids], len(ids)
+        # Exact ids are put behind the others, and their words point there.
         for low, high in ((0, 8), (8, 12), (12, 20), (20, 40)):
-            some = failed[(lengths > low) & (lengths <= high)].tolist()
-            if some:
-                for i, exact in zip(some, self.merge_short([raw[i] for i in some])):
-                    out[i] = exact
-        for i in failed[lengths > 40].tolist():
-            out[i] = self.merge(raw[i])
-        return out
-
-    def _learn(self, new: set[str]) -> dict[str, tuple[int, ...]]:
-        """Token ids of pieces of text that each begin a word and end one."""
-        pieces = list(new)
-        words = [WORDS.findall(p) for p in pieces]
-        distinct = list(dict.fromkeys(chain.from_iterable(words)))
-        ids = dict(zip(distinct, self.encode_words(distinct)))
-        number = self.numbers.__getitem__
-        return {p: tuple(map(number, chain.from_iterable(map(ids.__getitem__, w)))) for p, w in zip(pieces, words)}
+            some = failed[(lengths[failed] > low) & (lengths[failed] <= high)]
+            if len(some):
+                exact, sizes[some] = self.merge_short([raw[i] for i in some.tolist()])
+                starts[some] = end + np.cumsum(sizes[some]) - sizes[some]
+                flat.append(exact)
+                end += len(exact)
+        for i in failed[lengths[failed] > 40].tolist():
+            flat.append(np.array(self.merge(raw[i])))
+            starts[i], sizes[i] = end, len(flat[-1])
+            end += len(flat[-1])
+        return Rows(np.concatenate(flat).astype(np.int32), starts, sizes)
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the token ids of pieces of text that each begin a word and end one."""
+        # Letters after at most one space are one word of the split pattern.
+        single = [p for p in new if p.isalpha() or p[1:].isalpha() and p[0] == " "]
+        others = list(new.difference(single))
+        words = [WORDS.findall(p) for p in others]
+        numbers = {w: i for i, w in enumerate(dict.fromkeys(chain(single, chain.from_iterable(words))))}
+        found = self.encode_words(list(numbers))
+        ids, at = found.take(np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int64))
+        ends = at[np.cumsum([0, *map(len, words)])]
+        self.known.update(zip(chain(single, others), range(len(self.known), len(self.known) + len(new))))
+        old = len(self.rows.flat)
+        self.rows = Rows(np.concatenate([self.rows.flat, found.flat, ids]),
+                         np.concatenate([self.rows.starts, found.starts[:len(single)] + old, ends[:-1] + old + len(found.flat)]),
+                         np.concatenate([self.rows.sizes, found.sizes[:len(single)], np.diff(ends)]))
 
     def _pieces(self, text: str) -> list[str]:
         """A text cut before single spaces, where no word of the split pattern goes across.
@@ -225,8 +250,8 @@ class BytePairTokenizer:
         first, *others = text.split(" ")
         return [first, *map(" ".__add__, others)]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text. Pieces not met before are encoded together."""
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, and the offsets between texts. Pieces not met before are encoded together."""
         cut: list[list[str]] = []
         for text in texts:
             if self.special_pattern and any(s in text for s in self.special):
@@ -234,19 +259,15 @@ class BytePairTokenizer:
                 cut.append([x for p in parts for x in ([p] if p in self.special else self._pieces(p))])
             else:
                 cut.append(self._pieces(text))
-        if len(self.known) > CACHE_PIECES:
-            self.known.clear()
-        known = self.known
-        if not known:
-            known |= {s: (i,) for s, i in self.special.items()}
-        new = set(chain.from_iterable(cut)).difference(known)
-        found = self._learn(new)
-        known |= found
-        out = [np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32) for pieces in cut]
-        for piece in found:
-            if len(piece) > LONG_PIECE:
-                del known[piece]
-        return out
+        if not self.known or len(self.known) > CACHE_PIECES or len(self.rows.flat) > CACHE_IDS:
+            special = np.array(list(self.special.values()), np.int32)
+            self.known = {s: i for i, s in enumerate(self.special)}
+            self.rows = Rows(special, np.arange(len(special)), np.ones(len(special), np.int64))
+        new = set(chain.from_iterable(cut)).difference(self.known)
+        if new:
+            self._learn(new)
+        ids, at = self.rows.take(np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64))
+        return ids, at[np.cumsum([0, *map(len, cut)])]
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -263,10 +284,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", into:
         tokenizer = BytePairTokenizer(spec.value)  # goes with the task, so idle workers stay small
         for texts in batches:
             _, offsets = text_bytes(texts)
-            ids = [i for a, b in pieces(offsets, TOGETHER)
-                   for i in tokenizer.encode([t or "" for t in texts[a:b].to_pylist()])]
-            ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+            coded = [tokenizer.encode([t or "" for t in texts[a:b].to_pylist()]) for a, b in pieces(offsets, TOGETHER)]
+            sizes = np.concatenate([[0], *(np.diff(at) for _, at in coded)])
+            yield pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in coded)]))
 
     return docs.withColumn(into, encode(F.col(text)))
 
