@@ -126,7 +126,7 @@ class Trie:
         """Counts and numbers of followers of words, and for each follower its quantised share."""
         place = self.words.find(word_keys(words))
         known = place >= 0
-        counts, followers = np.zeros(len(words), np.uint64), np.zeros(len(words), np.uint64)
+        counts, followers = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         counts[known], followers[known] = self.counts[place[known]], self.followers[place[known]]
         share = np.full(len(next_), NONE, np.uint16)
         asked = np.flatnonzero(known[owner])
@@ -138,22 +138,34 @@ class Trie:
 class Chunk:
     """Texts as numbers of distinct words, and their distinct pairs of a word and its follower."""
 
-    def __init__(self, words: bytes, texts: list[bytes]):
-        self.words = np.frombuffer(words, np.uint64)  # sorted
-        self.tokens = np.frombuffer(b"".join(texts), np.int32)
-        self.at = np.cumsum([0, *(len(t) // 4 for t in texts)])
+    def __init__(self, texts: list[bytes], width: int):
+        sizes = [len(t) // width for t in texts]
+        self.at = np.cumsum([0, *sizes])
+        self.tokens = wide(b"".join(texts), width)
+        self.kinds = int(self.tokens.max()) + 1
         before = np.roll(self.tokens, 1)
-        before[self.at[:-1]] = np.searchsorted(self.words, END)  # a text's end
-        pairs, self.pair = np.unique(before.astype(np.int64) * len(self.words) + self.tokens, return_inverse=True)
-        self.first, self.second = np.divmod(pairs, len(self.words))
+        before[self.at[:-1]] = self.tokens[-1]  # a text's end
+        pairs, self.pair = np.unique(before * self.kinds + self.tokens, return_inverse=True)
+        self.first, self.second = np.divmod(pairs, self.kinds)
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Chunk, np.ndarray]]:
-    """Number, texts and learnt flags of each chunk of a partition, whose rows are together."""
-    rows = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("chunk", "learnt", "tokens", "words"))))
+def narrow(numbers: np.ndarray, width: int) -> bytes:
+    """Numbers as their ``width`` lower bytes."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width].tobytes()
+
+
+def wide(data: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 4), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return out.view("<u4").ravel().astype(np.int64)
+
+
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Chunk, np.ndarray, np.ndarray]]:
+    """Number, texts, sorted words and learnt flags of each chunk of a partition, whose rows are together."""
+    rows = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("chunk", "learnt", "tokens", "width", "words"))))
     for number, own in groupby(rows, key=lambda r: r[0]):
-        _, learnt, texts, words = zip(*own)
-        yield number, Chunk(next(w for w in words if w is not None), texts), np.array(learnt, bool)
+        _, learnt, texts, width, words = zip(*own)
+        yield number, Chunk(texts, width[0]), np.frombuffer(next(w for w in words if w is not None), np.uint64), np.array(learnt, bool)
 
 
 def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -178,10 +190,11 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
         def numbered() -> pa.RecordBatch:
             rows = pa.concat_batches([r for r, _, _ in held])
             words, place = np.unique(np.concatenate([w for _, w, _ in held]), return_inverse=True)
-            ends = np.cumsum([0, *np.concatenate([np.diff(at) for _, _, at in held])]) * 4
-            texts = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(place.astype(np.int32))])
-            return pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array([chunk] * len(rows), pa.int64()), texts,
-                                               pa.array([words.tobytes()] + [None] * (len(rows) - 1), pa.binary())], ["key", "learnt", "chunk", "tokens", "words"])
+            width = 3 if len(words) < 1 << 24 else 4
+            ends = np.cumsum([0, *np.concatenate([np.diff(at) for _, _, at in held])]) * width
+            texts = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(narrow(place, width))])
+            return pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array([chunk] * len(rows), pa.int64()), texts, pa.array([width] * len(rows), pa.int32()),
+                                               pa.array([words.tobytes()] + [None] * (len(rows) - 1), pa.binary())], ["key", "learnt", "chunk", "tokens", "width", "words"])
 
         for batch in batches:
             data, offsets = text_bytes(batch.column(2))
@@ -195,18 +208,18 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
         if held:
             yield numbered()
 
-    texts = materialize(docs.mapInArrow(number, f"key {kind}, learnt boolean, chunk long, tokens binary, words binary"))
+    texts = materialize(docs.mapInArrow(number, f"key {kind}, learnt boolean, chunk long, tokens binary, width int, words binary"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, chunk, flags in chunks(batches):
-            n = np.bincount(chunk.tokens, weights=np.repeat(flags, np.diff(chunk.at)), minlength=len(chunk.words)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(chunk.words[n > 0].view(np.int64)), pa.array(n[n > 0])], ["word", "n"])
+        for _, chunk, words, flags in chunks(batches):
+            n = np.bincount(chunk.tokens, weights=np.repeat(flags, np.diff(chunk.at)), minlength=len(words)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(words[n > 0].view(np.int64)), pa.array(n[n > 0])], ["word", "n"])
 
-    narrow = texts.select("chunk", "learnt", "tokens", "words")
-    tries = max(1, math.ceil((texts.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0) / 4 / together))
+    numbers = texts.drop("key")
+    tries = max(1, math.ceil((texts.agg(F.sum(F.octet_length("tokens") / F.col("width"))).first()[0] or 0) / together))
     # At most twice as many words as there are tries are so frequent that one trie can't hold their followers.
     frequent = F.when(F.col("n") > together // 2, F.struct("word", "n"))
-    total, distinct, frequent = narrow.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).agg(
+    total, distinct, frequent = numbers.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.collect_list(frequent)).first()
     totals = {r.word % (1 << 64): r.n for r in frequent}
     totals_sent = spark.sparkContext.broadcast(totals)
@@ -214,49 +227,49 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A chunk's pairs as words with their followers, in a row for each trie."""
         common = np.array(sorted(totals_sent.value), np.uint64)
-        for number, chunk, flags in chunks(batches):
+        for number, chunk, words, flags in chunks(batches):
             counts = np.bincount(chunk.pair, weights=np.repeat(flags, np.diff(chunk.at)), minlength=len(chunk.first)).astype(np.uint32)
-            next_ = (chunk.words >> np.uint64(32)).astype(np.uint32)[chunk.second]
-            trie = (chunk.words >> np.uint64(32)) * np.uint64(tries) >> np.uint64(32)
+            next_ = (words >> np.uint64(32)).astype(np.uint32)[chunk.second]
+            trie = (words >> np.uint64(32)) * np.uint64(tries) >> np.uint64(32)
             # Words are in the order of their hashes, and so are followers; a frequent word stands alone.
-            alone = np.isin(chunk.words, common)
+            alone = np.isin(words, common)
             bounds = np.flatnonzero(np.concatenate([[True], (trie[1:] != trie[:-1]) | alone[1:] | alone[:-1], [True]]))
-            at, rows = np.searchsorted(chunk.first, np.arange(len(chunk.words) + 1)), []
+            at, rows = np.searchsorted(chunk.first, np.arange(len(words) + 1)), []
             for w, end in zip(bounds.tolist(), bounds[1:].tolist()):
-                parts = 1 + totals_sent.value[int(chunk.words[w])] * 2 // together if alone[w] else 1
+                parts = 1 + totals_sent.value[int(words[w])] * 2 // together if alone[w] else 1
                 cuts = at[w] + np.searchsorted(next_[at[w]:at[end]], np.arange(1, parts) * (1 << 32) // parts) if parts > 1 else []
                 for part, (a, b) in enumerate(zip([at[w], *cuts], [*cuts, at[end]])):
                     sizes = np.diff(at[w:end + 1]) if parts == 1 else np.array([b - a])
-                    rows.append((int(trie[w] + part) % tries, number, int(a), *(x.tobytes() for x in (
-                        chunk.words[w:end], sizes.astype(np.int32), next_[a:b], counts[a:b]))))
+                    rows.append((int(trie[w] + part) % tries, number, int(a), w, *(x.tobytes() for x in (
+                        words[w:end], sizes.astype(np.int32), next_[a:b], counts[a:b]))))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], SENT)
 
-    SENT = ["trie", "chunk", "place", "words", "sizes", "next", "counts"]
-    sent = narrow.mapInArrow(send, "trie long, chunk long, place long, words binary, sizes binary, next binary, counts binary")
+    SENT = ["trie", "chunk", "place", "word", "words", "sizes", "next", "counts"]
+    sent = numbers.mapInArrow(send, "trie long, chunk long, place long, word long, words binary, sizes binary, next binary, counts binary")
 
     def ask(rows: pa.Table) -> pa.Table:
-        words, sizes, next_, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in zip(SENT[3:], (np.uint64, np.int32, np.uint32, np.uint32)))
+        words, sizes, next_, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in zip(SENT[4:], (np.uint64, np.int32, np.uint32, np.uint32)))
         owner = np.repeat(np.arange(len(words)), sizes)
         trie = Trie(words, owner, next_, counts, totals_sent.value)
         word_at, pair_at, out = 0, 0, []
-        for chunk, place, own, followers in zip(*(rows[c].to_pylist() for c in ("chunk", "place", "words", "next"))):
+        for chunk, place, word, own, followers in zip(*(rows[c].to_pylist() for c in ("chunk", "place", "word", "words", "next"))):
             w, p = word_at + len(own) // 8, pair_at + len(followers) // 4
-            out.append((chunk, place, own, *(x.tobytes() for x in trie.answer(words[word_at:w], owner[pair_at:p] - word_at, next_[pair_at:p]))))
+            out.append((chunk, place, word, *(x.tobytes() for x in trie.answer(words[word_at:w], owner[pair_at:p] - word_at, next_[pair_at:p]))))
             word_at, pair_at = w, p
         return pa.table([pa.array(x) for x in zip(*out)], ANSWER)
 
-    ANSWER = ["chunk", "place", "words", "counts", "followers", "share"]
-    answers = sent.groupBy("trie").applyInArrow(ask, "chunk long, place long, words binary, counts binary, followers binary, share binary")
+    ANSWER = ["chunk", "place", "word", "counts", "followers", "share"]
+    answers = sent.groupBy("trie").applyInArrow(ask, "chunk long, place long, word long, counts binary, followers binary, share binary")
     unseen = total + distinct + 1
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk = Chunk(next(w for w in rows["words"].to_pylist() if w is not None), rows["tokens"].to_pylist())
-        answers = answers.sort_by("place")
-        words, counts, followers = (np.frombuffer(b"".join(answers[c].to_pylist()), np.uint64) for c in ("words", "counts", "followers"))
+        chunk, answers = Chunk(rows["tokens"].to_pylist(), rows["width"][0].as_py()), answers.sort_by("place")
+        counts, followers = (answers[c].to_pylist() for c in ("counts", "followers"))
+        place = np.concatenate([w + np.arange(len(c) // 8) for w, c in zip(answers["word"].to_pylist(), counts)])
         share = DECODED[np.frombuffer(b"".join(answers["share"].to_pylist()), np.uint16)]
-        place, n, kinds = np.searchsorted(chunk.words, words), np.zeros(len(chunk.words)), np.zeros(len(chunk.words))
-        np.maximum.at(n, place, counts)
-        np.add.at(kinds, place, followers)  # of a frequent word from several tries
+        n, kinds = np.zeros(chunk.kinds), np.zeros(chunk.kinds)
+        np.maximum.at(n, place, np.frombuffer(b"".join(counts), np.int64))
+        np.add.at(kinds, place, np.frombuffer(b"".join(followers), np.int64))  # of a frequent word from several tries
         alone = (n + 1) / unseen
         rest = np.where(n > 0, np.minimum(DISCOUNT * kinds / np.maximum(n, 1), 1), 1)
         pair = np.log10(np.minimum(share + rest[chunk.first] * alone[chunk.second], 1))
@@ -264,6 +277,6 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
         sums = [np.bincount(text, weights=x, minlength=len(rows)) for x in ((n > 0)[chunk.tokens], np.log10(alone)[chunk.tokens], pair[chunk.pair])]
         return pa.table({"key": rows["key"], "n_tokens": np.diff(chunk.at), "n_known": sums[0].astype(np.int64), "word_score": sums[1], "score": sums[2]})
 
-    scored = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    scored = texts.select("key", "chunk", "tokens", "width").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         score, f"key {kind}, n_tokens long, n_known long, word_score double, score double")
     return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "word_score", "score")
