@@ -84,13 +84,12 @@ def first_day_reviews(reviews: DataFrame, a: str = "US", b: str = "UK",
                       lo: int = LO_REVIEWS, hi: int = HI_REVIEWS) -> DataFrame:
     """Every review of a candidate product written on its first review day in its market."""
     two = reviews.where(F.col("marketplace").isin(a, b))
-    # Checkpointed, so that adaptive execution can split a best-seller's reviews.
-    cands = materialize(herding_candidates(reviews, a, b, lo, hi).select("product_id"))
-    of_cands = two.join(cands, "product_id", "left_semi")
-    firsts = (of_cands.groupBy("marketplace", "product_id")
-              .agg(F.min("review_date").alias("review_date")))
-    # Joining on the day as well spreads a best-seller's reviews over many join keys.
-    return (of_cands.join(firsts, ["marketplace", "product_id", "review_date"], "left_semi")
+    products = materialize(day_sums(two).groupBy("marketplace", "product_id").agg(
+        F.sum("_rows").alias("_n"), F.min("review_date").alias("review_date")))
+    cands = products.groupBy("product_id").agg(F.count_if((F.col("_n") > lo) & (F.col("_n") < hi)).alias("_fit")).where("_fit = 2")
+    # Checkpointed, so that adaptive execution can split the reviews of a busy first day.
+    firsts = materialize(products.join(cands, "product_id", "left_semi").drop("_n"))
+    return (two.join(firsts, ["marketplace", "product_id", "review_date"], "left_semi")
             .select("marketplace", "product_id", "review_id", "star_rating", "review_date"))
 
 
@@ -319,8 +318,9 @@ ID_PREFIX = 3
 
 
 def _sequenced(dated: DataFrame) -> DataFrame:
-    """Dated reviews with ``seq`` (position in (day, id) order per market and product)
-    and running sums ``_cum_sum``, ``_cum_rated`` of the ratings up to that position.
+    """Dated reviews with ``seq`` (position in (day, id) order per market and product),
+    running sums ``_cum_sum``, ``_cum_rated`` of the ratings up to that position, and
+    ``_first``, the rating of number 1.
 
     Offsets come from small tables: per-slot counts, cumulated over the product's days
     (a window over at most one row per day) and over a day's id prefixes (at most one
@@ -331,11 +331,12 @@ def _sequenced(dated: DataFrame) -> DataFrame:
     rows = dated.select(*key, "review_date", "review_id", "star_rating",
                         F.substring("review_id", 1, ID_PREFIX).alias("_pfx"))
     slots = rows.groupBy(*key, "review_date", "_pfx").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("star_rating").alias("_s"), F.count("star_rating").alias("_r"))
+        F.count(F.lit(1)).alias("_n"), F.sum("star_rating").alias("_s"), F.count("star_rating").alias("_r"),
+        F.min_by("star_rating", "review_id").alias("_f"))
     days = slots.groupBy(*key, "review_date").agg(
-        F.sum("_n").alias("_dn"), F.sum("_s").alias("_ds"), F.sum("_r").alias("_dr"))
+        F.sum("_n").alias("_dn"), F.sum("_s").alias("_ds"), F.sum("_r").alias("_dr"), F.min_by("_f", "_pfx").alias("_df"))
     before_day = Window.partitionBy(*key).orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*key, "review_date", *[
+    days = days.select(*key, "review_date", F.first("_df").over(before_day.rowsBetween(Window.unboundedPreceding, 0)).alias("_first"), *[
         F.coalesce(F.sum(c).over(before_day), F.lit(0)).alias(f"{c}_before") for c in ("_dn", "_ds", "_dr")])
     before_slot = (Window.partitionBy(*key, "review_date").orderBy("_pfx")
                    .rowsBetween(Window.unboundedPreceding, -1))
@@ -349,7 +350,7 @@ def _sequenced(dated: DataFrame) -> DataFrame:
             .withColumn("_r_in", F.count("star_rating").over(upto)))
     joined = rows.join(slots, [*key, "review_date", "_pfx"], "inner")
     return joined.select(
-        *key, "review_id", "review_date", "star_rating",
+        *key, "review_id", "review_date", "star_rating", "_first",
         (F.col("_dn_before") + F.col("_n_before") + F.col("_pos")).cast("int").alias("seq"),
         (F.col("_ds_before") + F.col("_s_before") + F.col("_s_in")).alias("_cum_sum"),
         (F.col("_dr_before") + F.col("_r_before") + F.col("_r_in")).alias("_cum_rated"))
@@ -370,15 +371,15 @@ def running_mean_rating(reviews: DataFrame) -> DataFrame:
     """
     key = ["marketplace", "product_id"]
     dated = reviews.where(F.col("review_date").isNotNull() & F.col("marketplace").isNotNull())
-    seqd = _sequenced(dated)
-    firsts = seqd.where(F.col("seq") == 1).select(
-        *key, F.col("_cum_sum").alias("_first_sum"), F.col("_cum_rated").alias("_first_rated"))
-    after = seqd.where(F.col("seq") > 1).join(firsts, key, "inner")
-    rated = F.col("_cum_rated") - F.col("_first_rated")
-    return after.select(
-        *key, "review_id", "review_date", "seq",
-        F.when(rated > 0, (F.col("_cum_sum") - F.col("_first_sum")).cast("double") / rated)
-        .alias("running_mean"))
+    # The first review's rating comes with the day sums, so no review is joined on its product.
+    rated = F.col("_cum_rated") - F.col("_first").isNotNull().cast("int")
+    total = F.col("_cum_sum") - F.coalesce("_first", F.lit(0))
+    return _sequenced(dated).where(F.col("seq") > 1).select(
+        *key, "review_id", "review_date", "seq", F.when(rated > 0, total.cast("double") / rated).alias("running_mean"))
+
+
+# Watched products up to this number are broadcast to the reviews, more are joined by shuffle.
+FEW_PRODUCTS = 100_000
 
 
 def herding_trajectory(reviews: DataFrame, diffs: DataFrame, watched_ids: DataFrame,
@@ -386,9 +387,9 @@ def herding_trajectory(reviews: DataFrame, diffs: DataFrame, watched_ids: DataFr
     """Running mean ratings in both markets of watched herding products, with their gaps."""
     # Checkpointed, so that adaptive execution can split a watched best-seller's reviews.
     products = materialize(diffs.join(watched_ids.select("product_id").distinct(), "product_id", "left_semi"))
-    two = reviews.where(F.col("marketplace").isin(a, b)).join(products.select("product_id"),
-                                                              "product_id", "left_semi")
-    traj = running_mean_rating(two)
-    return traj.join(products, "product_id", "inner").select(
+    if products.limit(FEW_PRODUCTS + 1).count() <= FEW_PRODUCTS:
+        products = F.broadcast(products)
+    two = reviews.where(F.col("marketplace").isin(a, b)).join(products, "product_id", "left_semi")
+    return running_mean_rating(two).join(products, "product_id").select(
         "product_id", "marketplace", "review_id", "review_date", "seq", "running_mean",
         "first_diff", "avg_diff")

@@ -105,8 +105,25 @@ def overlap_reviews_by_title(reviews: DataFrame, a: str = "US", b: str = "UK") -
 
 
 def overlap_product_profile(reviews: DataFrame, a: str = "US", b: str = "UK") -> DataFrame:
-    """Per market and product, the profile over the shared period only."""
-    return product_profile(overlap_reviews(reviews, a, b), by_title=False)
+    """Per market and product, the profile over the shared period only.
+
+    Works on day-level sums, so a best-seller contributes a row per day and market to the join
+    with the shared start dates.
+    """
+    rating, in_a = F.col("star_rating"), F.col("marketplace") == a
+    days = materialize(reviews.where(F.col("marketplace").isin(a, b)).groupBy("marketplace", "product_id", "review_date").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(rating).alias("_sum"), F.sum(rating * rating).alias("_squares"), F.count(rating).alias("_cnt")))
+    starts = (days.groupBy("product_id").agg(F.count_if(in_a).alias("_a"), F.count_if(~in_a).alias("_b"),
+                                             F.min(F.when(in_a, F.col("review_date"))).alias("_fa"),
+                                             F.min(F.when(~in_a, F.col("review_date"))).alias("_fb"))
+              .where("_a > 0 and _b > 0").select("product_id", F.greatest("_fa", "_fb").alias("start_date")))
+    sums = (days.join(starts, "product_id").where(F.col("review_date") >= F.col("start_date")).groupBy("marketplace", "product_id").agg(
+        F.sum("_rows").alias("n_reviews"), F.min("review_date").alias("first_date"),
+        *[F.sum(c).cast("double").alias(c) for c in ("_sum", "_squares", "_cnt")]))
+    total, n = F.col("_sum"), F.col("_cnt")
+    spread = F.greatest(n * F.col("_squares") - total * total, F.lit(0.0)) / (n * (n - 1))
+    return sums.select("marketplace", "product_id", F.try_divide(total, n).alias("rating"), "n_reviews", "first_date",
+                       F.when(n > 1, F.sqrt(spread)).alias("std_rating"))
 
 
 def market_mean_rating(overlap_profile: DataFrame, by: Sequence[str] = ("marketplace",)) -> DataFrame:

@@ -212,6 +212,19 @@ def test_running_mean_skips_the_first_review(spark):
     assert [r.running_mean for r in rows] == pytest.approx([4, 3.5, 3.666667, 4, 4], abs=1e-6)
 
 
+def test_trajectory_of_watched_products(spark, monkeypatch):
+    reviews = _herding_input(spark)
+    reviews = reviews.union(reviews.replace("P", "Q", "product_id").selectExpr("marketplace", "product_id", "review_id || 'Q'", "star_rating", "review_date"))
+    watched = spark.createDataFrame([("P",), ("P",), ("unknown",)], "product_id string")
+    want = {("US", s): (r, 2.5, 1.0) for s, r in zip(range(2, 7), [4, 3.5, 11 / 3, 4, 4])} | {
+        ("UK", s): (r, 2.5, 1.0) for s, r in zip(range(2, 7), [3, 3, 8 / 3, 3, 3])}
+    for few in (herding.FEW_PRODUCTS, 0):
+        monkeypatch.setattr(herding, "FEW_PRODUCTS", few)
+        rows = herding.herding_trajectory(reviews, herding.herding_diffs(reviews), watched).collect()
+        assert {r.product_id for r in rows} == {"P"} and len(rows) == 10
+        assert {(r.marketplace, r.seq): (pytest.approx(r.running_mean), r.first_diff, r.avg_diff) for r in rows} == want
+
+
 def test_regression_and_correlation_edge_cases(spark):
     planted = spark.createDataFrame([(-2.0, -1.0), (0.0, 0.0), (2.0, 1.0)], "first_diff double, avg_diff double")
     r = herding.herding_regression(planted).first()

@@ -33,3 +33,15 @@ def test_curation_reads_only_the_columns_it_needs(spark, data_root):
     plan = queries.product_ratings(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     read = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "review_body" not in read and "product_title" not in read
+
+
+@pytest.mark.parametrize("name", ["running_mean_rating", "first_day_reviews"])
+def test_reviews_are_joined_on_their_day_too(spark, data_root, name):
+    """So a best-seller's reviews don't meet in one task."""
+    joins = [line for line in _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001")).splitlines()
+             if re.search(r"(SortMerge|ShuffledHash)Join ", line)]
+    assert all("review_date" in line for line in joins)
+
+
+def test_overlap_profiles_join_day_sums_only(spark, data_root):
+    assert "star_rating" not in _plan(queries.overlap_product_profile(spark, f"{data_root}/sf0.001"))

@@ -27,7 +27,8 @@ def test_query_matches_reference_on_dirty_data(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", ["typed_reviews", "corrected_product_ratings", "market_pair_report",
-                                  "herding_by_band", "category_report", "running_mean_rating"])
+                                  "herding_by_band", "category_report", "running_mean_rating", "herding_trajectory",
+                                  "first_day_reviews", "overlap_product_profile", "market_box_stats"])
 def test_headline_queries_match_reference_at_sf001(spark, data_root, name):
     data_dir = f"{data_root}/sf0.01"
     assert diff(_query(name)(spark, data_dir), duck(data_dir), QUERY_FUNCS[name]) == ""
