@@ -28,6 +28,8 @@ SHARED_SEEDS = 4
 MIN_SCORE = 0.5
 # Items are sent to the executors in blocks of about this many characters, one after the other.
 BLOCK_CHARS = 20_000_000
+# Places of seeds in items that are looked at together.
+HITS = 1_000_000
 # Cells of an alignment table that are filled at once.
 CELLS = 4_000_000
 
@@ -54,6 +56,8 @@ class Seeds:
         self.item, self.place = item[order], place[order]
         self.grams, first = np.unique(grams[order], return_index=True)
         self.bounds = np.append(first, len(grams))
+        # Places go by seed, then by item.
+        self.order = np.repeat(np.arange(len(first)), np.diff(self.bounds)) * len(self.starts) + self.item
         self.maybe = np.zeros(1 << 22, dtype=bool)
         self.maybe[self.grams >> np.uint64(42)] = True
 
@@ -66,6 +70,18 @@ class Seeds:
         same = self.grams[number] == grams[at]
         return at[same], number[same]
 
+    def portions(self, found: np.ndarray) -> list[tuple[int, int]]:
+        """Ranges of items in which the seeds ``found`` have about ``HITS`` places at most."""
+        times = np.bincount(found, minlength=len(self.grams))
+        hits = np.bincount(self.item, np.repeat(times, np.diff(self.bounds)), len(self.starts) - 1)
+        portion = (np.cumsum(hits) // HITS).astype(np.int64)
+        edges = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(hits)]
+        return list(zip(edges, edges[1:])) if len(found) else []
+
+    def postings(self, number: np.ndarray, item: int) -> np.ndarray:
+        """For each seed of ``number``, its first place in ``item`` or a later one."""
+        return np.searchsorted(self.order, number * len(self.starts) + item)
+
     def keep_rarest(self, frequency: np.ndarray, min_score: float) -> None:
         """Drop each item's most common seeds, as many as ``min_score`` allows, and those in no text."""
         of = np.repeat(np.arange(len(self.grams)), np.diff(self.bounds))
@@ -113,20 +129,32 @@ def align(windows: np.ndarray, items: np.ndarray) -> np.ndarray:
     return best
 
 
-def _search(words: np.ndarray, starts: np.ndarray, seeds: Seeds) -> pd.DataFrame:
-    """(doc, item, score) for the texts of a batch that share enough seeds with an item."""
+def _search(words: np.ndarray, starts: np.ndarray, seeds: Seeds) -> Iterator[pd.DataFrame]:
+    """(doc, item, score) for the texts of a batch that share enough seeds with an item.
+
+    Each table holds other items than the ones before it, so a seed that many items share
+    never has all its hits in memory.
+    """
     at, number = seeds.find(ngram_hashes(words, SEED_WORDS))
     doc = np.searchsorted(starts, at, side="right") - 1
     inside = starts[1:][doc] - at >= SEED_WORDS
     at, number, doc = at[inside], number[inside], doc[inside]
-    # Every place of the seed in the items is a hit.
-    many = np.diff(seeds.bounds)[number]
-    hit = np.repeat(np.arange(len(at)), many)
-    posting = seeds.bounds[number][hit] + np.arange(len(hit)) - np.repeat(np.cumsum(many) - many, many)
-    item, shift = seeds.item[posting], at[hit] - starts[doc[hit]] - seeds.place[posting]
+    for first, last in seeds.portions(number):
+        # Every place of the seed in these items is a hit.
+        begin, end = seeds.postings(number, first), seeds.postings(number, last)
+        many = end - begin
+        hit = np.repeat(np.arange(len(at)), many)
+        posting = begin[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(many) - many, many)
+        item, shift = seeds.item[posting], at[hit] - starts[doc[hit]] - seeds.place[posting]
+        yield _aligned(words, starts, seeds, doc[hit], item, shift)
+
+
+def _aligned(words: np.ndarray, starts: np.ndarray, seeds: Seeds, doc: np.ndarray, item: np.ndarray,
+             shift: np.ndarray) -> pd.DataFrame:
+    """Best score of each document and item with enough hits; ``shift`` is where a hit puts the item's begin."""
     length = np.diff(seeds.starts)[item]
     # Hits that begin the item within the same stretch of the document share a window.
-    spots = spots_of(doc[hit], item, shift // length, seeds.needed)
+    spots = spots_of(doc, item, shift // length, seeds.needed)
     length = np.diff(seeds.starts)[spots[:, 1]]
     order = np.argsort(length, kind="stable")
     spots, length = spots[order], length[order]
@@ -196,12 +224,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
             for batch in batches:
                 _, offsets = text_bytes(batch.column(1))
                 for a, b in pieces(offsets):
-                    hits = _search(*normal_words(batch.column(1), a, b), rare.value)
-                    hits = hits[hits["score"] >= min_score]
-                    if len(hits):
-                        yield pa.RecordBatch.from_arrays(
-                            [batch.column(0).take(pa.array(hits["doc"] + a)), ids.take(pa.array(hits["item"])),
-                             pa.array(hits["score"])], [key, item_key, "score"])
+                    for hits in _search(*normal_words(batch.column(1), a, b), rare.value):
+                        hits = hits[hits["score"] >= min_score]
+                        if len(hits):
+                            yield pa.RecordBatch.from_arrays(
+                                [batch.column(0).take(pa.array(hits["doc"] + a)), ids.take(pa.array(hits["item"])),
+                                 pa.array(hits["score"])], [key, item_key, "score"])
 
         part = docs.mapInArrow(search, f"`{key}` {id_type.simpleString()}, `{item_key}` {item_type.simpleString()}, score double")
         found = part if found is None else found.unionByName(part)

@@ -106,9 +106,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     """(``key``, n_bytes, n_removed, n_spans, kept) for every row; ``kept`` is the rest as bytes.
 
     Texts are judged as they came, as UTF-8 bytes, so all copies of a passage go. ``n_spans``
-    counts the removed runs. Null texts are empty; texts under ``length`` bytes lose nothing. Keys
-    should be unique: rows with equal keys are taken for one text. Other columns are left out.
+    counts the removed runs. Null texts are empty; texts under ``length`` bytes lose nothing. Rows
+    with equal keys or none are texts of their own. Other columns are left out.
     """
+    if not docs.groupBy(F.col(key).alias("doc")).agg(F.count("*").alias("n")).where("n > 1 or doc is null").isEmpty():
+        # Numbers tell the rows apart; the checkpoint keeps them the same whenever they are read.
+        numbered = materialize(docs.select(
+            F.monotonically_increasing_id().alias("row"), F.col(key).alias("doc"), F.col(text).alias("text")))
+        rest = remove_repeats(numbered, "row", "text", length)
+        return numbered.select("row", "doc").join(rest, "row").select(
+            F.col("doc").alias(key), "n_bytes", "n_removed", "n_spans", "kept")
     kind = docs.schema[key].dataType.simpleString()
     docs = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
     gram = min(GRAM, length)
