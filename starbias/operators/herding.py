@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starbias.operators.markets import listed_market_pairs
@@ -319,8 +319,8 @@ ID_PREFIX = 3
 
 def _sequenced(dated: DataFrame) -> DataFrame:
     """Dated reviews with ``seq`` (position in (day, id) order per market and product),
-    running sums ``_cum_sum``, ``_cum_rated`` of the ratings up to that position, and
-    ``_first``, the rating of number 1.
+    running sums ``_cum_sum``, ``_cum_rated`` of the ratings up to that position,
+    ``_first``, the rating of number 1, and ``_day_rated``, the ratings of the first day.
 
     Offsets come from small tables: per-slot counts, cumulated over the product's days
     (a window over at most one row per day) and over a day's id prefixes (at most one
@@ -336,7 +336,8 @@ def _sequenced(dated: DataFrame) -> DataFrame:
     days = slots.groupBy(*key, "review_date").agg(
         F.sum("_n").alias("_dn"), F.sum("_s").alias("_ds"), F.sum("_r").alias("_dr"), F.min_by("_f", "_pfx").alias("_df"))
     before_day = Window.partitionBy(*key).orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*key, "review_date", F.first("_df").over(before_day.rowsBetween(Window.unboundedPreceding, 0)).alias("_first"), *[
+    upto_day = before_day.rowsBetween(Window.unboundedPreceding, 0)
+    days = days.select(*key, "review_date", F.first("_df").over(upto_day).alias("_first"), F.first("_dr").over(upto_day).alias("_day_rated"), *[
         F.coalesce(F.sum(c).over(before_day), F.lit(0)).alias(f"{c}_before") for c in ("_dn", "_ds", "_dr")])
     before_slot = (Window.partitionBy(*key, "review_date").orderBy("_pfx")
                    .rowsBetween(Window.unboundedPreceding, -1))
@@ -350,7 +351,7 @@ def _sequenced(dated: DataFrame) -> DataFrame:
             .withColumn("_r_in", F.count("star_rating").over(upto)))
     joined = rows.join(slots, [*key, "review_date", "_pfx"], "inner")
     return joined.select(
-        *key, "review_id", "review_date", "star_rating", "_first",
+        *key, "review_id", "review_date", "star_rating", "_first", "_day_rated",
         (F.col("_dn_before") + F.col("_n_before") + F.col("_pos")).cast("int").alias("seq"),
         (F.col("_ds_before") + F.col("_s_before") + F.col("_s_in")).alias("_cum_sum"),
         (F.col("_dr_before") + F.col("_r_before") + F.col("_r_in")).alias("_cum_rated"))
@@ -378,6 +379,42 @@ def running_mean_rating(reviews: DataFrame) -> DataFrame:
         *key, "review_id", "review_date", "seq", F.when(rated > 0, total.cast("double") / rated).alias("running_mean"))
 
 
+def herding_fade(reviews: DataFrame, markets: DataFrame, lo: int = LO_REVIEWS, hi: int = HI_REVIEWS) -> DataFrame:
+    """Whether the pull of the first day's gap fades: its slope at each stage of later ratings.
+
+    A market's ratings of a product after its first day are numbered in (day, id) order; stages
+    hold the numbers 1, 2-3, 4-7 and so on, named by their first. Per market pair and stage,
+    the products' rating gaps are fitted on their first-day gaps; ``slope_start`` fits the same
+    products' gaps at stage 1. Slopes are null if all first-day gaps agree.
+    """
+    key = ["marketplace", "product_id"]
+    listed = markets.where(F.col("list_pos").isNotNull()).select(F.col("market_code").alias("marketplace"))
+    dated = reviews.where(F.col("review_date").isNotNull()).join(F.broadcast(listed), "marketplace", "left_semi")
+    number = F.col("_cum_rated") - F.col("_day_rated")
+    stage = F.pow(F.lit(2), F.length(F.bin(number)) - 1).cast("long")
+    # A product has one row per stage from here on, about 40 at most.
+    stages = _sequenced(dated).where(F.col("star_rating").isNotNull() & (number > 0)).groupBy(
+        *key, stage.alias("from_review")).agg(F.avg("star_rating").alias("_mean"))
+    stages = materialize(stages.withColumn("_start", F.first("_mean").over(Window.partitionBy(*key).orderBy("from_review"))))
+    a, b = (stages.select(F.col("marketplace").alias(f"market_{m}"), "product_id", "from_review", F.col("_mean").alias(f"_mean_{m}"),
+                          F.col("_start").alias(f"_start_{m}")) for m in "ab")
+    gaps = herding_all_market_pairs(reviews, markets, lo, hi).join(a, ["market_a", "product_id"]).join(
+        b, ["market_b", "product_id", "from_review"]).select(
+        "market_a", "market_b", "from_review", "first_diff",
+        (F.col("_mean_a") - F.col("_mean_b")).alias("_gap"), (F.col("_start_a") - F.col("_start_b")).alias("_gap_start"))
+
+    def varied(c: str) -> Column:
+        return F.max(c) - F.min(c) > WHOLE_TOLERANCE
+
+    sxx = F.regr_sxx("_gap", "first_diff")
+    return gaps.groupBy("market_a", "market_b", "from_review").agg(
+        F.count(F.lit(1)).alias("n_products"),
+        F.when(varied("first_diff"), F.regr_sxy("_gap", "first_diff") / sxx).alias("slope"),
+        F.when(varied("first_diff"), F.regr_sxy("_gap_start", "first_diff") / sxx).alias("slope_start"),
+        F.when(varied("first_diff") & varied("_gap"),
+               F.regr_sxy("_gap", "first_diff") / F.sqrt(sxx * F.regr_syy("_gap", "first_diff"))).alias("r"))
+
+
 # Watched products up to this number are broadcast to the reviews, more are joined by shuffle.
 FEW_PRODUCTS = 100_000
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starbias.operators import correction, curation, herding, markets, profiles
+from starbias.operators import correction, curation, herding, markets, profiles, texts
 from starbias.session import output_dir
 from starbias.sources.sinks import write_report
 from starbias.sources.tables import load_table, read_review_rows
@@ -107,6 +107,35 @@ def title_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(report, f"{output_dir(spark, 'reports', data_dir)}/title_market_report", ("market_a", "market_b"))
 
 
+def language_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's language and how its rating differs from those in other languages.
+
+    Writes ``reviews``, which it returns, and ``summary`` (per market and language) to a new folder.
+    """
+    from starbias.plans.queries import typed
+
+    out_root = output_dir(spark, f"language_effect-{uuid.uuid4().hex[:8]}", data_dir)
+    found = texts.review_languages(typed(spark, data_dir), load_table(spark, data_dir, "marketplaces"))
+    write_report(texts.language_effect(found), f"{out_root}/reviews")
+    effect = spark.read.parquet(f"{out_root}/reviews")
+    write_report(texts.language_summary(effect), f"{out_root}/summary")
+    return effect
+
+
+def text_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stars that every review's text suggests beside the stars given.
+
+    Writes ``reviews``, which it returns, and ``products`` (the means of both) to a new folder.
+    """
+    from starbias.plans.queries import typed
+
+    out_root = output_dir(spark, f"text_rating-{uuid.uuid4().hex[:8]}", data_dir)
+    write_report(texts.text_ratings(typed(spark, data_dir)), f"{out_root}/reviews")
+    ratings = spark.read.parquet(f"{out_root}/reviews")
+    write_report(texts.text_summary(ratings), f"{out_root}/products")
+    return ratings
+
+
 def correction_run(spark: SparkSession, reviews: DataFrame, out_root: str) -> DataFrame:
     """The full correction chain on ``reviews``, each step written before the next reads it.
 

@@ -295,6 +295,11 @@ def herding_all_market_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return herding.herding_all_market_pairs(typed(spark, data_dir), _markets(spark, data_dir))
 
 
+def herding_fade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the pull of a product's first rating fades as more reviews arrive, per market pair."""
+    return herding.herding_fade(typed(spark, data_dir), _markets(spark, data_dir))
+
+
 def herding_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression and whole-gap correlation of US/UK herding gaps per review-count band."""
     return herding.herding_by_band(typed(spark, data_dir), load_table(spark, data_dir, "herding_bands"), US, UK)

@@ -507,6 +507,31 @@ JOIN fvl b ON b.marketplace = p.market_b AND b.product_id = ca.product_id
 WHERE ca.n > 5 AND ca.n < 10000 AND cb.n > 5 AND cb.n < 10000
   AND a.f IS NOT NULL AND a.l IS NOT NULL AND b.f IS NOT NULL AND b.l IS NOT NULL""")
 
+HERDING_FADE_SQL = _q(PRODUCTS_HERDING_ALL_PAIRS + """,
+gaps AS (SELECT p.market_a, p.market_b, ca.product_id, a.f - b.f AS first_diff
+  FROM pairs p
+  JOIN cnt_m ca ON ca.marketplace = p.market_a
+  JOIN cnt_m cb ON cb.marketplace = p.market_b AND cb.product_id = ca.product_id
+  JOIN fvl a ON a.marketplace = p.market_a AND a.product_id = ca.product_id
+  JOIN fvl b ON b.marketplace = p.market_b AND b.product_id = ca.product_id
+  WHERE ca.n > 5 AND ca.n < 10000 AND cb.n > 5 AND cb.n < 10000
+    AND a.f IS NOT NULL AND a.l IS NOT NULL AND b.f IS NOT NULL AND b.l IS NOT NULL),
+numbered AS (SELECT marketplace, product_id, star_rating,
+                    row_number() OVER (PARTITION BY marketplace, product_id ORDER BY review_date, review_id) AS k
+             FROM typed JOIN fd USING (marketplace, product_id) WHERE star_rating IS NOT NULL AND review_date > fd.d),
+stages AS (SELECT marketplace, product_id, CAST(1 << (length(bin(k)) - 1) AS BIGINT) AS from_review, avg(star_rating) AS m
+           FROM numbered GROUP BY 1, 2, 3),
+rows_ AS (SELECT g.market_a, g.market_b, a.from_review, g.first_diff AS x, a.m - b.m AS y, a1.m - b1.m AS y1 FROM gaps g
+  JOIN stages a ON a.marketplace = market_a AND a.product_id = g.product_id
+  JOIN stages b ON b.marketplace = market_b AND b.product_id = g.product_id AND b.from_review = a.from_review
+  JOIN stages a1 ON a1.marketplace = market_a AND a1.product_id = g.product_id AND a1.from_review = 1
+  JOIN stages b1 ON b1.marketplace = market_b AND b1.product_id = g.product_id AND b1.from_review = 1)
+SELECT market_a, market_b, from_review, CAST(count(*) AS BIGINT) AS n_products,
+       CASE WHEN max(x) - min(x) > 1e-9 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN max(x) - min(x) > 1e-9 THEN regr_slope(y1, x) END AS slope_start,
+       CASE WHEN max(x) - min(x) > 1e-9 AND max(y) - min(y) > 1e-9 THEN corr(y, x) END AS r
+FROM rows_ GROUP BY 1, 2, 3""")
+
 HERDING_BY_BAND_SQL = _q(_HERDING + """,
 rows_ AS (SELECT d.*, c.n_a, c.n_b FROM diffs d JOIN cnt c USING (product_id)),
 inb AS (SELECT b.band_id, r.* FROM herding_bands b JOIN rows_ r
