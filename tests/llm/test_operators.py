@@ -149,6 +149,20 @@ def test_toxic_words_are_learnt(spark, empty):
     assert toxicity.fit(empty, labels) is None and empty.select(toxicity.toxicity(empty, None, F.col("text"))).count() == 0
 
 
+def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
+    # "grrk" stands for an insult.
+    docs = spark.range(8100).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "you grrk").otherwise("you there").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    seen, start = [], toxicity.first_state
+    monkeypatch.setattr(toxicity, "first_state", lambda counts: seen.append(counts[-2:].tolist()) or start(counts))
+    monkeypatch.setattr(toxicity, "PART_TEXTS", 3000)
+    model = toxicity.fit(docs, labels)
+    shares = [n for n in seen if n != [7290, 810]]
+    assert len(seen) == 3 and [sum(n) for n in zip(*shares)] == [7290, 810]
+    wrong = docs.where((toxicity.toxicity(docs, model, F.col("text")) >= toxicity.THRESHOLD) != (F.col("doc_id") % 10 == 0))
+    assert wrong.count() == 0
+
+
 def test_the_last_copy_stays(docs, texts, empty):
     groups = {}
     for i, t in texts:
