@@ -154,7 +154,7 @@ def learn(state: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray, seed: i
     """How one pass over some texts changes ``state``."""
     after = state.copy()
     embed, filters, bias, weights, offset, sums = unpacked(after)
-    first = np.cumsum([0, *WIDTHS])
+    first, place = np.cumsum([0, *WIDTHS]), np.zeros(BUCKETS, np.int64)
 
     def descend(value, total, gradient, at=...):
         total[at] += gradient ** 2
@@ -164,9 +164,11 @@ def learn(state: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray, seed: i
     for lo in range(0, len(order), BATCH):
         some = order[lo:lo + BATCH]
         starts = np.concatenate([[0], np.cumsum([texts[i].shape[1] for i in some])])
-        used, inverse = np.unique(np.concatenate([texts[i] for i in some], axis=1), return_inverse=True)
-        inverse = inverse.reshape(2, -1)
-        small = np.concatenate([embed[:, used] @ filters[k] for k in range(OFFSETS)], axis=2)
+        buckets = np.concatenate([texts[i] for i in some], axis=1)
+        used = np.flatnonzero(np.bincount(buckets.ravel(), minlength=BUCKETS))
+        place[used] = np.arange(len(used))
+        inverse = place[buckets]
+        small = embed[:, used] @ filters.transpose(1, 0, 2).reshape(DIM, -1)
         best, where = responses(small, inverse, starts)
         active = np.maximum(best + bias, 0)
         error = 1 / (1 + np.exp(-(active @ weights + offset))) - toxic[some]
