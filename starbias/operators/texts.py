@@ -71,9 +71,9 @@ def review_languages(reviews: DataFrame, markets: DataFrame) -> DataFrame:
         learnt = rows.where("language is not null").select("_features", number.cast("double").alias("label"), weight.alias("weight"))
         model = NaiveBayes(featuresCol="_features", weightCol="weight").fit(learnt)
         found = F.element_at(F.array(*map(F.lit, names)), (F.col("prediction") + 1).cast("int"))
+        # The features are many times as large as the reviews, so they aren't stored again.
         rows = model.transform(rows).withColumn("language", found).select(*columns, "_features")
-        rows = materialize(rows)
-    return rows.select(*columns)
+    return materialize(rows.select(*columns))
 
 
 def language_effect(languages: DataFrame) -> DataFrame:

@@ -36,6 +36,15 @@ def test_languages_are_told_by_the_text(spark):
     assert texts.review_languages(spark.createDataFrame([], SCHEMA), markets).count() == 0
 
 
+def test_letter_features_are_stored_once(spark, monkeypatch):
+    stored, materialize = [], texts.materialize
+    monkeypatch.setattr(texts, "materialize", lambda df: stored.append("_features" in df.columns) or materialize(df))
+    rng = random.Random(3)
+    rows = [(str(i), m, "p", 3, "", _words(rng, own)) for i, (m, own) in enumerate(MARKETS[:4] * 5)]
+    markets = spark.createDataFrame(MARKETS, "market_code string, language string")
+    assert texts.review_languages(spark.createDataFrame(rows, SCHEMA), markets).count() == 20 and sum(stored) == 1
+
+
 def test_rating_gap_compares_languages_of_one_product_and_market(spark):
     rows = [("a", "US", "p", 5, "en"), ("b", "US", "p", 4, "en"), ("c", "US", "p", 1, "de"), ("d", "US", "p", 2, "ja"),
             ("e", "US", "p", None, "de"), ("f", "DE", "p", 3, "de"), ("g", None, "p", 3, "de"), ("h", None, "p", 1, "en")]
