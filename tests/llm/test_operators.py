@@ -156,7 +156,10 @@ def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
     seen, start = [], toxicity.first_state
     monkeypatch.setattr(toxicity, "first_state", lambda counts: seen.append(counts[-2:].tolist()) or start(counts))
     monkeypatch.setattr(toxicity, "PART_TEXTS", 3000)
+    stored, store = [], toxicity.materialize
+    monkeypatch.setattr(toxicity, "materialize", lambda df: stored.append(store(df)) or stored[-1])
     model = toxicity.fit(docs, labels)
+    assert [df.count() for df in stored] == [8100]  # once, whatever the number of models
     shares = [n for n in seen if n != [7290, 810]]
     assert len(seen) == 3 and [sum(n) for n in zip(*shares)] == [7290, 810]
     wrong = docs.where((toxicity.toxicity(docs, model, F.col("text")) >= toxicity.THRESHOLD) != (F.col("doc_id") % 10 == 0))
