@@ -25,8 +25,9 @@ from starbias.llm.textbatch import ByteHasher, pieces, text_bytes
 from starbias.session import materialize
 
 GRAM = 64
-# Bytes that are suffix-sorted at once; stretches around one anchor stay together.
-SORTED_BYTES = 400_000
+# Bytes that are suffix-sorted at once; stretches around one anchor stay together. Small enough
+# for the processor's cache, in which sorting takes half the time.
+SORTED_BYTES = 30_000
 # An anchor with more different stretches than this is split up into its single strings.
 CROWDED = 1000
 _PLACE = np.uint64((1 << 28) - 1)
@@ -66,17 +67,37 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) ->
             text, first - offsets[text], last - first + 1, anchor[first] - first)
 
 
+def shared_ahead(anchors: list[int], texts: list[bytes]) -> np.ndarray:
+    """How many first bytes each text has in common with another of its anchor; -1 if it is the only one."""
+    order = sorted(range(len(texts)), key=lambda i: (anchors[i], texts[i]))
+    size = np.array([len(texts[i]) for i in order], np.int64)
+    width = int(size.max(initial=0)) + 1
+    rows = np.frombuffer(b"".join([texts[i].ljust(width, b"\0") for i in order]), np.uint8).reshape(-1, width)
+    differ = rows[1:] != rows[:-1]
+    differ[:, -1] = True
+    # In sorted order, none has more in common with a text than one of its neighbours.
+    common = np.minimum(differ.argmax(axis=1), np.minimum(size[1:], size[:-1]))
+    key = np.array([anchors[i] for i in order], np.int64)
+    common = np.concatenate([[-1], np.where(key[1:] == key[:-1], common, -1), [-1]])
+    out = np.empty(len(texts), np.int64)
+    out[order] = np.maximum(common[1:], common[:-1])
+    return out
+
+
 def with_partners(rows: list[tuple], length: int, gram: int) -> list[tuple]:
-    """Rows (anchor, ..., anchor's place, bytes) that can have a string in common with another.
+    """Rows (anchor, ..., start, anchor's place, bytes), cut to what others can have in common with them.
 
-    A string of ``length`` bytes around the anchor holds half of the other bytes to the left or
-    to the right of it, so one of these longer anchors must occur twice.
+    Equal strings lie equally around their anchor. So none reaches further to the left or to the
+    right of it than the bytes that agree with another row there, and a row where these are
+    too few for ``length`` is left out.
     """
-    side = (length - gram) // 2
-    sides = [((r[0], r[-1][r[-2] - side:r[-2] + gram] if r[-2] >= side else None),
-              (r[0], r[-1][r[-2]:r[-2] + gram + side] if r[-2] + gram + side <= len(r[-1]) else None)) for r in rows]
-    left, right = Counter(x for x, _ in sides), Counter(x for _, x in sides)
-    return [r for r, (a, b) in zip(rows, sides) if a[1] is not None and left[a] > 1 or b[1] is not None and right[b] > 1]
+    if not rows:
+        return []
+    anchors = [r[0] for r in rows]
+    left = shared_ahead(anchors, [r[-1][:r[-2]][::-1] for r in rows]).tolist()
+    right = shared_ahead(anchors, [r[-1][r[-2]:] for r in rows]).tolist()
+    return [(*r[:-3], r[-3] + r[-2] - a, a, r[-1][r[-2] - a:r[-2] + b])
+            for r, a, b in zip(rows, left, right) if b >= gram and a + b >= length]
 
 
 def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:

@@ -291,3 +291,15 @@ def test_seeds_of_many_items_are_worked_off_in_portions(monkeypatch):
     parts = found()
     assert len(whole) == 1 and len(parts) > 5 and set().union(*parts) == whole[0]
     assert sum(map(len, parts)) == len(whole[0]) > 400
+
+
+def test_only_what_stretches_can_share_is_sorted():
+    rng = random.Random(8)
+    left, anchor, right = (bytes(rng.randrange(97, 123) for _ in range(n)) for n in (136, 64, 136))
+    rows = [(1, 1, "a", 10, 136, left + anchor + right),
+            (1, 1, "b", 20, 136, b"-" * 56 + left[56:] + anchor + right[:70] + b"-" * 66),  # 214 bytes in common
+            (1, 1, "c", 30, 136, b"+" * 66 + left[66:] + anchor + b"+" * 136),  # 134 bytes, too few
+            (2, 1, "d", 40, 136, left + anchor + right)]  # the only one of its anchor
+    common = left[56:] + anchor + right[:70]
+    assert repeats.with_partners(rows, 200, 64) == [(1, 1, "a", 66, 80, common), (1, 1, "b", 76, 80, common)]
+    assert repeats.with_partners([], 200, 64) == []
