@@ -18,6 +18,7 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ WORDS = regex.compile(
 SPACE_RUN = re.compile(r" \s|[^\S ] ")
 # Pieces of text that a task remembers, and their token ids.
 CACHE_PIECES, CACHE_IDS = 200_000, 4_000_000
-# Characters of text that are encoded together.
-TOGETHER = 2_000_000
+# Bytes of text, or token ids, that are worked on together.
+TOGETHER = 500_000
 NEVER = np.int64(1 << 40)
 
 
@@ -270,6 +271,21 @@ class BytePairTokenizer:
         return ids, at[np.cumsum([0, *map(len, cut)])]
 
 
+def encoded_parts(tokenizer: BytePairTokenizer, texts: pa.Array) -> Iterator[pa.Array]:
+    """Token ids of each text, in parts, so that the ids of a large batch are never held at once."""
+    _, offsets = text_bytes(texts)
+    for a, b in pieces(offsets, TOGETHER):
+        ids, at = tokenizer.encode([t or "" for t in texts[a:b].to_pylist()])
+        yield pa.ListArray.from_arrays(at.astype(np.int32), ids)
+
+
+def decoded_parts(bytes_of: list[bytes], arrays: pa.Array) -> Iterator[pa.Array]:
+    """The text of each list of token ids, in parts like those of ``encoded_parts``."""
+    sizes = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy()
+    for a, b in pieces(np.concatenate([[0], np.cumsum(sizes)]), TOGETHER):
+        yield pa.array([decode(x.values.to_numpy().tolist() if x.values is not None else [], bytes_of) for x in arrays[a:b]], pa.string())
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each text as an array of ints in column ``into``.
 
@@ -283,10 +299,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", into:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = BytePairTokenizer(spec.value)  # goes with the task, so idle workers stay small
         for texts in batches:
-            _, offsets = text_bytes(texts)
-            coded = [tokenizer.encode([t or "" for t in texts[a:b].to_pylist()]) for a, b in pieces(offsets, TOGETHER)]
-            sizes = np.concatenate([[0], *(np.diff(at) for _, at in coded)])
-            yield pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in coded)]))
+            yield from encoded_parts(tokenizer, texts)
 
     return docs.withColumn(into, encode(F.col(text)))
 
@@ -300,6 +313,6 @@ def decode_tokens(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids",
     def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bytes_of = token_bytes(json.loads(spec.value))
         for arrays in batches:
-            yield pa.array([decode(a.values.to_numpy().tolist() if a.values is not None else [], bytes_of) for a in arrays], pa.string())
+            yield from decoded_parts(bytes_of, arrays)
 
     return docs.withColumn(into, decode_all(F.col(ids)))

@@ -64,6 +64,18 @@ def test_codes_equal_the_tokenizer_librarys(spark, docs, texts, empty):
     assert bpe.encode_texts(empty, path).count() == 0
 
 
+def test_codes_of_a_large_batch_come_in_parts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = bpe.BytePairTokenizer(f.read())
+    texts = [None, "", *(f"{i} " * 1000 for i in range(1000))]
+    parts = list(bpe.encoded_parts(tokenizer, pa.array(texts)))
+    assert len(parts) > 2 and max(len(p.flatten()) for p in parts) <= bpe.TOGETHER
+    for part in parts:
+        assert all(len(p) < len(texts) / 2 for p in bpe.decoded_parts(tokenizer.bytes_of, part))
+    back = [t for p in bpe.decoded_parts(tokenizer.bytes_of, pa.concat_arrays(parts)) for t in p.to_pylist()]
+    assert back == [t or "" for t in texts]
+
+
 def test_shards_are_even_and_keep_copies_together(docs, texts, empty):
     got = rows(sharding.shard_documents(docs, 4))
     assert len(got) == len(texts)
