@@ -37,7 +37,8 @@ _ALL = "_group"
 def _bin(value: Column, lo: Column, hi: Column) -> Column:
     width = (hi - lo) / F.lit(float(BINS))
     raw = F.floor((value - lo) / width).cast("int")
-    return F.when(hi == lo, F.lit(0)).otherwise(F.least(F.lit(BINS - 1), F.greatest(F.lit(0), raw)))
+    # The smallest ranges have no width left once they are divided.
+    return F.when(width == 0, F.lit(0)).otherwise(F.least(F.lit(BINS - 1), F.greatest(F.lit(0), raw)))
 
 
 def _small(df: DataFrame) -> DataFrame:

@@ -80,3 +80,8 @@ def test_interpolated_quantiles_equal_linear_interpolation(spark, values):
         hi = min(lo + 1, len(s) - 1)
         want = s[lo] + (pos - lo) * (s[hi] - s[lo])
         assert math.isclose(r[f"q_{i}"], want, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_quantile_of_values_that_hardly_differ(spark):
+    df = spark.createDataFrame([(x,) for x in (1e-323, 0.0, 5e-324)], "v double")
+    assert tuple(quantiles.lower_quantile(df, "v", 1, 2).first()) == (3, 5e-324)
