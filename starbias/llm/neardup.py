@@ -3,9 +3,11 @@
 Candidates come from a chosen-path join. A document is represented by one sampled shingle of
 each of 128 ranges of the hash space. In every run, documents are split recursively: each
 picks, by a hash that all share, about 1 / threshold of its samples and goes on to the
-bucket of each. Similar documents keep picking the same. Small buckets are compared
-outright, larger ones are split again, and runs repeat until a pair at the threshold is
-missed with a probability under 1 - recall.
+bucket of each. Similar documents keep picking the same. First, every document is compared
+with the first one of its buckets, which connects most of what is similar. Of the buckets that
+still hold unconnected documents, small ones are compared outright and larger ones are split
+again. There are so many runs that a pair at the threshold is missed with a probability under
+1 - recall.
 
 What the candidates connect is then compared on the whole sets, so the result is exact for
 every pair found.
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbias.llm.components import connected_components, stored
+from starbias.llm.components import connected_components, labels_of, stored
 from starbias.llm.textbatch import mix, pieces, shingle_sets, text_bytes
 from starbias.session import materialize
 
@@ -87,22 +89,6 @@ def _rows(column: pa.Array, dtype: type, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(-1, width)
 
 
-def labels_of(n: int, a: np.ndarray, b: np.ndarray, label: np.ndarray | None = None) -> np.ndarray:
-    """The smallest number that each of 0..n-1 is connected to by the pairs a, b and earlier labels."""
-    label = np.arange(n) if label is None else label
-    while len(a):
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        for side in (a, b):
-            np.minimum.at(new, side, low)
-            np.minimum.at(new, label[side], low)
-        new = new[new]
-        if (new == label).all():
-            break
-        label = new
-    return label
-
-
 def whole_groups(batches: Iterator[pa.RecordBatch], group: int = 0) -> Iterator[pa.Table]:
     """Batches of a partition sorted by column ``group``, cut so that no group is divided."""
     rest: list[pa.RecordBatch] = []
@@ -134,6 +120,24 @@ def in_blocks(members: DataFrame, group: str, size: str, member: str) -> DataFra
         F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"))
 
 
+def look_similar(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether the documents with these samples, row by row, may be similar."""
+    return ((x == y) & (x > 0)).sum(axis=1) >= (threshold - MARGIN) * ((x | y) > 0).sum(axis=1)
+
+
+def _first_links(texts: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
+    """Edges from documents to the first one of a bucket (doc, first) where both look similar."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (_rows(batch.column(c), np.uint16, SAMPLES) for c in ("x", "y"))
+            on = pa.array(np.flatnonzero(look_similar(x, y, threshold)))
+            yield pa.RecordBatch.from_arrays([batch.column(c).take(on) for c in ("doc", "first")], ["a", "b"])
+
+    pairs = shared.where("doc != first").select("doc", "first").distinct()
+    return pairs.join(texts.select("doc", F.col("samples").alias("x")), "doc").join(
+        texts.select(F.col("doc").alias("first"), F.col("samples").alias("y")), "first").mapInArrow(compare, "a long, b long")
+
+
 def _compare_samples(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows (task, side, doc, group, samples) to edges (a, b) that connect what looks similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +154,7 @@ def _compare_samples(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], I
                 found = []
                 for k in range(0, len(at), 20_000):
                     i = at[k:k + 20_000]
-                    x, y = samples[i], samples[i + step]
-                    some = ((x | y) > 0).sum(axis=1)
-                    found.append(i[((x == y) & (x > 0)).sum(axis=1) >= (threshold - MARGIN) * some])
+                    found.append(i[look_similar(samples[i], samples[i + step], threshold)])
                 if sum(map(len, found)):
                     found = np.concatenate(found)
                     label = labels_of(len(doc), found, found + step, label)
@@ -218,17 +220,19 @@ def _candidates(texts: DataFrame, paths: DataFrame, threshold: float) -> DataFra
 
     paths, leaves = paths.withColumn("above", F.lit(None).cast("long")), None
     for depth in range(1, MAX_DEPTH + 1):
-        # Stored, so that adaptive execution can split the join on a full bucket.
-        counts = stored(paths.groupBy("path").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high")).where(
-            "low < high").drop("low", "high"))
-        paths = stored(paths.join(counts, "path"))
+        # Stored, as they are counted, compared and split, and so that adaptive execution can split
+        # the join on a full bucket.
+        paths = stored(paths)
         # A bucket that kept most of the one above holds copies, which no split takes apart.
         crowded = (F.col("size") > SMALL_BUCKET) & F.coalesce(F.col("size") < 0.5 * F.col("above"), F.lit(True)) & (depth < MAX_DEPTH)
-        done = paths.where(~crowded)
+        counts = stored(paths.groupBy("path").agg(
+            F.count("*").alias("size"), F.max("above").alias("above"), F.min("group").alias("low"), F.max("group").alias("high")).where(
+            "low < high").select("path", "size", crowded.alias("crowded")))
+        done = paths.drop("above").join(counts.where("not crowded"), "path")
         leaves = done if leaves is None else leaves.unionByName(done)
-        if paths.where(crowded).isEmpty():
+        if counts.where("crowded").isEmpty():
             break
-        paths = paths.where(crowded).select("path", "doc", "group", "size").join(texts, "doc").mapInArrow(
+        paths = paths.join(counts.where("crowded"), "path").select("path", "doc", "group", "size").join(texts, "doc").mapInArrow(
             split, "path long, doc long, group long, above long").distinct()
     tasks = in_blocks(leaves, "path", "size", "doc").select("task", "side", "doc", "group").join(texts, "doc")
     return tasks.select("task", "side", "doc", "group", "samples").repartition("task").sortWithinPartitions("task").mapInArrow(
@@ -270,11 +274,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     groups = materialize(rows.groupBy("same").agg(
         F.min("doc").alias("first"), F.count("*").alias("copies"), F.first("samples").alias("samples"), F.first("paths").alias("paths")))
     texts = groups.select(F.col("first").alias("doc"), "samples")
-    paths, early = groups.select(F.explode("paths").alias("path"), F.col("first").alias("doc")), F.pmod("path", F.lit(4)) == 0
-    edges = stored(_candidates(texts, paths.where(early).withColumn("group", F.col("doc")), threshold))
-    known = stored(connected_components(edges).select(F.col("node").alias("doc"), F.col("component").alias("group")))
-    paths = paths.where(~early).join(known, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
-    near = stored(connected_components(edges.unionByName(_candidates(texts, paths, threshold))))
+    paths = groups.select(F.explode("paths").alias("path"), F.col("first").alias("doc"))
+    buckets = stored(paths.groupBy("path").agg(F.min("doc").alias("first"), F.count("*").alias("size")).where("size > 1"))
+    shared = stored(paths.join(buckets, "path"))
+    edges = stored(_first_links(texts, shared, threshold))
+    known = connected_components(edges).select(F.col("node").alias("doc"), F.col("component").alias("group"))
+    # Two documents that share a bucket alone have been compared.
+    paths = shared.where("size > 2").select("path", "doc").join(known, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    near = stored(connected_components(edges.unionByName(stored(_candidates(texts, paths, threshold)))))
 
     sizes = near.groupBy("component").agg(F.count("*").alias("size"))
     members = near.join(materialize(sizes), "component").join(

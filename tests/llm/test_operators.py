@@ -128,6 +128,32 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(51)} | {i: 100 for i in range(100, 160)}
 
 
+def test_full_buckets_are_split_once_per_level(spark, monkeypatch):
+    # Made-up texts: near copies of one text, and others that have only a passage in common with them.
+    passage = [f"p{k}" for k in range(12)]
+    texts = [passage + [f"c{k}" if k != i else f"x{i}" for k in range(120)] for i in range(40)]
+    texts += [passage + [f"o{i}-{k}" for k in range(20)] for i in range(40)]
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().logical().toString())
+        return components.stored(df)
+
+    monkeypatch.setattr(neardup, "SMALL_BUCKET", 10)
+    monkeypatch.setattr(neardup, "stored", stored)
+    got = rows(neardup.similar_documents(spark.createDataFrame([(i, " ".join(t), "", "") for i, t in enumerate(texts)], SCHEMA)))
+    assert [got[i].class_id for i in range(80)] == [0] * 40 + list(range(40, 80))
+    assert 1 <= sum("split(" in plan for plan in plans) < neardup.MAX_DEPTH
+
+
+def test_few_edges_are_joined_in_one_step(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(components, "stored", lambda df, stored=components.stored: kept.append(stored(df)) or kept[-1])
+    edges = spark.createDataFrame([(i, i + 1) for i in range(50)], "a long, b long").coalesce(1)
+    assert {tuple(r) for r in components.connected_components(edges).collect()} == {(i, 0) for i in range(51)}
+    assert len(kept) == 1
+
+
 def test_secrets_equal_a_search_of_the_whole_text(spark, empty):
     # All secrets here are made up for the test.
     body = "abcDEF0123456789ghijKLMNOPqrst"
