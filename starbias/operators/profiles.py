@@ -20,6 +20,7 @@ from starbias.functions.lengths import length_bucket, text_length
 from starbias.functions.stats import rating_aggs, with_interval
 from starbias.functions.weights import correction_alpha, vote_importance
 from starbias.operators.scalars import scalar_field, with_scalars
+from starbias.session import materialize
 
 STATS_COLUMNS = ["avg_rating", "n", "std_rating", "ci_low", "ci_high"]
 
@@ -302,7 +303,6 @@ def category_report(reviews: DataFrame, by: Sequence[str] = ("category",),
     keys = list(by)
     if rating != "star_rating":
         reviews = reviews.drop("star_rating").withColumnRenamed(rating, "star_rating")
-    groups = reviews.select(*keys).distinct()
 
     def shaped(df: DataFrame, analysis: str, bucket: str, x: str | None = None) -> DataFrame:
         b = F.col(bucket).cast("double")
@@ -322,10 +322,14 @@ def category_report(reviews: DataFrame, by: Sequence[str] = ("category",),
         for name, bucket, keep in specs])).alias("_a"))
     simple = (expanded.where(F.col("_a.keep"))
               .select(*keys, "star_rating", "_a.analysis", "_a.bucket"))
-    parts = [grouped_profile(simple, [*keys, "analysis", "bucket"]).select(
+    # A few hundred rows per group, and every group has some: its reviews have a year, or none.
+    parts = [materialize(grouped_profile(simple, [*keys, "analysis", "bucket"]).select(
         *keys, "analysis", "bucket", F.col("bucket").alias("x"), "avg_rating", "n", "std_rating",
-        "ci_low", "ci_high")]
-    parts.append(shaped(rating_by_helpful_ratio(voted_reviews(reviews, by=keys), by=keys, groups=groups),
+        "ci_low", "ci_high"))]
+    groups = parts[0].select(*keys).distinct()
+    # The bins need the range of the ratios first, so the few voted reviews are read twice.
+    voted = materialize(voted_reviews(reviews, by=keys).select(*keys, "helpful_ratio", "star_rating"))
+    parts.append(shaped(rating_by_helpful_ratio(voted, by=keys, groups=groups),
                         "helpful_ratio", "bin", "mean_ratio"))
     parts.append(shaped(rating_by_popularity(product_ratings(reviews, by=keys), by=keys, groups=groups),
                         "popularity", "bin", "mean_reviews"))
