@@ -150,9 +150,8 @@ def correction_run(spark: SparkSession, reviews: DataFrame, out_root: str) -> Da
     # The chain reads the reviews three times; write the columns it needs once.
     reviews = put(reviews.select(*correction.CHAIN_COLUMNS), "reviews")
     offsets = put(correction.time_offsets(reviews), "offsets")
-    # Later steps need more columns than are published, so they start from the written reviews.
     corrected = correction.time_corrected_reviews(reviews, offsets)
-    put(corrected.select(*correction.TIME_CORRECTED_COLUMNS), "time_corrected")
+    corrected = put(corrected.select(*correction.TIME_CORRECTED_COLUMNS), "time_corrected")
     profile = put(correction.reviewer_profile(corrected), "reviewer_profile")
     median = put(correction.median_reviewer_rating(profile), "median")
     habit = correction.habit_corrected_reviews(reviews, corrected, median.select("median").scalar())

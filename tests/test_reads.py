@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starbias.operators import profiles
+from compare import normalise
+from starbias.operators import correction, profiles
+from starbias.plans import jobs
 
 REVIEW = ("category string, customer_id string, review_id string, product_id string, marketplace string, star_rating int, "
           "helpful_votes int, total_votes int, verified_purchase string, review_headline string, review_body string, review_date date")
@@ -44,3 +46,25 @@ def test_category_report_works_out_the_reviews_three_times(spark, counted):
         bins[r.category, r.analysis] += 1
     assert {bins[c, "helpful_ratio"] for c in ("A", "B", "C", None)} == {50}
     assert {bins[c, "popularity"] for c in ("A", "B", "C", None)} == {49}
+
+
+def test_correction_run_corrects_each_review_for_time_once(spark, counted, scratch, monkeypatch):
+    counts, correct = [], correction.time_corrected_reviews
+
+    def corrected(*args):
+        df, count = counted(correct(*args))
+        counts.append(count)
+        return df
+
+    monkeypatch.setattr(correction, "time_corrected_reviews", corrected)
+    reviews = _reviews(spark)
+    products = jobs.correction_run(spark, reviews, scratch)
+    assert [c.value for c in counts] == [50]  # the dated ones
+    # The written steps are those of the same operators without files between them.
+    time = correct(reviews, correction.time_offsets(reviews))
+    profile = correction.reviewer_profile(time)
+    median = correction.median_reviewer_rating(profile).select("median").scalar()
+    habit = correction.habit_corrected_reviews(reviews, time, median).select(*correction.HABIT_COLUMNS)
+    for name, wanted in {"reviewer_profile": profile, "habit_corrected": habit}.items():
+        assert normalise(spark.read.parquet(f"{scratch}/{name}").collect(), wanted.columns) == normalise(wanted.collect(), wanted.columns)
+    assert products.count() == 5
