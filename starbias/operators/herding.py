Herding fade: number only the reviews of products that have a gap

Symptom: herding_fade shuffles 244 MB for 0.11 GB of reviews.
Evidence: The reviews of every product were put in order, which takes eight shuffles, and those of products without a gap between two markets were dropped only afterwards. The newest version of each review was also looked for three times, at 35 MB each.
Fix: The gaps are worked out first. Only the reviews of their products are numbered, and these are kept, as the numbering reads them several times. Up to 100,000 products are broadcast, more are joined by shuffle.
Effect: at 1 GB of input CPU 786 -> 566 s, shuffle 2.57 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.35 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2838 -> 1790 s, shuffle 15.39 -> 11.46 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.08 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 828 -> 492 s, shuffle 2.40 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.34 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -379,6 +379,14 @@ def running_mean_rating(reviews: DataFrame) -> DataFrame:
         *key, "review_id", "review_date", "seq", F.when(rated > 0, total.cast("double") / rated).alias("running_mean"))
 
 
+# Products up to this number are broadcast to the reviews, more are joined by shuffle.
+FEW_PRODUCTS = 100_000
+
+
+def _broadcast_if_few(products: DataFrame) -> DataFrame:
+    return F.broadcast(products) if products.limit(FEW_PRODUCTS + 1).count() <= FEW_PRODUCTS else products
+
+
 def herding_fade(reviews: DataFrame, markets: DataFrame, lo: int = LO_REVIEWS, hi: int = HI_REVIEWS) -> DataFrame:
     """Whether the pull of the first day's gap fades: its slope at each stage of later ratings.
 
@@ -388,8 +396,12 @@ def herding_fade(reviews: DataFrame, markets: DataFrame, lo: int = LO_REVIEWS, h
     products' gaps at stage 1. Slopes are null if all first-day gaps agree.
     """
     key = ["marketplace", "product_id"]
-    listed = markets.where(F.col("list_pos").isNotNull()).select(F.col("market_code").alias("marketplace"))
-    dated = reviews.where(F.col("review_date").isNotNull()).join(F.broadcast(listed), "marketplace", "left_semi")
+    gaps = materialize(herding_all_market_pairs(reviews, markets, lo, hi))
+    # Only products with a gap are numbered, in each of their markets. Their reviews are read
+    # several times, so these are kept.
+    products = _broadcast_if_few(gaps.select(F.explode(F.array("market_a", "market_b")).alias("marketplace"), "product_id"))
+    dated = materialize(reviews.where(F.col("review_date").isNotNull()).join(products, key, "left_semi")
+                        .select(*key, "review_id", "review_date", "star_rating"))
     number = F.col("_cum_rated") - F.col("_day_rated")
     stage = F.pow(F.lit(2), F.length(F.bin(number)) - 1).cast("long")
     # A product has one row per stage from here on, about 40 at most.
@@ -398,7 +410,7 @@ def herding_fade(reviews: DataFrame, markets: DataFrame, lo: int = LO_REVIEWS, h
     stages = materialize(stages.withColumn("_start", F.first("_mean").over(Window.partitionBy(*key).orderBy("from_review"))))
     a, b = (stages.select(F.col("marketplace").alias(f"market_{m}"), "product_id", "from_review", F.col("_mean").alias(f"_mean_{m}"),
                           F.col("_start").alias(f"_start_{m}")) for m in "ab")
-    gaps = herding_all_market_pairs(reviews, markets, lo, hi).join(a, ["market_a", "product_id"]).join(
+    gaps = gaps.join(a, ["market_a", "product_id"]).join(
         b, ["market_b", "product_id", "from_review"]).select(
         "market_a", "market_b", "from_review", "first_diff",
         (F.col("_mean_a") - F.col("_mean_b")).alias("_gap"), (F.col("_start_a") - F.col("_start_b")).alias("_gap_start"))
@@ -415,17 +427,11 @@ def herding_fade(reviews: DataFrame, markets: DataFrame, lo: int = LO_REVIEWS, h
                F.regr_sxy("_gap", "first_diff") / F.sqrt(sxx * F.regr_syy("_gap", "first_diff"))).alias("r"))
 
 
-# Watched products up to this number are broadcast to the reviews, more are joined by shuffle.
-FEW_PRODUCTS = 100_000
-
-
 def herding_trajectory(reviews: DataFrame, diffs: DataFrame, watched_ids: DataFrame,
                        a: str = "US", b: str = "UK") -> DataFrame:
     """Running mean ratings in both markets of watched herding products, with their gaps."""
     # Checkpointed, so that adaptive execution can split a watched best-seller's reviews.
-    products = materialize(diffs.join(watched_ids.select("product_id").distinct(), "product_id", "left_semi"))
-    if products.limit(FEW_PRODUCTS + 1).count() <= FEW_PRODUCTS:
-        products = F.broadcast(products)
+    products = _broadcast_if_few(materialize(diffs.join(watched_ids.select("product_id").distinct(), "product_id", "left_semi")))
     two = reviews.where(F.col("marketplace").isin(a, b)).join(products, "product_id", "left_semi")
     return running_mean_rating(two).join(products, "product_id").select(
         "product_id", "marketplace", "review_id", "review_date", "seq", "running_mean",

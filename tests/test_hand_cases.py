@@ -225,6 +225,25 @@ def test_trajectory_of_watched_products(spark, monkeypatch):
         assert {(r.marketplace, r.seq): (pytest.approx(r.running_mean), r.first_diff, r.avg_diff) for r in rows} == want
 
 
+def test_fade_numbers_only_products_with_a_gap(spark, monkeypatch):
+    both = _herding_input(spark)
+
+    def copy(product, market, day="review_date"):
+        return both.where("marketplace = 'US'").selectExpr(f"{market} marketplace", f"{product} product_id", "review_id || hash(marketplace) id", "star_rating", f"{day} review_date")
+
+    # One product is sold in one market only, one has no id; the first one has undated reviews and some in an unlisted market too.
+    reviews = (both.union(copy("'Q'", "'US'")).union(copy("null", "'US'")).union(copy("null", "'UK'"))
+               .union(copy("'P'", "'US'", "cast(null as date)")).union(copy("'P'", "'FR'")).union(copy("'P'", "null")))
+    listed = spark.createDataFrame([("US", 1), ("UK", 2), ("FR", None)], "market_code string, list_pos int")
+    numbered, number = [], herding._sequenced
+    monkeypatch.setattr(herding, "_sequenced", lambda dated: numbered.append({tuple(r) for r in dated.select("marketplace", "product_id").collect()}) or number(dated))
+    for few in (herding.FEW_PRODUCTS, 0):
+        monkeypatch.setattr(herding, "FEW_PRODUCTS", few)
+        rows = herding.herding_fade(reviews, listed).orderBy("from_review").collect()
+        assert [tuple(r) for r in rows] == [("US", "UK", n, 1, None, None, None) for n in (1, 2, 4)]
+        assert numbered.pop() == {("US", "P"), ("UK", "P")}
+
+
 def test_regression_and_correlation_edge_cases(spark):
     planted = spark.createDataFrame([(-2.0, -1.0), (0.0, 0.0), (2.0, 1.0)], "first_diff double, avg_diff double")
     r = herding.herding_regression(planted).first()
